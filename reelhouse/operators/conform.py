@@ -25,14 +25,16 @@ def conform_ratings(ratings: DataFrame) -> DataFrame:
     return to_fact_columns(complete_ratings(ratings))
 
 
-def to_fact_columns(rows: DataFrame) -> DataFrame:
-    """Project rows holding userId, movieId, rating, timestamp to fact columns."""
+def to_fact_columns(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Project rows holding userId, movieId, rating, timestamp to fact
+    columns, carrying the ``keep`` columns along unchanged."""
     return rows.select(
         to_int_checked("userId", "userId").alias("user_id"),
         to_int_checked("movieId", "movieId").alias("movie_id"),
         F.col("rating").cast("float").alias("rating"),
         F.col("timestamp").cast("bigint").alias("rating_ts"),
         rating_date("timestamp").alias("rating_date"),
+        *keep,
     )
 
 
