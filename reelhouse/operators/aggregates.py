@@ -31,6 +31,19 @@ def movie_stats(facts: DataFrame) -> DataFrame:
     )
 
 
+def ratings_since(ratings: DataFrame, since: dt.date | None) -> DataFrame:
+    """Delivery rows whose UTC day is on or after ``since``, as a bound on the
+    raw timestamp so the Parquet scan can skip row groups.
+
+    The timestamp is part of the rating key, so every row of a key is kept
+    or dropped together and "first row per key" is unchanged.
+    """
+    if since is None:
+        return ratings
+    start = (since - dt.date(1970, 1, 1)).days * 86400
+    return ratings.where(F.col("timestamp") >= F.lit(start))
+
+
 def since_filter(facts: DataFrame, since: dt.date | None) -> DataFrame:
     """Facts on or after ``since`` (no bound when None)."""
     if since is None:

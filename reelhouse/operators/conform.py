@@ -48,15 +48,16 @@ def build_facts(ratings: DataFrame) -> DataFrame:
     return to_fact_columns(firsts)
 
 
-def build_catalog(movies: DataFrame) -> DataFrame:
-    """The movie dimension: per movie id, title and genres of its last row."""
-    lasts = last_per_key(
-        movies.where(F.col("movieId").isNotNull()), ("movieId",), payload=("title", "genres")
-    )
+def build_catalog(movies: DataFrame, columns: tuple[str, ...] = ("title", "genres")) -> DataFrame:
+    """The movie dimension: per movie id, title and genres of its last row.
+
+    ``columns`` narrows the payload when a report needs only the title or
+    only the genres, so the scan reads only that column (fields inside the
+    aggregated struct cannot be pruned afterwards).
+    """
+    lasts = last_per_key(movies.where(F.col("movieId").isNotNull()), ("movieId",), payload=columns)
     return lasts.select(
-        to_int_checked("movieId", "movieId").alias("movie_id"),
-        F.col("title"),
-        F.col("genres"),
+        to_int_checked("movieId", "movieId").alias("movie_id"), *[F.col(c) for c in columns]
     )
 
 

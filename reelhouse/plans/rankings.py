@@ -18,6 +18,7 @@ from reelhouse.operators.aggregates import (
     genre_summary,
     movie_stats,
     movie_summary,
+    ratings_since,
     since_filter,
     title_summary,
     top_k,
@@ -49,9 +50,12 @@ def genres_ranking(stats: DataFrame, catalog: DataFrame, limit: int, min_votes:
     return top_k(summary, order, limit)
 
 
-def _stats_and_catalog(spark: SparkSession, source_dir: str, since: dt.date | None):
-    facts = since_filter(build_facts(read_ratings(spark, source_dir)), since)
-    return movie_stats(facts), build_catalog(read_movies(spark, source_dir))
+def _stats_and_catalog(
+    spark: SparkSession, source_dir: str, since: dt.date | None, columns: tuple[str, ...] = ("title", "genres")
+):
+    ratings = ratings_since(read_ratings(spark, source_dir), since)
+    facts = since_filter(build_facts(ratings), since)
+    return movie_stats(facts), build_catalog(read_movies(spark, source_dir), columns)
 
 
 def top_movies(
@@ -85,7 +89,7 @@ def top_titles(
     """
     check_limit(limit)
     check_min_votes(min_votes)
-    stats, catalog = _stats_and_catalog(spark, source_dir, parse_since(since))
+    stats, catalog = _stats_and_catalog(spark, source_dir, parse_since(since), ("title",))
     return titles_ranking(stats, catalog, limit, min_votes)
 
 
@@ -96,7 +100,7 @@ def top_genres(spark: SparkSession, source_dir: str, limit: int = 10) -> DataFra
     Columns: genre, total_ratings, avg_rating (2 places).
     """
     check_limit(limit, 50)
-    stats, catalog = _stats_and_catalog(spark, source_dir, None)
+    stats, catalog = _stats_and_catalog(spark, source_dir, None, ("genres",))
     return genres_ranking(stats, catalog, limit, 10)
 
 
@@ -110,7 +114,7 @@ def top_genres_filtered(
     """Best-rated genres with a chosen threshold and optional start day."""
     check_limit(limit)
     check_min_votes(min_votes)
-    stats, catalog = _stats_and_catalog(spark, source_dir, parse_since(since))
+    stats, catalog = _stats_and_catalog(spark, source_dir, parse_since(since), ("genres",))
     return genres_ranking(stats, catalog, limit, min_votes)
 
 
@@ -122,7 +126,7 @@ def movie_rating_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def genre_rating_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rated facts and rounded average of every genre element with a fact."""
-    stats, catalog = _stats_and_catalog(spark, source_dir, None)
+    stats, catalog = _stats_and_catalog(spark, source_dir, None, ("genres",))
     return genre_summary(stats, catalog)
 
 
