@@ -17,6 +17,34 @@ from pyspark.sql import functions as F
 
 from reelhouse.schemas import ORDER_COLUMNS
 
+# Delivery position packed into one bigint: batch_no in the high bits,
+# line_no in the low 47 bits (up to 1.4e14 lines, 65,535 deliveries).
+LINE_BITS = 47
+MAX_BATCH = 2**16 - 1
+MAX_LINE = 2**LINE_BITS - 1
+
+
+def delivery_position(batch_no: str = "batch_no", line_no: str = "line_no") -> Column:
+    """(batch_no, line_no) as one orderable bigint; out-of-range values fail.
+
+    A single fixed-width ordering value lets first/last-row aggregates run
+    as hash aggregates (a struct ordering forces sort-based aggregation).
+    """
+    b, ln = F.col(batch_no).cast("bigint"), F.col(line_no).cast("bigint")
+    in_range = b.between(0, MAX_BATCH) & ln.between(0, MAX_LINE)
+    packed = F.shiftleft(b, LINE_BITS) + ln
+    return F.when(in_range, packed).otherwise(
+        F.raise_error(F.lit("batch_no or line_no outside the packable delivery position range"))
+    ).cast("bigint")
+
+
+def position_batch(position: Column) -> Column:
+    return F.shiftright(position, LINE_BITS).cast("int")
+
+
+def position_line(position: Column) -> Column:
+    return position.bitwiseAND(F.lit(MAX_LINE)).cast("bigint")
+
 
 def all_not_null(columns: Sequence[str]) -> Column:
     """True when every named column is non-null."""
@@ -31,6 +59,9 @@ def any_null(columns: Sequence[str]) -> Column:
     return ~all_not_null(columns)
 
 
+_FIXED_WIDTH = ("boolean", "tinyint", "smallint", "int", "bigint", "float", "double", "date", "timestamp")
+
+
 def _pick_per_key(
     df: DataFrame,
     key: Sequence[str],
@@ -38,6 +69,19 @@ def _pick_per_key(
     order: Sequence[str],
     pick,
 ) -> DataFrame:
+    types = dict(df.dtypes)
+    if tuple(order) == ORDER_COLUMNS and all(types[c] in _FIXED_WIDTH for c in payload):
+        # Hash-aggregate path: pick the position, and each payload value at it.
+        by = F.min_by if pick is F.min else F.max_by
+        pos = delivery_position()
+        picked_pos = pick(pos).alias("_pos")
+        values = [by(F.col(c), pos).alias(c) for c in payload]
+        return df.groupBy(*key).agg(picked_pos, *values).select(
+            *key,
+            position_batch(F.col("_pos")).alias("batch_no"),
+            position_line(F.col("_pos")).alias("line_no"),
+            *payload,
+        )
     fields = [*order, *payload]
     picked = pick(F.struct(*[F.col(c) for c in fields])).alias("_picked")
     return df.groupBy(*key).agg(picked).select(
