@@ -156,9 +156,14 @@ def replay_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     write observes, so no table is counted again.
     """
     ratings, movies = read_ratings(spark, source_dir), read_movies(spark, source_dir)
-    batches = sorted(
-        r["batch_no"] for r in ratings.select("batch_no").union(movies.select("batch_no")).distinct().collect()
-    )
+    bounds = ratings.select("batch_no").union(movies.select("batch_no")).agg(
+        F.min("batch_no").alias("lo"), F.max("batch_no").alias("hi")
+    ).first()
+    if bounds["hi"] is None:
+        return spark.createDataFrame([], "batch_no int, facts_after bigint, users_after bigint, movies_after bigint")
+    # Every delivery number from 1 up to the largest; a number with no rows
+    # repeats the previous sizes.
+    batches = range(min(1, int(bounds["lo"])), int(bounds["hi"]) + 1)
     wh = new_warehouse(spark, "replay")
     wh.init()
     for table in ("quarantine_ratings", "quarantine_movies"):
