@@ -165,9 +165,7 @@ def replay_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     # repeats the previous sizes.
     batches = range(min(1, int(bounds["lo"])), int(bounds["hi"]) + 1)
     wh = new_warehouse(spark, "replay")
-    wh.init()
-    for table in ("quarantine_ratings", "quarantine_movies"):
-        wh.store.ensure(table, SCHEMAS[table])
+    wh.init(extra=("quarantine_ratings", "quarantine_movies"))
     facts = users = movies_n = 0
     out = []
     for b in batches:

@@ -132,9 +132,7 @@ def load_steps(wh: Warehouse, ratings: DataFrame, movies: DataFrame):
 
     def prepare():
         require_no_overflow(ratings, movies)
-        wh.init()
-        for table in ("quarantine_ratings", "quarantine_movies"):
-            wh.store.ensure(table, SCHEMAS[table])
+        wh.init(extra=("quarantine_ratings", "quarantine_movies"))
 
     with_id = movies.where(F.col("movieId").isNotNull())
     return [

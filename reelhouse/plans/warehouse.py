@@ -73,10 +73,10 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         return self.store.read(table, SCHEMAS[table])
 
-    def init(self) -> None:
-        """Create the three star tables if absent, keeping existing data."""
-        for table in STAR_TABLES:
-            self.store.ensure(table, SCHEMAS[table])
+    def init(self, extra: tuple[str, ...] = ()) -> None:
+        """Create the three star tables (and ``extra`` ones) if absent,
+        keeping existing data."""
+        self.store.ensure_all([*STAR_TABLES, *extra])
 
 
 def new_warehouse(spark: SparkSession, purpose: str = "warehouse") -> Warehouse:
@@ -179,9 +179,7 @@ def load_rows(wh: Warehouse, ratings: DataFrame, movies: DataFrame) -> None:
 def load_with_quarantine_into(wh: Warehouse, ratings: DataFrame, movies: DataFrame) -> None:
     """Quarantine rows lacking keys, then load the rest."""
     require_no_overflow(ratings, movies)
-    wh.init()
-    for table in ("quarantine_ratings", "quarantine_movies"):
-        wh.store.ensure(table, SCHEMAS[table])
+    wh.init(extra=("quarantine_ratings", "quarantine_movies"))
     quarantine_missing_keys(wh, ratings, movies)
     load_rows(wh, ratings, movies)
 

@@ -6,8 +6,9 @@ half-written files behind. Each table here is therefore a list of immutable
 segment folders plus a small commit log:
 
 * a write goes to a new segment folder and becomes visible only when one
-  commit row is appended to ``<table>/_log`` (a single small file, moved
-  into place by the output committer);
+  commit row is appended to the store's log ``_log/table=<table>`` (a small
+  file, moved into place by the output committer); one log read serves
+  every table, and several tables can commit in one job;
 * an ``overwrite`` commit starts a new base, an ``append`` commit adds a
   segment to it; readers see the segments from the latest overwrite on;
 * a writer stopped before its commit leaves a folder nobody reads, so a
@@ -56,28 +57,33 @@ class TableStore:
         self.root = root.rstrip("/")
         # Commit logs already read; this store is the tables' only writer.
         self._logs: dict[str, list[Commit]] = {}
+        self._loaded: dict[str, list[Commit]] | None = None
 
     def _table_dir(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _log_dir(self, table: str) -> str:
-        return f"{self._table_dir(table)}/_log"
+    def _log_dir(self) -> str:
+        return f"{self.root}/_log"
 
     def commits(self, table: str) -> list[Commit]:
         """Committed writes of ``table`` in order (one small row each)."""
-        if table not in self._logs:
-            self._logs[table] = self._read_log(table)
-        return list(self._logs[table])
+        if self._loaded is None:
+            self._loaded = self._read_logs()
+            self._logs = {**self._loaded, **self._logs}
+        return list(self._logs.get(table, []))
 
-    def _read_log(self, table: str) -> list[Commit]:
+    def _read_logs(self) -> dict[str, list[Commit]]:
+        schema = T.StructType([*_LOG_SCHEMA.fields, T.StructField("table", T.StringType())])
         try:
-            rows = self.spark.read.schema(_LOG_SCHEMA).json(self._log_dir(table)).collect()
+            rows = self.spark.read.schema(schema).json(self._log_dir()).collect()
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err).lower():
-                return []
+                return {}
             raise
-        out = [Commit(r["seq"], r["kind"], r["segment"], r["tag"], r["rows"]) for r in rows]
-        return sorted(out, key=lambda c: c.seq)
+        out: dict[str, list[Commit]] = {}
+        for r in rows:
+            out.setdefault(r["table"], []).append(Commit(r["seq"], r["kind"], r["segment"], r["tag"], r["rows"]))
+        return {t: sorted(cs, key=lambda c: c.seq) for t, cs in out.items()}
 
     def exists(self, table: str) -> bool:
         return bool(self.commits(table))
@@ -120,13 +126,17 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def ensure(self, table: str, schema: T.StructType) -> None:
-        """Create ``table`` empty if it has never been written.
+        """Create ``table`` empty if it has never been written."""
+        self.ensure_all([table])
 
-        An empty table is a commit without a segment; it reads as no rows
-        with ``schema``.
+    def ensure_all(self, tables: list[str]) -> None:
+        """Create each absent table empty, all in one commit job.
+
+        An empty table is a commit without a segment; it reads as no rows.
         """
-        if not self.exists(table):
-            self._commit(table, "overwrite", "", None, 0)
+        absent = [t for t in tables if not self.exists(t)]
+        if absent:
+            self._commit_many([(t, "overwrite", "", None, 0) for t in absent])
 
     def overwrite(self, table: str, df: DataFrame, tag: str | None = None, partition_by: list[str] | None = None) -> Commit | None:
         return self.write(table, df, "overwrite", tag, partition_by)
@@ -163,13 +173,28 @@ class TableStore:
         return self._commit(table, kind, segment, tag, int(seen.get["rows"]))
 
     def _commit(self, table: str, kind: str, segment: str, tag: str | None, rows: int) -> Commit:
-        log = self.commits(table)
-        seq = (log[-1].seq if log else 0) + 1
-        values = {"seq": seq, "kind": kind, "segment": segment, "tag": tag, "rows": rows}
-        record = self.spark.range(1).select(
-            *[F.lit(values[f.name]).cast(f.dataType).alias(f.name) for f in _LOG_SCHEMA.fields]
-        )
-        record.write.mode("append").json(self._log_dir(table))
-        commit = Commit(seq, kind, segment, tag, rows)
-        self._logs[table] = [*log, commit]
-        return commit
+        return self._commit_many([(table, kind, segment, tag, rows)])[0]
+
+    def _commit_many(self, entries: list[tuple[str, str, str, str | None, int]]) -> list[Commit]:
+        """Append one commit row per entry to the log, in a single job."""
+        commits: list[tuple[str, Commit]] = []
+        for table, kind, segment, tag, rows in entries:
+            log = self.commits(table)
+            seq = (log[-1].seq if log else 0) + 1
+            commits.append((table, Commit(seq, kind, segment, tag, rows)))
+        records = [
+            F.struct(
+                F.lit(c.seq).cast("bigint").alias("seq"),
+                F.lit(c.kind).alias("kind"),
+                F.lit(c.segment).alias("segment"),
+                F.lit(c.tag).cast("string").alias("tag"),
+                F.lit(c.rows).cast("bigint").alias("rows"),
+                F.lit(table).alias("table"),
+            )
+            for table, c in commits
+        ]
+        rows_df = self.spark.range(1).select(F.inline(F.array(*records)))
+        rows_df.coalesce(1).write.mode("append").partitionBy("table").json(self._log_dir())
+        for table, c in commits:
+            self._logs[table] = [*self.commits(table), c]
+        return [c for _, c in commits]

@@ -167,10 +167,7 @@ class ValidationBatchHandler:
 
 def prepare(wh: Warehouse) -> None:
     """Create the tables the streams write, if absent."""
-    for table in ("dim_movie", "dim_user", "fact_rating", "quarantine_ratings", "quarantine_movies", "daily_metrics"):
-        wh.store.ensure(table, SCHEMAS[table])
-    wh.store.ensure("movie_stats", MOVIE_STATS_SCHEMA)
-    wh.store.ensure("seen_keys", SEEN_KEYS_SCHEMA)
+    wh.init(extra=("quarantine_ratings", "quarantine_movies", "daily_metrics", "movie_stats", "seen_keys"))
 
 
 def run_stream(stream: DataFrame, handler, checkpoint_dir: str, name: str):
