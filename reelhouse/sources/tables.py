@@ -74,18 +74,23 @@ def work_root(spark: SparkSession) -> str:
     fresh temporary folder, which is then also set as its checkpoint dir.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    ctx_dir = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Sessions without a local context (remote clients) rely on the setting.
+        if conf_dir:
+            return conf_dir.rstrip("/")
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors") from None
+    ctx_dir = context.getCheckpointDir()
     if ctx_dir:
         return ctx_dir.rstrip("/")
     if conf_dir:
-        spark.sparkContext.setCheckpointDir(conf_dir)
+        context.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    local = tempfile.mkdtemp(prefix="reelhouse-")
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelhouse-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
