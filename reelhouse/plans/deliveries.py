@@ -18,12 +18,10 @@ from reelhouse.plans.warehouse import (
     SCHEMAS,
     Warehouse,
     append_facts,
-    insert_users,
+    load_rows,
     load_with_quarantine_into,
     materialize_daily,
     new_warehouse,
-    quarantine_missing_keys,
-    upsert_movies,
 )
 from reelhouse.schemas import RATING_KEY
 from reelhouse.sources.table_store import TableStore
@@ -165,26 +163,29 @@ def replay_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     # repeats the previous sizes.
     batches = range(min(1, int(bounds["lo"])), int(bounds["hi"]) + 1)
     wh = new_warehouse(spark, "replay")
-    wh.init(extra=("quarantine_ratings", "quarantine_movies"))
     facts = users = movies_n = 0
     out = []
     for b in batches:
-        r_b = ratings.where(F.col("batch_no") == b)
-        m_b = movies.where(F.col("batch_no") == b)
-        tag = f"delivery{b:06d}"
-        quarantine_missing_keys(wh, r_b, m_b, tag)
-        with_id = m_b.where(F.col("movieId").isNotNull())
-        movies_n = upsert_movies(wh, with_id, tag) or movies_n
-        clean = r_b.where(all_not_null(RATING_KEY))
-        users += insert_users(wh, clean, tag)
-        commit = append_facts(wh, clean, tag)
-        facts += commit.rows if commit else 0
+        commits = load_rows(
+            wh,
+            ratings.where(F.col("batch_no") == b),
+            movies.where(F.col("batch_no") == b),
+            quarantine=True,
+            tag=f"delivery{b:06d}",
+        )
+        facts += _rows(commits.get("fact_rating"))
+        users += _rows(commits.get("dim_user"))
+        movies_n = _rows(commits.get("dim_movie")) or movies_n
         out.append((int(b), facts, users, movies_n))
     return spark.createDataFrame(
         out, "batch_no int, facts_after bigint, users_after bigint, movies_after bigint"
     )
 
 
+def _rows(commit) -> int:
+    return commit.rows if commit is not None else 0
+
+
 def quarantine_bad_ratings(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set aside every ratings row a clean load must not take, with a reason.
 

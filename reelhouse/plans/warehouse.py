@@ -9,8 +9,10 @@ Every step is a set-based Spark job that can be rerun:
   keys, appended; a stored fact always wins over a later delivery;
 * quarantine tables: rows lacking a key, appended per delivery once.
 
-Because each step only adds what is not stored yet (or rewrites a value to
-the same result), a load stopped after any step, or inside one, reaches
+The steps of one load stage their segments and then become visible in a
+single commit, so readers see all tables of a load change together. Because
+each step only adds what is not stored yet (or rewrites a value to the same
+result), a load stopped at any point, even one run step by step, reaches
 exactly the uninterrupted tables when it is run again.
 """
 
@@ -37,7 +39,7 @@ from reelhouse.schemas import (
     RATING_KEY,
     RATINGS_SCHEMA,
 )
-from reelhouse.sources.table_store import TableStore
+from reelhouse.sources.table_store import Commit, Staged, TableStore
 from reelhouse.sources.tables import fresh_folder, read_movies, read_ratings
 
 SCHEMAS = {
@@ -117,26 +119,27 @@ def require_loadable(ratings: DataFrame, movies: DataFrame) -> None:
 
 
 # ---------------------------------------------------------------- steps
+#
+# Each step reads only its own stored table, so the steps of one load can
+# stage their segments independently and become visible in one commit.
 
 
-def upsert_movies(wh: Warehouse, movies: DataFrame, tag: str | None = None) -> int:
+def stage_movies(wh: Warehouse, movies: DataFrame, tag: str | None = None) -> Staged | None:
     """Type 1 upsert: the batch's last row per movie replaces the stored row.
 
-    Returns the dimension's row count after the upsert (0 if the tag was
-    already applied).
+    Stages the whole new dimension version (stored rows of movies absent
+    from the batch, plus the batch's rows); values are never mixed.
     """
     incoming = build_catalog(movies)
     stored = wh.read("dim_movie")
     kept = stored.join(incoming.select("movie_id"), "movie_id", "left_anti")
-    commit = wh.store.overwrite("dim_movie", kept.unionByName(incoming), tag)
-    return commit.rows if commit else 0
+    return wh.store.stage("dim_movie", kept.unionByName(incoming), "overwrite", tag)
 
 
-def insert_users(wh: Warehouse, ratings: DataFrame, tag: str | None = None) -> int:
-    """Append users of complete-key rows that are not stored yet."""
+def stage_users(wh: Warehouse, ratings: DataFrame, tag: str | None = None) -> Staged | None:
+    """Users of complete-key rows that are not stored yet."""
     new = build_users(ratings).join(wh.read("dim_user"), "user_id", "left_anti")
-    commit = wh.store.append("dim_user", new, tag)
-    return commit.rows if commit else 0
+    return wh.store.stage("dim_user", new, "append", tag)
 
 
 def new_facts(wh: Warehouse, ratings: DataFrame) -> DataFrame:
@@ -145,18 +148,18 @@ def new_facts(wh: Warehouse, ratings: DataFrame) -> DataFrame:
     return build_facts(ratings).join(stored_keys, list(FACT_KEY), "left_anti")
 
 
-def append_facts(wh: Warehouse, ratings: DataFrame, tag: str | None = None):
-    """Append new facts; returns the commit (None if the tag was loaded)."""
-    return wh.store.append("fact_rating", new_facts(wh, ratings), tag)
+def stage_facts(wh: Warehouse, ratings: DataFrame, tag: str | None = None) -> Staged | None:
+    return wh.store.stage("fact_rating", new_facts(wh, ratings), "append", tag)
 
 
-def quarantine_missing_keys(wh: Warehouse, ratings: DataFrame, movies: DataFrame, tag: str | None = None) -> None:
-    """Set aside rows lacking a key, once per delivery, repeats included.
+def stage_quarantine(wh: Warehouse, ratings: DataFrame, movies: DataFrame, tag: str | None = None) -> list[Staged | None]:
+    """Rows lacking a key, once per delivery, repeats included.
 
     Rows of a delivery whose quarantine is already committed are skipped,
     so rerunning a load never doubles them. With a tag (one delivery at a
     time) the tag alone decides.
     """
+    staged = []
     for table, rows in (
         ("quarantine_ratings", ratings.where(any_null(RATING_KEY))),
         ("quarantine_movies", movies.where(F.col("movieId").isNull())),
@@ -164,24 +167,59 @@ def quarantine_missing_keys(wh: Warehouse, ratings: DataFrame, movies: DataFrame
         if tag is None:
             done = wh.read(table).select("batch_no").distinct()
             rows = rows.join(done, "batch_no", "left_anti")
-        wh.store.append(table, rows.select(*SCHEMAS[table].fieldNames()), tag)
+        staged.append(wh.store.stage(table, rows.select(*SCHEMAS[table].fieldNames()), "append", tag))
+    return staged
 
 
-def load_rows(wh: Warehouse, ratings: DataFrame, movies: DataFrame) -> None:
-    """Load complete-key rows into the star schema (the three steps)."""
-    wh.init()
-    upsert_movies(wh, movies.where(F.col("movieId").isNotNull()))
-    clean = ratings.where(all_not_null(RATING_KEY))
-    insert_users(wh, clean)
-    append_facts(wh, clean)
+def upsert_movies(wh: Warehouse, movies: DataFrame, tag: str | None = None) -> int:
+    """Upsert and commit dim_movie; returns its row count afterwards."""
+    commit = wh.store.commit([stage_movies(wh, movies, tag)])[0]
+    return commit.rows if commit else 0
+
+
+def insert_users(wh: Warehouse, ratings: DataFrame, tag: str | None = None) -> int:
+    """Append and commit new users; returns how many were added."""
+    commit = wh.store.commit([stage_users(wh, ratings, tag)])[0]
+    return commit.rows if commit else 0
+
+
+def append_facts(wh: Warehouse, ratings: DataFrame, tag: str | None = None):
+    """Append and commit new facts; returns the commit (None if the tag was loaded)."""
+    return wh.store.commit([stage_facts(wh, ratings, tag)])[0]
+
 
+def quarantine_missing_keys(wh: Warehouse, ratings: DataFrame, movies: DataFrame, tag: str | None = None) -> None:
+    """Set aside and commit rows lacking a key."""
+    wh.store.commit(stage_quarantine(wh, ratings, movies, tag))
+
+
+def load_rows(
+    wh: Warehouse, ratings: DataFrame, movies: DataFrame, quarantine: bool = False, tag: str | None = None
+) -> dict[str, Commit | None]:
+    """Load a batch into the star schema in one commit.
 
-def load_with_quarantine_into(wh: Warehouse, ratings: DataFrame, movies: DataFrame) -> None:
-    """Quarantine rows lacking keys, then load the rest."""
+    Complete-key rows go to the three star tables; with ``quarantine``,
+    rows lacking a key are set aside in the same commit. Every table of the
+    load becomes visible at once, or none does. Returns the commits by table.
+    """
+    wh.init(extra=("quarantine_ratings", "quarantine_movies") if quarantine else ())
+    staged = stage_quarantine(wh, ratings, movies, tag) if quarantine else []
+    clean = ratings.where(all_not_null(RATING_KEY))
+    staged += [
+        stage_movies(wh, movies.where(F.col("movieId").isNotNull()), tag),
+        stage_users(wh, clean, tag),
+        stage_facts(wh, clean, tag),
+    ]
+    commits = wh.store.commit(staged)
+    return {s.table: c for s, c in zip(staged, commits) if s is not None}
+
+
+def load_with_quarantine_into(
+    wh: Warehouse, ratings: DataFrame, movies: DataFrame, tag: str | None = None
+) -> dict[str, Commit | None]:
+    """Quarantine rows lacking keys and load the rest, in one commit."""
     require_no_overflow(ratings, movies)
-    wh.init(extra=("quarantine_ratings", "quarantine_movies"))
-    quarantine_missing_keys(wh, ratings, movies)
-    load_rows(wh, ratings, movies)
+    return load_rows(wh, ratings, movies, quarantine=True, tag=tag)
 
 
 def require_no_overflow(ratings: DataFrame, movies: DataFrame) -> None:

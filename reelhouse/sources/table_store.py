@@ -49,6 +49,17 @@ class Commit:
     rows: int
 
 
+@dataclass(frozen=True)
+class Staged:
+    """A written but not yet committed segment."""
+
+    table: str
+    kind: str
+    segment: str
+    tag: str | None
+    rows: int
+
+
 class TableStore:
     """Tables under ``root``, each written atomically as described above."""
 
@@ -158,10 +169,25 @@ class TableStore:
         returned. A tagged segment has a fixed folder, so a retry after a
         stop replaces its own partial output.
         """
+        staged = self.stage(table, df, kind, tag, partition_by)
+        return self.commit([staged])[0] if staged else None
+
+    def stage(
+        self,
+        table: str,
+        df: DataFrame,
+        kind: str,
+        tag: str | None = None,
+        partition_by: list[str] | None = None,
+    ) -> Staged | None:
+        """Write ``df`` as a segment without making it visible yet.
+
+        Staged segments of several tables become visible together with one
+        ``commit`` call; until then readers see none of them.
+        """
         if kind not in ("overwrite", "append"):
             raise ValueError(f"unknown write kind {kind!r}")
-        log = self.commits(table)
-        if tag is not None and any(c.tag == tag for c in log):
+        if tag is not None and self.has_tag(table, tag):
             return None
         name = f"seg-{tag}" if tag is not None else f"seg-{uuid.uuid4().hex}"
         segment = f"{self._table_dir(table)}/{name}"
@@ -170,7 +196,16 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(segment)
-        return self._commit(table, kind, segment, tag, int(seen.get["rows"]))
+        return Staged(table, kind, segment, tag, int(seen.get["rows"]))
+
+    def commit(self, staged: list[Staged | None]) -> list[Commit | None]:
+        """Make staged segments visible, all in one commit job.
+
+        Returns one commit per entry, None where nothing was staged.
+        """
+        real = [s for s in staged if s is not None]
+        made = iter(self._commit_many([(s.table, s.kind, s.segment, s.tag, s.rows) for s in real]) if real else [])
+        return [next(made) if s is not None else None for s in staged]
 
     def _commit(self, table: str, kind: str, segment: str, tag: str | None, rows: int) -> Commit:
         return self._commit_many([(table, kind, segment, tag, rows)])[0]

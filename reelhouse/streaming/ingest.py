@@ -24,11 +24,11 @@ from pyspark.sql import types as T
 
 from reelhouse.operators.aggregates import movie_stats
 from reelhouse.operators.conflicts import all_not_null, any_null
-from reelhouse.operators.conform import build_catalog, build_facts, build_users
+from reelhouse.operators.conform import build_catalog
 from reelhouse.operators.quality import rating_out_of_range
 from reelhouse.plans.deliveries import refresh_daily_for_new_facts
-from reelhouse.plans.warehouse import SCHEMAS, Warehouse
-from reelhouse.schemas import FACT_KEY, MOVIES_SCHEMA, RATING_KEY, RATINGS_SCHEMA
+from reelhouse.plans.warehouse import SCHEMAS, Warehouse, stage_facts, stage_users
+from reelhouse.schemas import MOVIES_SCHEMA, RATING_KEY, RATINGS_SCHEMA
 
 MOVIE_STATS_SCHEMA = T.StructType(
     [
@@ -86,21 +86,25 @@ class RatingsBatchHandler:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         wh = Warehouse.at(batch.sparkSession, self.warehouse_root)
         tag = _tag(batch_id)
-        rows = batch.select(*RATINGS_SCHEMA.fieldNames())
-        wh.store.append("quarantine_ratings", rows.where(any_null(RATING_KEY)), tag)
-        clean = rows.where(all_not_null(RATING_KEY))
         commit = wh.store.find_tag("fact_rating", tag)
         if commit is None:
-            stored_keys = wh.read("fact_rating").select(*FACT_KEY)
-            fresh = build_facts(clean).join(stored_keys, list(FACT_KEY), "left_anti")
-            commit = wh.store.append("fact_rating", fresh, tag)
-        added = wh.store.read_commit(commit, SCHEMAS["fact_rating"])
-        new_users = build_users(clean).join(wh.read("dim_user"), "user_id", "left_anti")
-        wh.store.append("dim_user", new_users, tag)
-        if self.stats:
-            wh.store.append("movie_stats", movie_stats(added), tag)
+            # Quarantine, facts, users (and movie totals) of the micro-batch
+            # become visible in one commit.
+            rows = batch.select(*RATINGS_SCHEMA.fieldNames())
+            clean = rows.where(all_not_null(RATING_KEY))
+            staged = [
+                wh.store.stage("quarantine_ratings", rows.where(any_null(RATING_KEY)), "append", tag),
+                stage_facts(wh, clean, tag),
+                stage_users(wh, clean, tag),
+            ]
+            if self.stats:
+                fresh = wh.store.spark.read.schema(SCHEMAS["fact_rating"]).parquet(staged[1].segment)
+                staged.append(wh.store.stage("movie_stats", movie_stats(fresh), "append", tag))
+            commit = wh.store.commit(staged)[1]
         if self.daily and commit.rows > 0:
-            refresh_daily_for_new_facts(wh, added)
+            # Recomputing the touched days is idempotent, so a replay after a
+            # stop between the commit and this step repeats it safely.
+            refresh_daily_for_new_facts(wh, wh.store.read_commit(commit, SCHEMAS["fact_rating"]))
 
 
 @dataclass
