@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelhouse.operators.conflicts import all_not_null, any_null
-from reelhouse.schemas import MOVIES_REQUIRED, ORDER_COLUMNS, RATING_KEY, RATINGS_REQUIRED
+from reelhouse.operators.conflicts import all_not_null, any_null, delivery_position
+from reelhouse.schemas import MOVIES_REQUIRED, RATING_KEY, RATINGS_REQUIRED
 
 # Check names in the order the gate tests them.
 CHECK_ORDER = (
@@ -128,43 +128,48 @@ def require_columns(df: DataFrame, required: Sequence[str], source: str) -> None
         raise ValueError(f"{source} lacks required columns: {', '.join(missing)}")
 
 
-def quarantine_ratings(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split ratings into (quarantined rows with a reason, clean rows).
+def triage_ratings(ratings: DataFrame) -> DataFrame:
+    """Every ratings row with ``reason``: null for a row a clean load takes,
+    else the first reason it fails.
 
     Reasons in the order tested: ``missing_key``, ``bad_rating``,
     ``duplicate_key`` (another row of the same key comes earlier in delivery
     order; of identical copies of the first line, one passes).
 
-    The first position per key is a map-side-combined aggregate joined back
-    on the key; a hot key is split by adaptive skew-join handling rather
-    than sorted in one task as a window would be.
+    The first position per key is a hash aggregate joined back on the key;
+    a hot key is split by adaptive skew-join handling rather than sorted in
+    one task as a window would be. Rows with a missing key never enter the
+    shuffle, so null keys cannot pile up in one partition.
     """
     columns = ratings.columns
-    pos = F.struct(*[F.col(c) for c in ORDER_COLUMNS])
+    pos = delivery_position()
     complete = all_not_null(RATING_KEY)
     in_range = ~rating_out_of_range("rating")
 
     missing = ratings.where(~complete).withColumn("reason", F.lit("missing_key"))
     bad = ratings.where(complete & ~in_range).withColumn("reason", F.lit("bad_rating"))
 
-    firsts = (
-        ratings.where(complete)
-        .groupBy(*RATING_KEY)
-        .agg(F.min(pos).alias("_first"))
-    )
+    firsts = ratings.where(complete).groupBy(*RATING_KEY).agg(F.min(pos).alias("_first"))
     good = ratings.where(complete & in_range).join(firsts, list(RATING_KEY), "inner")
     later = good.where(pos != F.col("_first")).select(*columns).withColumn("reason", F.lit("duplicate_key"))
 
-    at_first = good.where(pos == F.col("_first")).select(*columns)
-    copies = at_first.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
-    extra = (
-        copies.where(F.col("_n") > 1)
-        .select(*columns, F.explode(F.array_repeat(F.lit(0), (F.col("_n") - 1).cast("int"))).alias("_x"))
-        .select(*columns)
-        .withColumn("reason", F.lit("duplicate_key"))
+    # Identical copies of a key's first line: the first passes, the rest are
+    # duplicates. The join output is already partitioned by the key, so this
+    # grouping adds no shuffle.
+    copies = good.where(pos == F.col("_first")).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    first_lines = copies.select(
+        *columns, F.posexplode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))).alias("_copy", "_x")
+    ).select(
+        *columns, F.when(F.col("_copy") > 0, F.lit("duplicate_key")).otherwise(F.lit(None).cast("string")).alias("reason")
     )
-    clean = copies.select(*columns)
-    quarantined = missing.unionByName(bad).unionByName(later).unionByName(extra)
+    return missing.unionByName(bad).unionByName(later).unionByName(first_lines)
+
+
+def quarantine_ratings(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ratings into (quarantined rows with a reason, clean rows)."""
+    triaged = triage_ratings(ratings)
+    quarantined = triaged.where(F.col("reason").isNotNull())
+    clean = triaged.where(F.col("reason").isNull()).drop("reason")
     return quarantined, clean
 
 

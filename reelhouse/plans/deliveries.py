@@ -6,13 +6,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelhouse.operators.aggregates import daily_metrics as daily_from_facts
 from reelhouse.operators.conflicts import all_not_null, any_null, first_per_key
 from reelhouse.operators.conform import build_facts, to_fact_columns
-from reelhouse.operators.quality import quarantine_ratings
+from reelhouse.operators.quality import triage_ratings
 from reelhouse.plans.params import parse_since
 from reelhouse.plans.warehouse import (
     SCHEMAS,
@@ -24,7 +25,7 @@ from reelhouse.plans.warehouse import (
     new_warehouse,
 )
 from reelhouse.schemas import RATING_KEY
-from reelhouse.sources.table_store import TableStore
+from reelhouse.sources.table_store import Staged, TableStore
 from reelhouse.sources.tables import fresh_folder, read_movies, read_ratings
 
 # Touched days beyond this count are joined by shuffle instead of broadcast.
@@ -189,14 +190,30 @@ def _rows(commit) -> int:
 def quarantine_bad_ratings(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set aside every ratings row a clean load must not take, with a reason.
 
-    Writes the quarantined rows and the clean batch, and returns the
-    quarantined rows as written.
+    All rows are classified in one pass and written once, split by outcome;
+    the quarantined rows and the clean batch then become visible together as
+    two tables. Returns the quarantined rows as written.
     """
-    quarantined, clean = quarantine_ratings(read_ratings(spark, source_dir))
+    ratings = read_ratings(spark, source_dir)
+    triaged = triage_ratings(ratings).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantined"))
+    )
     store = TableStore(spark, output_dir or fresh_folder(spark, "quarantine"))
-    store.overwrite("quarantined_ratings", quarantined)
-    store.overwrite("clean_ratings", clean)
-    return store.read("quarantined_ratings", quarantined.schema)
+    folder = store.new_segment_path("triage")
+    seen = Observation("triage_rows")
+    counted = triaged.observe(
+        seen, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("reason").isNotNull()).alias("quarantined")
+    )
+    counted.write.mode("overwrite").partitionBy("outcome").parquet(folder)
+    total, quarantined = int(seen.get["rows"]), int(seen.get["quarantined"])
+    store.commit(
+        [
+            Staged("quarantined_ratings", "overwrite", f"{folder}/outcome=quarantined", None, quarantined),
+            Staged("clean_ratings", "overwrite", f"{folder}/outcome=clean", None, total - quarantined),
+        ]
+    )
+    schema = T.StructType([*ratings.schema.fields, T.StructField("reason", T.StringType())])
+    return store.read("quarantined_ratings", schema)
 
 
 def daily_metrics_since(

@@ -172,6 +172,10 @@ class TableStore:
         staged = self.stage(table, df, kind, tag, partition_by)
         return self.commit([staged])[0] if staged else None
 
+    def new_segment_path(self, table: str) -> str:
+        """A fresh folder for a segment of ``table`` (for custom writers)."""
+        return f"{self._table_dir(table)}/seg-{uuid.uuid4().hex}"
+
     def stage(
         self,
         table: str,

@@ -99,3 +99,14 @@ def test_plans_prune_push_down_and_stay_in_the_jvm(spark, sf001):
     assert "ReadSchema: struct<userId:bigint,movieId:bigint,rating:double,timestamp:bigint,batch_no:int,line_no:bigint>" in plan
     titles = rankings.top_titles(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
     assert "ReadSchema: struct<movieId:bigint,title:string,batch_no:int,line_no:bigint>" in titles
+
+
+def test_quarantine_job_writes_both_tables(spark, odd_dir, scratch):
+    from reelhouse.plans.deliveries import quarantine_bad_ratings
+    from reelhouse.sources.table_store import TableStore
+
+    got = rows_of(quarantine_bad_ratings(spark, odd_dir, output_dir=f"{scratch}/q"))
+    rows = [tuple(r) for r in spark.read.parquet(f"{odd_dir}/ratings.parquet").collect()]
+    assert sorted(got, key=repr) == sorted(brute_force_quarantine(rows), key=repr)
+    clean = TableStore(spark, f"{scratch}/q").read("clean_ratings", RATINGS_SCHEMA)
+    assert clean.count() + len(got) == len(rows)
