@@ -72,9 +72,11 @@ def test_id_overflow_fails_the_load(spark, scratch):
         warehouse.load_with_quarantine(spark, src, warehouse_dir=f"{scratch}/wh")
 
 
-def test_quarantine_load_matches_facts_sql(spark, sf001):
-    facts = rows_of(warehouse.load_with_quarantine(spark, sf001))
-    assert same_rows(facts, sql_rows(sf001, f"WITH {FACTS_VIEW_SQL} SELECT * FROM facts"))
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_quarantine_load_matches_facts_sql(spark, data_root, which):
+    source = f"{data_root}/{which}"
+    facts = rows_of(warehouse.load_with_quarantine(spark, source))
+    assert same_rows(facts, sql_rows(source, f"WITH {FACTS_VIEW_SQL} SELECT * FROM facts"))
 
 
 def test_rerun_changes_nothing(spark, sf001, scratch):
