@@ -184,8 +184,3 @@ def legacy_width_report(spark: SparkSession, fields: int, genres: int) -> DataFr
         ]
     )
     return spark.createDataFrame([(fields, required, fields >= required)], schema)
-
-
-def keys_complete(columns: Sequence[str]) -> Column:
-    """Alias of ``all_not_null`` for readability at call sites."""
-    return all_not_null(columns)

@@ -16,7 +16,6 @@ from reelhouse.operators.conflicts import all_not_null
 from reelhouse.operators.conform import build_catalog, build_users
 from reelhouse.plans.checks import validate_frames
 from reelhouse.plans.warehouse import (
-    SCHEMAS,
     Warehouse,
     append_facts,
     insert_users,
