@@ -1,6 +1,6 @@
 """Per-delivery views of the load: what each delivery added, drift of a stale
-daily table, incremental refresh of the daily table, replay in order, and
-recovery of an interrupted load."""
+daily table, incremental refresh of the daily table, replay in order, the
+quarantine of bad ratings rows, and reads of the stored daily table."""
 
 from __future__ import annotations
 
