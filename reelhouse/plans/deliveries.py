@@ -204,7 +204,7 @@ def quarantine_bad_ratings(spark: SparkSession, source_dir: str, output_dir: str
     counted = triaged.observe(
         seen, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("reason").isNotNull()).alias("quarantined")
     )
-    counted.write.mode("overwrite").partitionBy("outcome").parquet(folder)
+    counted.write.mode("errorifexists").partitionBy("outcome").parquet(folder)
     total, quarantined = int(seen.get["rows"]), int(seen.get["quarantined"])
     store.commit(
         [

@@ -154,7 +154,7 @@ def stop_inside_write(wh: Warehouse, table: str, rows: DataFrame) -> None:
     )
     folder = f"{wh.store.root}/{table}/seg-stopped-{uuid.uuid4().hex[:8]}"
     try:
-        doomed.write.mode("overwrite").parquet(folder)
+        doomed.write.mode("errorifexists").parquet(folder)
     except Exception:
         pass
 

@@ -166,8 +166,7 @@ class TableStore:
         """Write ``df`` as a new segment and commit it; returns the commit.
 
         With a tag that is already committed nothing is written and None is
-        returned. A tagged segment has a fixed folder, so a retry after a
-        stop replaces its own partial output.
+        returned, which makes a replayed write exactly-once.
         """
         staged = self.stage(table, df, kind, tag, partition_by)
         return self.commit([staged])[0] if staged else None
@@ -193,10 +192,12 @@ class TableStore:
             raise ValueError(f"unknown write kind {kind!r}")
         if tag is not None and self.has_tag(table, tag):
             return None
-        name = f"seg-{tag}" if tag is not None else f"seg-{uuid.uuid4().hex}"
+        # Every segment gets a new folder, also on a retry: a stopped run's
+        # partial folder is never reused or removed, only left uncommitted.
+        name = f"seg-{tag}-{uuid.uuid4().hex}" if tag is not None else f"seg-{uuid.uuid4().hex}"
         segment = f"{self._table_dir(table)}/{name}"
         seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(segment)
