@@ -148,3 +148,13 @@ def test_daily_since_and_latest_rows(spark, sf001):
     assert rows_of(deliveries.latest_daily_rows(spark, sf001)) == all_rows[-20:]
     with pytest.raises(ValueError):
         deliveries.daily_metrics_since(spark, sf001, since="yesterday")
+
+
+def test_command_line_runs_stages(spark, sf001, scratch):
+    from reelhouse.__main__ import main
+
+    root = f"{scratch}/cli"
+    assert main(["--source", sf001, "--warehouse", root, "--batch", "6", "--skip-validate", "--show", "1"]) == 0
+    assert main(["--source", sf001, "--warehouse", root, "--only", "admin", "--show", "1"]) == 0
+    wh = Warehouse.at(spark, f"{root}/warehouse")
+    assert wh.read("fact_rating").count() > 0 and wh.read("daily_metrics").count() > 0
