@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,6 +54,10 @@ SCHEMAS = {
 
 STAR_TABLES = ("dim_movie", "dim_user", "fact_rating")
 
+# Incoming rating keys up to this count are broadcast (about 100 MB at most)
+# to find the stored ones without shuffling the stored fact keys.
+BROADCAST_KEYS_LIMIT = 2_000_000
+
 
 class LoadRejected(ValueError):
     """A load refused before writing anything (missing key, id overflow)."""
@@ -143,13 +148,40 @@ def stage_users(wh: Warehouse, ratings: DataFrame, tag: str | None = None) -> St
 
 
 def new_facts(wh: Warehouse, ratings: DataFrame) -> DataFrame:
-    """The batch's first row per key, for keys not stored yet."""
+    """The batch's first row per key, for keys not stored yet (shuffle form)."""
     stored_keys = wh.read("fact_rating").select(*FACT_KEY)
     return build_facts(ratings).join(stored_keys, list(FACT_KEY), "left_anti")
 
 
-def stage_facts(wh: Warehouse, ratings: DataFrame, tag: str | None = None) -> Staged | None:
-    return wh.store.stage("fact_rating", new_facts(wh, ratings), "append", tag)
+def stage_facts(
+    wh: Warehouse, ratings: DataFrame, tag: str | None = None, broadcast_limit: int = BROADCAST_KEYS_LIMIT
+) -> Staged | None:
+    """Stage the batch's facts whose keys are not stored yet.
+
+    The incoming facts are computed once and kept while they are used.
+    With nothing stored there is no join. When the batch has at most
+    ``broadcast_limit`` keys (counted first), its keys are broadcast and the
+    stored keys are semi-joined to them map-side, so history is scanned but
+    never shuffled; only the few matching keys meet the batch in the
+    anti-join. Larger batches use a shuffle anti-join.
+    """
+    if tag is not None and wh.store.has_tag("fact_rating", tag):
+        return None
+    incoming = build_facts(ratings).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if not wh.store.segments("fact_rating"):
+            fresh = incoming
+        else:
+            stored_keys = wh.read("fact_rating").select(*FACT_KEY)
+            if incoming.count() <= broadcast_limit:
+                batch_keys = F.broadcast(incoming.select(*FACT_KEY))
+                seen = stored_keys.join(batch_keys, list(FACT_KEY), "left_semi")
+                fresh = incoming.join(seen, list(FACT_KEY), "left_anti")
+            else:
+                fresh = incoming.join(stored_keys, list(FACT_KEY), "left_anti")
+        return wh.store.stage("fact_rating", fresh, "append", tag)
+    finally:
+        incoming.unpersist()
 
 
 def stage_quarantine(wh: Warehouse, ratings: DataFrame, movies: DataFrame, tag: str | None = None) -> list[Staged | None]:

@@ -158,3 +158,15 @@ def test_command_line_runs_stages(spark, sf001, scratch):
     assert main(["--source", sf001, "--warehouse", root, "--only", "admin", "--show", "1"]) == 0
     wh = Warehouse.at(spark, f"{root}/warehouse")
     assert wh.read("fact_rating").count() > 0 and wh.read("daily_metrics").count() > 0
+
+
+def test_broadcast_and_shuffle_paths_agree(spark, sf001, scratch):
+    ratings = spark.read.parquet(f"{sf001}/ratings.parquet").where("userId IS NOT NULL AND movieId IS NOT NULL AND timestamp IS NOT NULL")
+    results = []
+    for limit in (0, 10**9):
+        wh = Warehouse.at(spark, f"{scratch}/wh{limit}")
+        wh.init()
+        wh.store.commit([warehouse.stage_facts(wh, ratings.where("batch_no < 20"))])
+        staged = warehouse.stage_facts(wh, ratings.where("batch_no >= 20"), broadcast_limit=limit)
+        results.append(rows_of(spark.read.parquet(staged.segment)))
+    assert same_rows(results[0], results[1]) and results[0]
