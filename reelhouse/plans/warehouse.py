@@ -30,6 +30,7 @@ from reelhouse.functions.numeric import INT_MAX, INT_MIN
 from reelhouse.operators.aggregates import daily_metrics as daily_from_facts
 from reelhouse.operators.conflicts import all_not_null, any_null
 from reelhouse.operators.conform import build_catalog, build_facts, build_users
+from reelhouse.operators.joins import BROADCAST_KEYS_LIMIT, anti_join_new_keys, merge_by_key
 from reelhouse.schemas import (
     DAILY_METRICS_SCHEMA,
     DIM_MOVIE_SCHEMA,
@@ -54,10 +55,6 @@ SCHEMAS = {
 
 STAR_TABLES = ("dim_movie", "dim_user", "fact_rating")
 
-# Incoming rating keys up to this count are broadcast (about 100 MB at most)
-# to find the stored ones without shuffling the stored fact keys.
-BROADCAST_KEYS_LIMIT = 2_000_000
-
 
 class LoadRejected(ValueError):
     """A load refused before writing anything (missing key, id overflow)."""
@@ -135,10 +132,8 @@ def stage_movies(wh: Warehouse, movies: DataFrame, tag: str | None = None) -> St
     Stages the whole new dimension version (stored rows of movies absent
     from the batch, plus the batch's rows); values are never mixed.
     """
-    incoming = build_catalog(movies)
-    stored = wh.read("dim_movie")
-    kept = stored.join(incoming.select("movie_id"), "movie_id", "left_anti")
-    return wh.store.stage("dim_movie", kept.unionByName(incoming), "overwrite", tag)
+    merged = merge_by_key(wh.read("dim_movie"), build_catalog(movies), ("movie_id",))
+    return wh.store.stage("dim_movie", merged, "overwrite", tag)
 
 
 def stage_users(wh: Warehouse, ratings: DataFrame, tag: str | None = None) -> Staged | None:
@@ -158,12 +153,10 @@ def stage_facts(
 ) -> Staged | None:
     """Stage the batch's facts whose keys are not stored yet.
 
-    The incoming facts are computed once and kept while they are used.
-    With nothing stored there is no join. When the batch has at most
-    ``broadcast_limit`` keys (counted first), its keys are broadcast and the
-    stored keys are semi-joined to them map-side, so history is scanned but
-    never shuffled; only the few matching keys meet the batch in the
-    anti-join. Larger batches use a shuffle anti-join.
+    The incoming facts are computed once and kept while they are used. With
+    nothing stored there is no join; otherwise ``anti_join_new_keys`` finds
+    the stored keys (broadcasting a small batch's keys, so history is
+    scanned but not shuffled).
     """
     if tag is not None and wh.store.has_tag("fact_rating", tag):
         return None
@@ -173,12 +166,7 @@ def stage_facts(
             fresh = incoming
         else:
             stored_keys = wh.read("fact_rating").select(*FACT_KEY)
-            if incoming.count() <= broadcast_limit:
-                batch_keys = F.broadcast(incoming.select(*FACT_KEY))
-                seen = stored_keys.join(batch_keys, list(FACT_KEY), "left_semi")
-                fresh = incoming.join(seen, list(FACT_KEY), "left_anti")
-            else:
-                fresh = incoming.join(stored_keys, list(FACT_KEY), "left_anti")
+            fresh = anti_join_new_keys(incoming, stored_keys, FACT_KEY, broadcast_limit=broadcast_limit)
         return wh.store.stage("fact_rating", fresh, "append", tag)
     finally:
         incoming.unpersist()

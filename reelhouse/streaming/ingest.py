@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +26,7 @@ from pyspark.sql import types as T
 from reelhouse.operators.aggregates import movie_stats
 from reelhouse.operators.conflicts import all_not_null, any_null
 from reelhouse.operators.conform import build_catalog
+from reelhouse.operators.joins import anti_join_new_keys, merge_by_key
 from reelhouse.operators.quality import rating_out_of_range
 from reelhouse.plans.deliveries import refresh_daily_for_new_facts
 from reelhouse.plans.warehouse import SCHEMAS, Warehouse, stage_facts, stage_users
@@ -119,10 +121,8 @@ class MoviesBatchHandler:
         tag = _tag(batch_id)
         rows = batch.select(*MOVIES_SCHEMA.fieldNames())
         wh.store.append("quarantine_movies", rows.where(F.col("movieId").isNull()), tag)
-        incoming = build_catalog(rows.where(F.col("movieId").isNotNull()))
-        stored = wh.read("dim_movie")
-        kept = stored.join(incoming.select("movie_id"), "movie_id", "left_anti")
-        wh.store.overwrite("dim_movie", kept.unionByName(incoming), tag)
+        merged = merge_by_key(wh.read("dim_movie"), build_catalog(rows.where(F.col("movieId").isNotNull())), ("movie_id",))
+        wh.store.overwrite("dim_movie", merged, tag)
 
 
 @dataclass
@@ -142,11 +142,15 @@ class ValidationBatchHandler:
         tag = _tag(batch_id)
         zero = F.lit(0).cast("bigint")
         if self.source == "ratings":
-            seen = wh.store.read("seen_keys", SEEN_KEYS_SCHEMA)
-            keys = batch.select(*RATING_KEY).dropDuplicates()
-            same = [keys[c].eqNullSafe(seen[c]) for c in RATING_KEY]
-            new_keys = keys.join(seen, same, "left_anti")
-            commit = wh.store.find_tag("seen_keys", tag) or wh.store.append("seen_keys", new_keys, tag)
+            commit = wh.store.find_tag("seen_keys", tag)
+            if commit is None:
+                keys = batch.select(*RATING_KEY).dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
+                try:
+                    seen = wh.store.read("seen_keys", SEEN_KEYS_SCHEMA)
+                    new_keys = anti_join_new_keys(keys, seen, RATING_KEY, null_safe=True)
+                    commit = wh.store.append("seen_keys", new_keys, tag)
+                finally:
+                    keys.unpersist()
             counts = batch.agg(
                 F.count(F.lit(1)).alias("rows"),
                 F.count_if(rating_out_of_range("rating")).alias("rating_range"),

@@ -72,3 +72,25 @@ def test_delivery_position_orders_like_the_pair(spark):
     assert [r["p"] for r in sorted(rows, key=lambda r: r["p"])] == [r["p"] for r in sorted(rows, key=lambda r: (r["b"], r["l"]))]
     with pytest.raises(Exception):
         spark.createDataFrame([(1, -1)], "batch_no int, line_no bigint").select(delivery_position()).collect()
+
+
+def test_anti_join_new_keys_both_paths_and_null_safe(spark):
+    from reelhouse.operators.joins import anti_join_new_keys, merge_by_key
+
+    incoming = spark.createDataFrame([(1, 1), (1, 2), (None, 3), (4, None)], "a long, b long")
+    stored = spark.createDataFrame([(1, 1), (None, 3)], "a long, b long")
+    for limit in (0, 100):
+        plain = sorted(rows_of_pairs(anti_join_new_keys(incoming, stored, ["a", "b"], broadcast_limit=limit)), key=repr)
+        assert plain == sorted([(1, 2), (None, 3), (4, None)], key=repr)
+        safe = sorted(rows_of_pairs(anti_join_new_keys(incoming, stored, ["a", "b"], null_safe=True, broadcast_limit=limit)), key=repr)
+        assert safe == sorted([(1, 2), (4, None)], key=repr)
+    merged = merge_by_key(
+        spark.createDataFrame([(1, "old"), (2, "keep")], "k int, v string"),
+        spark.createDataFrame([(1, None)], "k int, v string"),
+        ["k"],
+    )
+    assert sorted(rows_of_pairs(merged), key=repr) == sorted([(1, None), (2, "keep")], key=repr)
+
+
+def rows_of_pairs(df):
+    return [tuple(r) for r in df.collect()]
