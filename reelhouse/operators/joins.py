@@ -40,7 +40,9 @@ def anti_join_new_keys(
     """
     stored = stored_keys.select(*keys)
     if incoming.select(*keys).count() <= broadcast_limit:
-        batch_keys = incoming.select(*keys).distinct()
+        # Repeated keys would only enlarge the broadcast; callers pass
+        # deduplicated batches, so no extra aggregation is spent here.
+        batch_keys = incoming.select(*keys)
         seen = stored.join(F.broadcast(batch_keys), _key_condition(stored, batch_keys, keys, null_safe), "left_semi")
         return incoming.join(seen, _key_condition(incoming, seen, keys, null_safe), "left_anti")
     return incoming.join(stored, _key_condition(incoming, stored, keys, null_safe), "left_anti")
