@@ -15,6 +15,7 @@ from reelhouse.operators.conflicts import all_not_null, any_null, first_per_key
 from reelhouse.operators.conform import to_fact_columns
 from reelhouse.operators.quality import triage_ratings
 from reelhouse.plans.params import parse_since
+from reelhouse.plans.sql_views import DAILY_SQL, FACTS_VIEW_SQL, _views, round_sql
 from reelhouse.plans.warehouse import (
     SCHEMAS,
     Warehouse,
@@ -246,3 +247,79 @@ def latest_daily_rows(
     """
     daily = daily_metrics_since(spark, source_dir, since, warehouse_dir)
     return daily.orderBy(F.col("rating_date").desc()).limit(20).orderBy("rating_date")
+
+
+_COMPLETE = 'userId IS NOT NULL AND movieId IS NOT NULL AND "timestamp" IS NOT NULL'
+
+# What loading each delivery in order does.
+DELIVERY_LOAD_SUMMARY_SQL = f"""
+WITH b AS (SELECT batch_no FROM ratings UNION SELECT batch_no FROM movies),
+l AS (SELECT batch_no, count(*) AS lines, count_if(NOT ({_COMPLETE})) AS q FROM ratings GROUP BY batch_no),
+kf AS (SELECT min(batch_no) AS batch_no FROM ratings WHERE {_COMPLETE} GROUP BY userId, movieId, "timestamp"),
+f AS (SELECT batch_no, count(*) AS nf FROM kf GROUP BY batch_no),
+uf AS (SELECT min(batch_no) AS batch_no FROM ratings WHERE {_COMPLETE} GROUP BY userId),
+u AS (SELECT batch_no, count(*) AS nu FROM uf GROUP BY batch_no),
+mr AS (SELECT batch_no, count(*) AS rows FROM movies WHERE movieId IS NOT NULL GROUP BY batch_no),
+mf AS (SELECT min(batch_no) AS batch_no FROM movies WHERE movieId IS NOT NULL GROUP BY movieId),
+m AS (SELECT batch_no, count(*) AS nm FROM mf GROUP BY batch_no)
+SELECT CAST(b.batch_no AS INT) AS batch_no, CAST(coalesce(lines, 0) AS BIGINT) AS lines,
+       CAST(coalesce(q, 0) AS BIGINT) AS quarantined, CAST(coalesce(nf, 0) AS BIGINT) AS new_facts,
+       CAST(coalesce(lines, 0) - coalesce(q, 0) - coalesce(nf, 0) AS BIGINT) AS ignored,
+       CAST(coalesce(nu, 0) AS BIGINT) AS new_users, CAST(coalesce(rows, 0) AS BIGINT) AS movie_rows,
+       CAST(coalesce(nm, 0) AS BIGINT) AS new_movies
+FROM b LEFT JOIN l USING (batch_no) LEFT JOIN f USING (batch_no) LEFT JOIN u USING (batch_no)
+LEFT JOIN mr USING (batch_no) LEFT JOIN m USING (batch_no)
+ORDER BY batch_no"""
+
+# Table sizes after loading deliveries 1, 2, ... in order.
+REPLAY_DELIVERIES_SQL = f"""
+WITH kf AS (SELECT min(batch_no) AS b FROM ratings WHERE {_COMPLETE} GROUP BY userId, movieId, "timestamp"),
+uf AS (SELECT min(batch_no) AS b FROM ratings WHERE {_COMPLETE} GROUP BY userId),
+mf AS (SELECT min(batch_no) AS b FROM movies WHERE movieId IS NOT NULL GROUP BY movieId),
+n AS (SELECT CAST(range AS INT) AS batch_no FROM range(1, (SELECT max(batch_no) FROM
+      (SELECT batch_no FROM ratings UNION ALL SELECT batch_no FROM movies)) + 1))
+SELECT n.batch_no,
+       (SELECT count(*) FROM kf WHERE b <= n.batch_no) AS facts_after,
+       (SELECT count(*) FROM uf WHERE b <= n.batch_no) AS users_after,
+       (SELECT count(*) FROM mf WHERE b <= n.batch_no) AS movies_after
+FROM n ORDER BY n.batch_no"""
+
+# Days where the daily table before delivery 24 differs from after it.
+DAILY_METRICS_DRIFT_SQL = f"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY userId, movieId, "timestamp" ORDER BY batch_no, line_no) AS rn
+  FROM ratings WHERE {_COMPLETE} AND batch_no <= 24
+), facts AS (
+  SELECT CAST(userId AS INT) AS user_id, CAST(rating AS REAL) AS rating, batch_no,
+         DATE '1970-01-01' + CAST(floor("timestamp" / 86400) AS INT) AS rating_date
+  FROM ranked WHERE rn = 1
+), s AS (
+  SELECT rating_date, CAST(count(*) AS INT) AS c, CAST(count(DISTINCT user_id) AS INT) AS u,
+         {round_sql('avg(rating)', 3)} AS a FROM facts WHERE batch_no < 24 GROUP BY rating_date
+), f AS (
+  SELECT rating_date, CAST(count(*) AS INT) AS c, CAST(count(DISTINCT user_id) AS INT) AS u,
+         {round_sql('avg(rating)', 3)} AS a FROM facts GROUP BY rating_date
+)
+SELECT coalesce(s.rating_date, f.rating_date) AS rating_date, s.c AS stored_cnt, f.c AS fresh_cnt,
+       s.u AS stored_users, f.u AS fresh_users, s.a AS stored_avg, f.a AS fresh_avg
+FROM s FULL OUTER JOIN f ON s.rating_date = f.rating_date
+WHERE s.c IS DISTINCT FROM f.c OR s.u IS DISTINCT FROM f.u OR s.a IS DISTINCT FROM f.a"""
+
+# The daily table after refreshing it for delivery 24 (that is, over all facts).
+REFRESH_DAILY_METRICS_FOR_DELIVERY_SQL = DAILY_SQL
+
+# Stored daily table, all of it, in date order; and its last 20 rows.
+DAILY_METRICS_SINCE_SQL = DAILY_SQL
+LATEST_DAILY_ROWS_SQL = f"SELECT * FROM (SELECT * FROM ({DAILY_SQL}) d ORDER BY rating_date DESC LIMIT 20) t ORDER BY rating_date"
+
+# Ratings rows set aside, with the first reason each fails.
+QUARANTINE_BAD_RATINGS_SQL = f"""
+SELECT userId, movieId, rating, "timestamp", batch_no, line_no, reason FROM (
+  SELECT *, CASE
+      WHEN NOT ({_COMPLETE}) THEN 'missing_key'
+      WHEN rating IS NULL OR isnan(rating) OR rating < 0 OR rating > 5 THEN 'bad_rating'
+      WHEN row_number() OVER (PARTITION BY userId, movieId, "timestamp" ORDER BY batch_no, line_no) > 1
+        THEN 'duplicate_key'
+    END AS reason
+  FROM ratings
+) WHERE reason IS NOT NULL"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions import round_half_up
 from reelhouse.operators.conflicts import all_not_null, first_per_key
 from reelhouse.operators.conform import to_fact_columns
+from reelhouse.plans.sql_views import round_sql
 from reelhouse.schemas import RATING_KEY
 from reelhouse.sources.tables import read_ratings
 
@@ -110,3 +111,45 @@ def late_ratings_by_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
         F.coalesce("reopened_days", F.lit(0)).cast("bigint").alias("reopened_days"),
         "earliest_late_day",
     ).orderBy("batch_no")
+
+
+_FIRST_ROWS = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY userId, movieId, "timestamp" ORDER BY batch_no, line_no) AS rn
+  FROM ratings WHERE userId IS NOT NULL AND movieId IS NOT NULL AND "timestamp" IS NOT NULL
+), facts AS (
+  SELECT CAST(userId AS INT) AS user_id, CAST(movieId AS INT) AS movie_id, CAST(rating AS REAL) AS rating,
+         DATE '1970-01-01' + CAST(floor("timestamp" / 86400) AS INT) AS rating_date, batch_no AS first_batch
+  FROM ranked WHERE rn = 1
+)"""
+
+# Per user activity.
+USER_ACTIVITY_SUMMARY_SQL = _FIRST_ROWS + f"""
+SELECT user_id, count(*) AS ratings, count(DISTINCT movie_id) AS movies,
+       min(rating_date) AS first_date, max(rating_date) AS last_date,
+       {round_sql('avg(rating)', 2)} AS avg_rating
+FROM facts GROUP BY user_id"""
+
+# Facts per rating value, per delivery and overall, with shares.
+RATING_DISTRIBUTION_SQL = _FIRST_ROWS + """
+SELECT first_batch AS batch_no, rating, count(*) AS facts,
+       count(*) / sum(count(*)) OVER (PARTITION BY first_batch) AS share
+FROM facts GROUP BY first_batch, rating
+UNION ALL
+SELECT CAST(NULL AS INT), rating, count(*), count(*) / sum(count(*)) OVER ()
+FROM facts GROUP BY rating"""
+
+# Late facts per delivery.
+LATE_RATINGS_BY_DELIVERY_SQL = _FIRST_ROWS + """,
+last_day AS (SELECT first_batch, max(rating_date) AS d FROM facts GROUP BY first_batch),
+covered AS (
+  SELECT first_batch, max(d) OVER (ORDER BY first_batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS until
+  FROM last_day
+), tagged AS (
+  SELECT f.*, (c.until IS NOT NULL AND f.rating_date < c.until) AS late
+  FROM facts f JOIN covered c USING (first_batch)
+)
+SELECT first_batch AS batch_no, count(*) AS new_facts, count_if(late) AS late_facts,
+       CAST(count(DISTINCT CASE WHEN late THEN rating_date END) AS BIGINT) AS reopened_days,
+       min(CASE WHEN late THEN rating_date END) AS earliest_late_day
+FROM tagged GROUP BY first_batch ORDER BY batch_no"""

@@ -182,3 +182,10 @@ def resume_interrupted_load(
     rerun = Warehouse.at(spark, wh.store.root)
     load_with_quarantine_into(rerun, ratings, movies)
     return rerun.read("fact_rating")
+
+
+# Rows landed per input.
+INGEST_RAW_ZONE_SQL = """
+SELECT 'ratings' AS source, count(*) AS rows FROM ratings
+UNION ALL SELECT 'movies', count(*) FROM movies"""
+RUN_ONE_STAGE_SQL = INGEST_RAW_ZONE_SQL

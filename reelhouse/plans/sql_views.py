@@ -36,3 +36,18 @@ catalog AS (
 def round_sql(expr: str, places: int) -> str:
     """Half-away-from-zero rounding of a double, as the jobs do it."""
     return f"CAST(round(CAST({expr} AS DECIMAL(24,14)), {places}) AS DOUBLE)"
+
+
+def _views(*ctes: str) -> str:
+    return "WITH " + ",".join(c.strip() for c in ctes) + "\n"
+
+
+# Facts as stored by every load with quarantine.
+FACTS_SQL = _views(FACTS_VIEW_SQL) + "SELECT * FROM facts"
+
+# Daily metrics of the facts, in date order.
+DAILY_SQL = _views(FACTS_VIEW_SQL) + f"""
+SELECT rating_date, CAST(count(*) AS INT) AS ratings_cnt,
+       CAST(count(DISTINCT user_id) AS INT) AS users_active,
+       {round_sql('avg(rating)', 3)} AS avg_rating
+FROM facts GROUP BY rating_date ORDER BY rating_date"""

@@ -41,6 +41,7 @@ from reelhouse.schemas import (
     RATING_KEY,
     RATINGS_SCHEMA,
 )
+from reelhouse.plans.sql_views import CATALOG_VIEW_SQL, DAILY_SQL, FACTS_SQL, FACTS_VIEW_SQL, _views
 from reelhouse.sources.table_store import Commit, Staged, TableStore
 from reelhouse.sources.tables import fresh_folder, read_movies, read_ratings
 
@@ -391,3 +392,36 @@ def layout_fact_rating(spark: SparkSession, source_dir: str, warehouse_dir: str
     if not wh.store.exists("fact_rating"):
         load_with_quarantine_into(wh, *_deliveries(spark, source_dir))
     return layout_facts(wh)
+
+
+# Fact table after loading every delivery (also after a delivery-by-delivery
+# or resumed load).
+LOAD_WITH_QUARANTINE_SQL = FACTS_SQL
+LOAD_NEXT_DELIVERY_SQL = FACTS_SQL
+
+# Movie dimension: the last row per movie id.
+UPSERT_DIM_MOVIE_SQL = _views(CATALOG_VIEW_SQL) + "SELECT movie_id, title, genres FROM catalog"
+
+# User dimension: users of complete-key rows.
+INSERT_DIM_USER_SQL = _views(FACTS_VIEW_SQL) + "SELECT DISTINCT user_id FROM facts"
+
+# Facts that delivery 24 adds on top of the earlier ones.
+APPEND_NEW_FACTS_SQL = """
+WITH complete AS (
+  SELECT * FROM ratings WHERE userId IS NOT NULL AND movieId IS NOT NULL AND "timestamp" IS NOT NULL
+), stored AS (SELECT DISTINCT userId, movieId, "timestamp" FROM complete WHERE batch_no < 24),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY userId, movieId, "timestamp" ORDER BY line_no) AS rn
+  FROM complete WHERE batch_no = 24
+)
+SELECT CAST(r.userId AS INT) AS user_id, CAST(r.movieId AS INT) AS movie_id, CAST(r.rating AS REAL) AS rating,
+       r."timestamp" AS rating_ts, DATE '1970-01-01' + CAST(floor(r."timestamp" / 86400) AS INT) AS rating_date
+FROM ranked r
+WHERE rn = 1 AND NOT EXISTS (
+  SELECT 1 FROM stored s WHERE s.userId = r.userId AND s.movieId = r.movieId AND s."timestamp" = r."timestamp")"""
+
+# Stored daily table after a full load.
+MATERIALIZE_DAILY_METRICS_SQL = DAILY_SQL
+
+# Fact table laid out by year.
+LAYOUT_FACT_RATING_SQL = _views(FACTS_VIEW_SQL) + "SELECT *, CAST(year(rating_date) AS INT) AS rating_year FROM facts"
