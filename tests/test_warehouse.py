@@ -170,3 +170,21 @@ def test_broadcast_and_shuffle_paths_agree(spark, sf001, scratch):
         staged = warehouse.stage_facts(wh, ratings.where("batch_no >= 20"), broadcast_limit=limit)
         results.append(rows_of(spark.read.parquet(staged.segment)))
     assert same_rows(results[0], results[1]) and results[0]
+
+
+def test_layout_files_are_sorted_by_date_then_movie(spark, sf01, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    root = f"{scratch}/wh"
+    warehouse.layout_fact_rating(spark, sf01, warehouse_dir=root)
+    segment = Warehouse.at(spark, root).store.segments("fact_rating_by_year")[0]
+    files = glob.glob(f"{segment.replace('file:', '')}/rating_year=*/*.parquet")
+    assert files
+    for path in files:
+        year = int(path.split("rating_year=")[1].split("/")[0])
+        table = pq.read_table(path, columns=["rating_date", "movie_id"]).to_pylist()
+        keys = [(r["rating_date"], r["movie_id"]) for r in table]
+        assert keys == sorted(keys)
+        assert all(r["rating_date"].year == year for r in table)
