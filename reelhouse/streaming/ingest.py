@@ -16,6 +16,7 @@ lost or doubled.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -184,8 +185,11 @@ def run_stream(stream: DataFrame, handler, checkpoint_dir: str, name: str):
     ``availableNow`` takes every file present at start, in micro-batches,
     then ends; a later call with the same checkpoint continues from there.
     """
+    # Query names must be unique among a session's active streams; several
+    # warehouses may stream at once, so the checkpoint folder is hashed in.
+    unique = f"{name}_{hashlib.sha1(checkpoint_dir.encode()).hexdigest()[:10]}"
     query = (
-        stream.writeStream.queryName(name)
+        stream.writeStream.queryName(unique)
         .foreachBatch(handler)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
