@@ -11,7 +11,8 @@ from reelhouse.operators.conflicts import all_not_null, first_per_key
 from reelhouse.operators.conform import to_fact_columns
 from reelhouse.plans.sql_views import round_sql
 from reelhouse.schemas import RATING_KEY
-from reelhouse.sources.tables import read_ratings
+from reelhouse.schemas import MISSING_TOKENS
+from reelhouse.sources.tables import read_movies, read_ratings
 
 # Deliveries are numbered batches; more than this many means a wrong input.
 MAX_DELIVERIES = 100_000
@@ -113,6 +114,58 @@ def late_ratings_by_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     ).orderBy("batch_no")
 
 
+def movie_rating_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per movie and calendar month: facts and the mean rating (2 places).
+
+    One aggregation keyed by (movie, month) after the first-row-per-key
+    step; a movie holding a large share of facts is combined map-side.
+    """
+    facts = facts_with_delivery(read_ratings(spark, source_dir))
+    monthly = facts.groupBy("movie_id", F.trunc("rating_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("ratings"),
+        F.count("rating").alias("rated"),
+        F.sum(F.col("rating").cast("double")).alias("rating_sum"),
+    )
+    return monthly.select(
+        "movie_id",
+        "month",
+        "ratings",
+        round_half_up(F.try_divide(F.col("rating_sum"), F.col("rated").cast("double")), 2).alias("avg_rating"),
+    )
+
+
+# Titles longer than this are counted as suspiciously long.
+LONG_TITLE = 1000
+
+
+def _untidy_genre(element):
+    """An element with outer spaces, or written entirely in lower case."""
+    lower_case = (element != "") & (F.lower(element) == element) & (F.upper(element) != element)
+    return (element != F.trim(element)) | lower_case
+
+
+def catalog_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivery: movies rows whose title or genres look malformed.
+
+    Counts rows with a null, empty, token-like ('NA', 'null', ...) or very
+    long title, and genre lists that are null or empty, hold an empty
+    element, or have outer spaces or lower-case elements.
+    """
+    movies = read_movies(spark, source_dir)
+    title, genres = F.col("title"), F.col("genres")
+    elements = F.split(genres, r"\|", -1)
+    return movies.groupBy(F.col("batch_no").cast("int").alias("batch_no")).agg(
+        F.count(F.lit(1)).alias("movie_rows"),
+        F.count_if(title.isNull()).alias("null_titles"),
+        F.count_if(title == "").alias("empty_titles"),
+        F.count_if(title.isin(list(MISSING_TOKENS))).alias("token_titles"),
+        F.count_if(F.length(title) > LONG_TITLE).alias("long_titles"),
+        F.count_if(genres.isNull() | (genres == "")).alias("missing_genres"),
+        F.count_if(F.exists(elements, lambda e: e == "") & (genres != "")).alias("empty_genre_elements"),
+        F.count_if(F.exists(elements, _untidy_genre)).alias("untidy_genre_elements"),
+    ).orderBy("batch_no")
+
+
 _FIRST_ROWS = """
 WITH ranked AS (
   SELECT *, row_number() OVER (PARTITION BY userId, movieId, "timestamp" ORDER BY batch_no, line_no) AS rn
@@ -153,3 +206,10 @@ SELECT first_batch AS batch_no, count(*) AS new_facts, count_if(late) AS late_fa
        CAST(count(DISTINCT CASE WHEN late THEN rating_date END) AS BIGINT) AS reopened_days,
        min(CASE WHEN late THEN rating_date END) AS earliest_late_day
 FROM tagged GROUP BY first_batch ORDER BY batch_no"""
+
+
+# Facts and mean rating per movie and month.
+MOVIE_RATING_TREND_SQL = _FIRST_ROWS + f"""
+SELECT movie_id, CAST(date_trunc('month', rating_date) AS DATE) AS month, count(*) AS ratings,
+       {round_sql('avg(rating)', 2)} AS avg_rating
+FROM facts GROUP BY movie_id, date_trunc('month', rating_date)"""

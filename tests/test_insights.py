@@ -53,3 +53,20 @@ def test_late_ratings(spark, sf001, facts_pd):
         assert earliest == (late_rows["day"].min() if len(late_rows) else None)
         latest = g["day"].max()
         covered = latest if covered is None else max(covered, latest)
+
+
+def test_catalog_quality_counts_made_up_rows(spark, scratch):
+    from tests.fixtures import write_tables
+
+    # Made-up catalog rows with the usual defects.
+    movies = [[
+        (1, "Good (1990)", "Action|Drama"),
+        (2, None, None),
+        (3, "", ""),
+        (4, "NA", "Action||Drama"),
+        (5, "x" * 1001, " Comedy"),
+        (6, "Fine (1991)", "comedy|Drama|"),
+    ]]
+    src = write_tables(spark, scratch, [[(1, 1, 4.0, 10)]], movies)
+    row = rows_of(insights.catalog_quality(spark, src))[0]
+    assert row == (1, 6, 1, 1, 1, 1, 2, 2, 2)

@@ -27,6 +27,7 @@ CASES = [
     ("user_activity_summary", insights.user_activity_summary, insights.USER_ACTIVITY_SUMMARY_SQL, False),
     ("rating_distribution", insights.rating_distribution, insights.RATING_DISTRIBUTION_SQL, False),
     ("late_ratings_by_delivery", insights.late_ratings_by_delivery, insights.LATE_RATINGS_BY_DELIVERY_SQL, True),
+    ("movie_rating_trend", insights.movie_rating_trend, insights.MOVIE_RATING_TREND_SQL, False),
 ]
 
 
