@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import round_half_up
 from reelhouse.operators.conflicts import all_not_null, first_per_key
-from reelhouse.operators.conform import to_fact_columns
+from reelhouse.functions import split_genres
+from reelhouse.operators.conform import build_catalog, to_fact_columns
 from reelhouse.plans.sql_views import round_sql
 from reelhouse.schemas import RATING_KEY
 from reelhouse.schemas import MISSING_TOKENS
@@ -134,6 +135,31 @@ def movie_rating_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def genre_rating_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per genre element and calendar month: rated facts and mean rating.
+
+    Facts reduce to (rated, sum) per (movie, month) first; only that result
+    joins the catalog and is exploded into genres, as the genre ranking does.
+    """
+    facts = facts_with_delivery(read_ratings(spark, source_dir))
+    per_movie = facts.groupBy("movie_id", F.trunc("rating_date", "month").alias("month")).agg(
+        F.count("rating").alias("rated"), F.sum(F.col("rating").cast("double")).alias("rating_sum")
+    )
+    catalog = build_catalog(read_movies(spark, source_dir), ("genres",))
+    exploded = per_movie.join(catalog, "movie_id", "inner").select(
+        F.explode(split_genres("genres")).alias("genre"), "month", "rated", "rating_sum"
+    )
+    pooled = exploded.groupBy("genre", "month").agg(
+        F.sum("rated").alias("total_ratings"), F.sum("rating_sum").alias("rating_sum")
+    )
+    return pooled.select(
+        "genre",
+        "month",
+        "total_ratings",
+        round_half_up(F.try_divide(F.col("rating_sum"), F.col("total_ratings").cast("double")), 2).alias("avg_rating"),
+    )
+
+
 # Titles longer than this are counted as suspiciously long.
 LONG_TITLE = 1000
 
@@ -213,3 +239,20 @@ MOVIE_RATING_TREND_SQL = _FIRST_ROWS + f"""
 SELECT movie_id, CAST(date_trunc('month', rating_date) AS DATE) AS month, count(*) AS ratings,
        {round_sql('avg(rating)', 2)} AS avg_rating
 FROM facts GROUP BY movie_id, date_trunc('month', rating_date)"""
+
+
+# Rated facts and mean rating per genre element and month.
+GENRE_RATING_TREND_SQL = _FIRST_ROWS + """,
+catalog AS (
+  SELECT CAST(movieId AS INT) AS movie_id, genres FROM (
+    SELECT *, row_number() OVER (PARTITION BY movieId ORDER BY batch_no DESC, line_no DESC) AS rn
+    FROM movies WHERE movieId IS NOT NULL) WHERE rn = 1
+), elements AS (
+  SELECT f.rating, CAST(date_trunc('month', f.rating_date) AS DATE) AS month,
+         unnest(string_split(c.genres, '|')) AS genre
+  FROM facts f JOIN catalog c ON f.movie_id = c.movie_id
+  WHERE c.genres IS NOT NULL AND c.genres <> ''
+)
+SELECT genre, month, count(rating) AS total_ratings,
+       CAST(round(CAST(avg(rating) AS DECIMAL(24,14)), 2) AS DOUBLE) AS avg_rating
+FROM elements GROUP BY genre, month"""

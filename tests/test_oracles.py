@@ -28,6 +28,7 @@ CASES = [
     ("rating_distribution", insights.rating_distribution, insights.RATING_DISTRIBUTION_SQL, False),
     ("late_ratings_by_delivery", insights.late_ratings_by_delivery, insights.LATE_RATINGS_BY_DELIVERY_SQL, True),
     ("movie_rating_trend", insights.movie_rating_trend, insights.MOVIE_RATING_TREND_SQL, False),
+    ("genre_rating_trend", insights.genre_rating_trend, insights.GENRE_RATING_TREND_SQL, False),
 ]
 
 
