@@ -1,11 +1,14 @@
 """Resolve repeated keys by delivery order: first row wins or last row wins.
 
-Both are hash aggregates over ``min``/``max`` of a struct that starts with
-the order columns, so Spark combines map-side before the shuffle. A hot key
-(one movie or user holding a large share of the rows) is reduced to one row
-per map task before it is shuffled, and no task ever holds a whole group.
-Values of one row are carried together in the struct and never mixed with
-values of another row.
+Both are aggregates that Spark combines map-side before the shuffle, so a
+hot key (one movie or user holding a large share of the rows) is reduced to
+one row per map task before it is shuffled, and no task ever holds a whole
+group. With the default order and fixed-width values, (batch_no, line_no)
+is packed into one bigint position and each value is taken at the
+extreme position with ``min_by``/``max_by``, a hash aggregate. Text values
+ride in a struct led by the order columns (``min``/``max`` of the struct),
+which Spark aggregates by sorting. Either way the values of one row are
+taken together and never mixed with another row's.
 """
 
 from __future__ import annotations
