@@ -172,3 +172,31 @@ def taken_words(documents: DataFrame, block: int = BLOCK) -> DataFrame:
 
 def document_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     return taken_words(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+def mix_documents(documents: DataFrame) -> DataFrame:
+    """The documents of the mix, in the columns given.
+
+    A document comes once for each turn that reads it, with the words that the
+    turn takes; most are whole. Documents without words are not in the mix.
+    """
+    rows, pieces = mixture(documents)
+    parts = (
+        pieces.groupBy("row_id", "turn").agg(F.min("from_word").alias("_from"), F.max("to_word").alias("_to"))
+        .join(rows.select("row_id", F.col("doc_id").alias("_doc"), F.col("size").alias("_size")), "row_id").drop("row_id", "turn")
+    )
+    joined = documents.join(parts, F.col("doc_id").eqNullSafe(F.col("_doc"))).drop("_doc")
+    names = documents.columns
+
+    def run(batches):
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            for i, (low, high, size) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("_from", "_to", "_size")))):
+                if high - low < size:
+                    data = np.frombuffer(texts[i].encode(), np.uint8)
+                    table = word_table(data, np.array([0, len(data)]))
+                    texts[i] = bytes(data[table.starts[low] : table.ends[high - 1]]).decode()
+            columns = [pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in names]
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    return joined.mapInArrow(run, documents.schema)
