@@ -33,9 +33,10 @@ SHINGLE, PERCENT = 5, 75
 #: similarity 0.75 share none of their first 16 with a chance of 0.25 ** 16.
 SKETCH, INDEXED = 32, 16
 #: Documents in a list, at most, and in each of two blocks of a common value.
-LIST, BLOCK = 128, 512
-#: Common values from which on a sketch also meets others by these, and by how many.
-COMMON, COMMON_INDEXED = 8, 10
+LIST, BLOCK = 128, 1024
+#: Common values from which on a sketch also meets others by these, and by how
+#: many. Below a third, the other values of linked documents still agree enough.
+COMMON, COMMON_INDEXED = 11, 8
 #: Share of a sketch that must agree for the full sets to be compared: for
 #: similarity 0.75 that is four standard deviations below what is expected.
 AGREE = 0.44
@@ -110,9 +111,9 @@ def _confirmed(rows: pd.DataFrame) -> pd.DataFrame:
     sizes = np.array([len(s) for s in sets])
     both = shared_counts(sets)
     linked = 100 * both >= PERCENT * (np.add.outer(sizes, sizes) - both)
-    group = np.argsort(np.argsort(ids))
+    group = np.argsort(np.argsort(ids)).astype(np.int32)
     while True:
-        least = np.where(linked, group, len(ids)).min(1)
+        least = np.where(linked, group, np.int32(len(ids))).min(1)
         least = np.minimum(least, group)
         if (least == group).all():
             break
@@ -143,7 +144,8 @@ def _lists(distinct: DataFrame) -> DataFrame:
     )
     blocks = F.ceil(F.col("v.n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    pairs = long.select("doc_id", "v.value", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    others = F.filter(F.sequence(F.lit(0), blocks - 1), lambda b: (b != own) | (blocks == 1))  # a pair of blocks covers both
+    pairs = long.select("doc_id", "v.value", own.alias("own"), F.explode(others).alias("other"))
     return short.unionByName(
         pairs.select(F.xxhash64("value", F.least("own", "other"), F.greatest("own", "other")).alias("list"), "doc_id")
     )
