@@ -4,7 +4,7 @@ Both are aggregates that Spark combines map-side before the shuffle, so a
 hot key (one movie or user holding a large share of the rows) is reduced to
 one row per map task before it is shuffled, and no task ever holds a whole
 group. With the default order and fixed-width values, (batch_no, line_no)
-is packed into one bigint position and each value is taken at the
+becomes one decimal position and each value is taken at the
 extreme position with ``min_by``/``max_by``, a hash aggregate. Text values
 ride in a struct led by the order columns (``min``/``max`` of the struct),
 which Spark aggregates by sorting. Either way the values of one row are
@@ -14,39 +14,24 @@ taken together and never mixed with another row's.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.schemas import ORDER_COLUMNS
 
-# Delivery position packed into one bigint: batch_no in the high bits,
-# line_no in the low 47 bits (up to 1.4e14 lines, 65,535 deliveries).
-LINE_BITS = 47
-MAX_BATCH = 2**16 - 1
-MAX_LINE = 2**LINE_BITS - 1
+# A delivery's lines take up one such span of positions, whatever its line_no.
+_SPAN = Decimal(2**64)
 
 
 def delivery_position(batch_no: str = "batch_no", line_no: str = "line_no") -> Column:
-    """(batch_no, line_no) as one orderable bigint; out-of-range values fail.
+    """(batch_no, line_no) as one number in the same order.
 
     A single fixed-width ordering value lets first/last-row aggregates run
     as hash aggregates (a struct ordering forces sort-based aggregation).
     """
-    b, ln = F.col(batch_no).cast("bigint"), F.col(line_no).cast("bigint")
-    in_range = b.between(0, MAX_BATCH) & ln.between(0, MAX_LINE)
-    packed = F.shiftleft(b, LINE_BITS) + ln
-    return F.when(in_range, packed).otherwise(
-        F.raise_error(F.lit("batch_no or line_no outside the packable delivery position range"))
-    ).cast("bigint")
-
-
-def position_batch(position: Column) -> Column:
-    return F.shiftright(position, LINE_BITS).cast("int")
-
-
-def position_line(position: Column) -> Column:
-    return position.bitwiseAND(F.lit(MAX_LINE)).cast("bigint")
+    return (F.col(batch_no).cast("decimal(10,0)") * F.lit(_SPAN) + F.col(line_no).cast("decimal(19,0)")).cast("decimal(38,0)")
 
 
 def all_not_null(columns: Sequence[str]) -> Column:
@@ -77,14 +62,8 @@ def _pick_per_key(
         # Hash-aggregate path: pick the position, and each payload value at it.
         by = F.min_by if pick is F.min else F.max_by
         pos = delivery_position()
-        picked_pos = pick(pos).alias("_pos")
-        values = [by(F.col(c), pos).alias(c) for c in payload]
-        return df.groupBy(*key).agg(picked_pos, *values).select(
-            *key,
-            position_batch(F.col("_pos")).alias("batch_no"),
-            position_line(F.col("_pos")).alias("line_no"),
-            *payload,
-        )
+        values = [by(F.col(c), pos).alias(c) for c in dict.fromkeys([*ORDER_COLUMNS, *payload])]
+        return df.groupBy(*key).agg(*values)
     fields = [*order, *payload]
     picked = pick(F.struct(*[F.col(c) for c in fields])).alias("_picked")
     return df.groupBy(*key).agg(picked).select(

@@ -15,9 +15,6 @@ from reelhouse.schemas import RATING_KEY
 from reelhouse.schemas import MISSING_TOKENS
 from reelhouse.sources.tables import read_movies, read_ratings
 
-# Deliveries are numbered batches; more than this many means a wrong input.
-MAX_DELIVERIES = 100_000
-
 
 def facts_with_delivery(ratings: DataFrame) -> DataFrame:
     """Facts (first row per rating key) plus the delivery that brought them."""
@@ -63,16 +60,14 @@ def rating_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
     ``batch_no`` is the delivery that brought the facts, or null on the
     all-deliveries rows; ``share`` is the fraction of that scope's facts.
-    Null ratings form their own value. One ``cube`` pass gives both scopes;
-    the shares are a window over the cube's own (small) output.
+    Null ratings form their own value. The totals over all deliveries are
+    summed from the per-delivery rows, and the shares are a window over both.
     """
     facts = facts_with_delivery(read_ratings(spark, source_dir))
-    cubed = facts.cube("first_batch", "rating").agg(
-        F.count(F.lit(1)).alias("facts"), F.grouping_id().alias("_level")
-    )
-    # Level 0: (delivery, rating); level 2: (all deliveries, rating).
-    rows = cubed.where(F.col("_level").isin(0, 2))
-    scope = Window.partitionBy("_level", "first_batch")
+    by_delivery = facts.groupBy("first_batch", "rating").agg(F.count(F.lit(1)).alias("facts"))
+    overall = by_delivery.groupBy("rating").agg(F.sum("facts").alias("facts"))
+    rows = by_delivery.unionByName(overall, allowMissingColumns=True)
+    scope = Window.partitionBy("first_batch")
     return rows.select(
         F.col("first_batch").alias("batch_no"),
         "rating",
@@ -91,28 +86,23 @@ def late_ratings_by_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     a window over that small table, joined back by delivery.
     """
     facts = facts_with_delivery(read_ratings(spark, source_dir))
-    per_delivery = facts.groupBy("first_batch").agg(F.max("rating_date").alias("last_day"))
-    n = per_delivery.count()
-    if n > MAX_DELIVERIES:
-        raise ValueError(f"{n} deliveries exceed the expected bound of {MAX_DELIVERIES}")
+    # one row per delivery and day; every column below follows from these
+    days = facts.groupBy("first_batch", "rating_date").agg(F.count(F.lit(1)).alias("n"))
+    per_delivery = days.groupBy("first_batch").agg(F.max("rating_date").alias("last_day"))
     earlier = Window.orderBy("first_batch").rowsBetween(Window.unboundedPreceding, -1)
     covered = per_delivery.select("first_batch", F.max("last_day").over(earlier).alias("covered_until"))
-    tagged = facts.join(F.broadcast(covered), "first_batch", "inner")
     is_late = F.col("covered_until").isNotNull() & (F.col("rating_date") < F.col("covered_until"))
-    late_days = tagged.where(is_late).groupBy("first_batch").agg(
-        F.countDistinct("rating_date").alias("reopened_days"),
-        F.min("rating_date").alias("earliest_late_day"),
-    )
-    counts = tagged.groupBy("first_batch").agg(
-        F.count(F.lit(1)).alias("new_facts"), F.count_if(is_late).alias("late_facts")
+    return (
+        days.join(covered, "first_batch")
+        .groupBy(F.col("first_batch").alias("batch_no"))
+        .agg(
+            F.sum("n").alias("new_facts"),
+            F.sum(F.when(is_late, F.col("n")).otherwise(0)).alias("late_facts"),
+            F.count_if(is_late).alias("reopened_days"),
+            F.min(F.when(is_late, F.col("rating_date"))).alias("earliest_late_day"),
+        )
+        .orderBy("batch_no")
     )
-    return counts.join(late_days, "first_batch", "left").select(
-        F.col("first_batch").alias("batch_no"),
-        "new_facts",
-        "late_facts",
-        F.coalesce("reopened_days", F.lit(0)).cast("bigint").alias("reopened_days"),
-        "earliest_late_day",
-    ).orderBy("batch_no")
 
 
 def movie_rating_trend(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -40,13 +40,11 @@ def ingest_into(spark: SparkSession, store: TableStore, ratings: DataFrame, movi
     """Replace the raw snapshots with every input row and column.
 
     Repeats, nulls and extra columns are kept, as are batch_no and line_no,
-    so delivery order stays recoverable. Each snapshot becomes visible in
-    one commit; a stop midway leaves the previous snapshot readable.
+    so delivery order stays recoverable. Both snapshots become visible in
+    one commit; a stop midway leaves the previous ones readable.
     """
-    counts = []
-    for source, df in (("ratings", ratings), ("movies", movies)):
-        commit = store.overwrite(f"raw_{source}", df)
-        counts.append((source, commit.rows if commit else 0))
+    staged = [store.stage(f"raw_{source}", df, "overwrite") for source, df in (("ratings", ratings), ("movies", movies))]
+    counts = [(source, commit.rows) for source, commit in zip(("ratings", "movies"), store.commit(staged))]
     return spark.createDataFrame(counts, "source string, rows bigint")
 
 

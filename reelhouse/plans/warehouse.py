@@ -31,14 +31,18 @@ from reelhouse.operators.aggregates import daily_metrics as daily_from_facts
 from reelhouse.operators.conflicts import all_not_null, any_null
 from reelhouse.operators.conform import build_catalog, build_facts, build_users
 from reelhouse.operators.joins import BROADCAST_KEYS_LIMIT, anti_join_new_keys, merge_by_key
+from reelhouse.operators.quality import require_columns
 from reelhouse.schemas import (
     DAILY_METRICS_SCHEMA,
     DIM_MOVIE_SCHEMA,
     DIM_USER_SCHEMA,
     FACT_KEY,
     FACT_RATING_SCHEMA,
+    MOVIES_REQUIRED,
     MOVIES_SCHEMA,
+    ORDER_COLUMNS,
     RATING_KEY,
+    RATINGS_REQUIRED,
     RATINGS_SCHEMA,
 )
 from reelhouse.plans.sql_views import CATALOG_VIEW_SQL, DAILY_SQL, FACTS_SQL, FACTS_VIEW_SQL, _views
@@ -113,8 +117,15 @@ def key_problems(ratings: DataFrame, movies: DataFrame) -> dict[str, int]:
     }
 
 
+def require_load_columns(ratings: DataFrame, movies: DataFrame) -> None:
+    """Raise ``ValueError`` naming any column that a load needs and does not find."""
+    require_columns(ratings, [*RATINGS_REQUIRED, *ORDER_COLUMNS], "ratings")
+    require_columns(movies, [*MOVIES_REQUIRED, *ORDER_COLUMNS], "movies")
+
+
 def require_loadable(ratings: DataFrame, movies: DataFrame) -> None:
     """Raise ``LoadRejected`` if any row lacks a key or an id needs 64 bits."""
+    require_load_columns(ratings, movies)
     problems = {k: v for k, v in key_problems(ratings, movies).items() if v}
     if problems:
         detail = ", ".join(f"{k}={v}" for k, v in problems.items())
@@ -161,23 +172,23 @@ def stage_facts(
     """
     if tag is not None and wh.store.has_tag("fact_rating", tag):
         return None
-    incoming = build_facts(ratings).persist(StorageLevel.MEMORY_AND_DISK)
+    incoming = build_facts(ratings)
+    if not wh.store.segments("fact_rating"):
+        return wh.store.stage("fact_rating", incoming, "append", tag)
+    incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if not wh.store.segments("fact_rating"):
-            fresh = incoming
-        else:
-            stored_keys = wh.read("fact_rating").select(*FACT_KEY)
-            fresh = anti_join_new_keys(incoming, stored_keys, FACT_KEY, broadcast_limit=broadcast_limit)
+        stored_keys = wh.read("fact_rating").select(*FACT_KEY)
+        fresh = anti_join_new_keys(incoming, stored_keys, FACT_KEY, broadcast_limit=broadcast_limit)
         return wh.store.stage("fact_rating", fresh, "append", tag)
     finally:
         incoming.unpersist()
 
 
 def stage_quarantine(wh: Warehouse, ratings: DataFrame, movies: DataFrame, tag: str | None = None) -> list[Staged | None]:
-    """Rows lacking a key, once per delivery, repeats included.
+    """Rows lacking a key, repeats included.
 
-    Rows of a delivery whose quarantine is already committed are skipped,
-    so rerunning a load never doubles them. With a tag (one delivery at a
+    Lines already in quarantine are skipped, so rerunning a load never doubles
+    them, and a delivery may arrive in parts. With a tag (one delivery at a
     time) the tag alone decides.
     """
     staged = []
@@ -186,8 +197,7 @@ def stage_quarantine(wh: Warehouse, ratings: DataFrame, movies: DataFrame, tag:
         ("quarantine_movies", movies.where(F.col("movieId").isNull())),
     ):
         if tag is None:
-            done = wh.read(table).select("batch_no").distinct()
-            rows = rows.join(done, "batch_no", "left_anti")
+            rows = rows.join(wh.read(table).select(*ORDER_COLUMNS), list(ORDER_COLUMNS), "left_anti")
         staged.append(wh.store.stage(table, rows.select(*SCHEMAS[table].fieldNames()), "append", tag))
     return staged
 
@@ -223,6 +233,7 @@ def load_rows(
     rows lacking a key are set aside in the same commit. Every table of the
     load becomes visible at once, or none does. Returns the commits by table.
     """
+    require_load_columns(ratings, movies)
     wh.init(extra=("quarantine_ratings", "quarantine_movies") if quarantine else ())
     staged = stage_quarantine(wh, ratings, movies, tag) if quarantine else []
     clean = ratings.where(all_not_null(RATING_KEY))
@@ -244,6 +255,7 @@ def load_with_quarantine_into(
 
 
 def require_no_overflow(ratings: DataFrame, movies: DataFrame) -> None:
+    require_load_columns(ratings, movies)
     problems = key_problems(ratings, movies)
     bad = {k: v for k, v in problems.items() if "overflow" in k and v}
     if bad:

@@ -234,7 +234,8 @@ class TableStore:
             for table, c in commits
         ]
         rows_df = self.spark.range(1).select(F.inline(F.array(*records)))
-        rows_df.coalesce(1).write.mode("append").partitionBy("table").json(self._log_dir())
+        # one file holds all of a commit's rows, so they appear together
+        rows_df.coalesce(1).write.mode("append").json(self._log_dir())
         for table, c in commits:
             self._logs[table] = [*self.commits(table), c]
         return [c for _, c in commits]

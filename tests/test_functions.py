@@ -15,7 +15,7 @@ from reelhouse.functions import (
     split_genres,
     to_int_checked,
 )
-from reelhouse.operators.conflicts import delivery_position, position_batch, position_line
+from reelhouse.operators.conflicts import delivery_position
 
 
 def test_rating_date_is_utc_whatever_the_session_zone(spark):
@@ -63,15 +63,10 @@ def test_parse_long_and_tokens(spark):
 
 
 def test_delivery_position_orders_like_the_pair(spark):
-    pairs = [(1, 5), (1, 70), (2, 1), (24, 2**40), (0, 0)]
+    pairs = [(1, 5), (1, 70), (2, 1), (24, 2**40), (0, 0), (70_000, 2**62), (1, -1)]
     df = spark.createDataFrame(pairs, "batch_no int, line_no bigint")
-    rows = df.select(delivery_position().alias("p")).select(
-        "p", position_batch(F.col("p")).alias("b"), position_line(F.col("p")).alias("l")
-    ).collect()
-    assert [(r["b"], r["l"]) for r in rows] == pairs
-    assert [r["p"] for r in sorted(rows, key=lambda r: r["p"])] == [r["p"] for r in sorted(rows, key=lambda r: (r["b"], r["l"]))]
-    with pytest.raises(Exception):
-        spark.createDataFrame([(1, -1)], "batch_no int, line_no bigint").select(delivery_position()).collect()
+    rows = df.select("*", delivery_position().alias("p")).collect()
+    assert [(r["batch_no"], r["line_no"]) for r in sorted(rows, key=lambda r: r["p"])] == sorted(pairs)
 
 
 def test_anti_join_new_keys_both_paths_and_null_safe(spark):
