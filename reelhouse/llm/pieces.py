@@ -28,6 +28,8 @@ from reelhouse.llm.words import range_hashes, slices
 
 #: Characters of distinct words that share a suffix array.
 INDEX_CHARS = 1 << 20
+#: Text that is encoded at once; distinct words are looked up once in each.
+BATCH_BYTES = 12 << 20
 _SPACE = "▁"  # how pieces write a space
 _NEVER = np.int32(2**31 - 1)
 
@@ -303,7 +305,7 @@ def encode_column(v: Vocabulary, column: pa.Array) -> pa.Array:
 def _encode_distinct(v: Vocabulary, units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     lookup = np.ones(0x110000, np.uint16)
     lookup[list(v.alphabet)] = list(v.alphabet.values())
-    pieces, counts, at = [], [], 0
+    pieces, counts, at = [np.empty(0, np.int32)], [np.empty(0, np.int64)], 0
     while at < len(units):
         to, chars = at, 0
         while to < len(units) and (to == at or chars < INDEX_CHARS):
@@ -353,7 +355,7 @@ def encode_texts(documents: DataFrame, model_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = Vocabulary(**vocabulary.value)
-        for batch in batches:
+        for batch in (b.slice(at, to - at) for b in batches for at, to, _, _ in slices(b.column("text"), BATCH_BYTES)):
             pieces = encode_column(v, batch.column("text"))
             flat, ends = np.asarray(pieces.values), np.asarray(pieces.offsets)
             known = batch.column("text").is_valid().to_pylist()
