@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions import round_half_up
+from reelhouse.functions.dates import rating_date
 from reelhouse.operators.conflicts import all_not_null, first_per_key
 from reelhouse.functions import split_genres
 from reelhouse.operators.conform import build_catalog, to_fact_columns
@@ -55,6 +56,35 @@ def user_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def user_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month of users' first ratings, how many still rate in each later month.
+
+    One row per (first_month, active_month) with an active user. A user's
+    ratings reduce to the months they fall in, map-side first, so the
+    heaviest users cost no more than others.
+    """
+    ratings = read_ratings(spark, source_dir).where(all_not_null(RATING_KEY))
+    month = F.trunc(rating_date("timestamp"), "month")
+    users = ratings.select("userId", month.alias("month")).groupBy("userId").agg(F.collect_set("month").alias("months"))
+    active = users.select(F.array_min("months").alias("first_month"), F.explode("months").alias("active_month"))
+    counts = active.groupBy("first_month", "active_month").agg(F.count(F.lit(1)).alias("active_users"))
+    newcomers = F.when(F.col("active_month") == F.col("first_month"), F.col("active_users"))
+    cohort = F.max(newcomers).over(Window.partitionBy("first_month")).alias("cohort_users")
+    return counts.select("first_month", "active_month", cohort, "active_users")
+
+
+# Users by first month, and those of them active in each month.
+USER_RETENTION_SQL = """
+WITH m AS (
+  SELECT DISTINCT userId, date_trunc('month', DATE '1970-01-01' + CAST(floor("timestamp" / 86400.0) AS INTEGER))::DATE AS month
+  FROM ratings WHERE userId IS NOT NULL AND movieId IS NOT NULL AND "timestamp" IS NOT NULL),
+f AS (SELECT userId, min(month) AS first_month FROM m GROUP BY userId),
+c AS (SELECT first_month, count(*) AS cohort_users FROM f GROUP BY first_month)
+SELECT first_month, month AS active_month, cohort_users, count(*) AS active_users
+FROM m JOIN f USING (userId) JOIN c USING (first_month) GROUP BY ALL
+"""
+
+
 def rating_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Facts per rating value, per delivery and over all deliveries.
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
-from reelhouse.plans import insights
-from tests.oracle import rows_of
+from reelhouse.plans import exports, insights
+from tests.fixtures import write_tables
+from tests.oracle import rows_of, same_rows, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -70,3 +71,22 @@ def test_catalog_quality_counts_made_up_rows(spark, scratch):
     src = write_tables(spark, scratch, [[(1, 1, 4.0, 10)]], movies)
     row = rows_of(insights.catalog_quality(spark, src))[0]
     assert row == (1, 6, 1, 1, 1, 1, 2, 2, 2)
+
+
+@pytest.mark.parametrize("table", ["sf001", "odd_dir"])
+def test_user_retention_matches_sql(spark, request, table):
+    source = request.getfixturevalue(table)
+    rows = rows_of(insights.user_retention(spark, source))
+    assert rows and same_rows(rows, sql_rows(source, insights.USER_RETENTION_SQL))
+
+
+def test_chart_series_holds_the_reports_in_order(spark, scratch):
+    movies = [[(1, "Alpha (1995)", "Drama"), (2, "Beta (1996)", "Comedy")]]
+    ratings = [[(1, 1, 3.0, 10), (2, 2, 5.0, 86400), (3, 2, 4.0, 86401)]]
+    src = write_tables(spark, scratch, ratings, movies)
+    rows = rows_of(exports.chart_series(spark, src, min_votes=1))
+    assert [r for r in rows if r[0] == "titles"] == [("titles", 1, "Beta (1996)", "avg_rating", 4.5), ("titles", 2, "Alpha (1995)", "avg_rating", 3.0)]
+    assert [r[2] for r in rows if r[0] == "genres"] == ["Comedy", "Drama"]
+    assert {r[1:] for r in rows if r[0] == "daily" and r[1] == 2} == {
+        (2, "1970-01-02", "ratings_cnt", 2.0), (2, "1970-01-02", "users_active", 2.0), (2, "1970-01-02", "avg_rating", 4.5)
+    }
