@@ -11,7 +11,6 @@ when all blocks are used.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
