@@ -51,14 +51,15 @@ def since_filter(facts: DataFrame, since: dt.date | None) -> DataFrame:
     return facts.where(F.col("rating_date") >= F.lit(since))
 
 
-def movie_summary(stats: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per catalog movie with facts: votes and rounded average."""
-    joined = stats.join(catalog, "movie_id", "inner")
+def movie_summary(stats: DataFrame, catalog: DataFrame, unrated: bool = False) -> DataFrame:
+    """One row per catalog movie with facts, or per catalog movie if
+    ``unrated``: votes and rounded average."""
+    joined = stats.join(catalog, "movie_id", "right" if unrated else "inner")
     return joined.select(
         "movie_id",
         "title",
         "genres",
-        F.col("votes").alias("ratings"),
+        (F.coalesce("votes", F.lit(0)) if unrated else F.col("votes")).alias("ratings"),
         round_half_up(_mean("rating_sum", "rated"), 2).alias("avg_rating"),
     )
 

@@ -38,26 +38,30 @@ def to_fact_columns(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def build_facts(ratings: DataFrame) -> DataFrame:
+def build_facts(ratings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The fact table a load keeps: first complete-key row per rating key.
 
     "First" is delivery order (batch_no, line_no); later rows with the same
     (userId, movieId, timestamp) are ignored even with another rating.
+    ``keep`` may name the order columns, to know which line each fact is.
     """
     firsts = first_per_key(complete_ratings(ratings), RATING_KEY, payload=("rating",))
-    return to_fact_columns(firsts)
+    return to_fact_columns(firsts, keep)
 
 
-def build_catalog(movies: DataFrame, columns: tuple[str, ...] = ("title", "genres")) -> DataFrame:
+def build_catalog(
+    movies: DataFrame, columns: tuple[str, ...] = ("title", "genres"), keep: tuple[str, ...] = ()
+) -> DataFrame:
     """The movie dimension: per movie id, title and genres of its last row.
 
     ``columns`` narrows the payload when a report needs only the title or
     only the genres, so the scan reads only that column (fields inside the
-    aggregated struct cannot be pruned afterwards).
+    aggregated struct cannot be pruned afterwards). ``keep`` may name the
+    order columns, to know which line each movie's values are from.
     """
     lasts = last_per_key(movies.where(F.col("movieId").isNotNull()), ("movieId",), payload=columns)
     return lasts.select(
-        to_int_checked("movieId", "movieId").alias("movie_id"), *[F.col(c) for c in columns]
+        to_int_checked("movieId", "movieId").alias("movie_id"), *[F.col(c) for c in (*columns, *keep)]
     )
 
 

@@ -1,4 +1,4 @@
-"""Set-based load joins: keep only new keys, and replace rows by key."""
+"""Set-based load joins: keep only new keys, find stored rows, and replace rows by key."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.operators.conflicts import last_per_key
+from reelhouse.schemas import ORDER_COLUMNS
+
 # Incoming keys up to this count are broadcast (about 100 MB at most for
 # three 64-bit key columns) instead of shuffling the stored keys.
 BROADCAST_KEYS_LIMIT = 2_000_000
@@ -49,9 +52,11 @@ def anti_join_new_keys(
 
 
 def merge_by_key(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Type 1 merge: incoming rows replace stored rows with the same key whole.
+    """Type 1 merge: per key, the row of either side that was delivered last.
 
-    Stored rows of other keys stay; values of the two sides are never mixed.
+    Both sides carry the delivery order columns, so a repeat of an old
+    delivery never brings old values back. Rows are taken whole; values of
+    different rows are never mixed.
     """
-    kept = stored.join(incoming.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(incoming)
+    payload = [c for c in stored.columns if c not in (*keys, *ORDER_COLUMNS)]
+    return last_per_key(stored.unionByName(incoming), keys, payload).select(*stored.columns)

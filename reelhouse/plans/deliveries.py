@@ -24,14 +24,12 @@ from reelhouse.plans.warehouse import (
     load_with_quarantine_into,
     materialize_daily,
     new_warehouse,
+    refresh_days,
 )
 from reelhouse.schemas import RATING_KEY
 from reelhouse.sources.table_store import Staged, TableStore
 from reelhouse.sources.tables import fresh_folder, read_movies, read_ratings
 
-# Touched days beyond this count are joined by shuffle instead of broadcast.
-BROADCAST_DAYS_LIMIT = 100_000
-
 
 def delivery_load_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per delivery: lines, set-aside rows, new facts, ignored repeats, new
@@ -110,25 +108,6 @@ def daily_metrics_drift(spark: SparkSession, source_dir: str, batch: int = 24) -
     )
 
 
-def refresh_daily_for_new_facts(wh: Warehouse, added: DataFrame) -> None:
-    """Recompute the daily rows of the days ``added`` facts fall on.
-
-    Only facts of those days are read again; other days' stored rows are
-    carried over unchanged. Distinct users are recounted per day from the
-    facts, never summed across deliveries. The small daily table is then
-    committed as a new version.
-    """
-    touched = added.select("rating_date").distinct()
-    n_days = touched.count()
-    if n_days == 0:
-        return
-    days = F.broadcast(touched) if n_days <= BROADCAST_DAYS_LIMIT else touched
-    facts = wh.read("fact_rating").join(days, "rating_date", "left_semi")
-    recomputed = daily_from_facts(facts)
-    kept = wh.read("daily_metrics").join(days, "rating_date", "left_anti")
-    wh.store.overwrite("daily_metrics", kept.unionByName(recomputed))
-
-
 def refresh_daily_metrics_for_delivery(spark: SparkSession, source_dir: str, batch: int = 24) -> DataFrame:
     """Bring the stored daily table up to date after delivery ``batch``.
 
@@ -144,7 +123,7 @@ def refresh_daily_metrics_for_delivery(spark: SparkSession, source_dir: str, bat
     commit = append_facts(wh, delivery)
     if commit is not None and commit.rows > 0:
         added = spark.read.schema(SCHEMAS["fact_rating"]).parquet(commit.segment)
-        refresh_daily_for_new_facts(wh, added)
+        refresh_days(wh, added)
     return wh.read("daily_metrics").orderBy("rating_date")
 
 

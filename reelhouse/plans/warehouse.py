@@ -2,11 +2,11 @@
 
 Every step is a set-based Spark job that can be rerun:
 
-* ``dim_movie``: stored rows of movies absent from the batch, plus the
-  batch's last row per movie (a type 1 upsert), written as a new version;
+* ``dim_movie``: per movie the last delivered row among the stored and the
+  incoming ones (a type 1 upsert), written as a new version;
 * ``dim_user``: batch users anti-joined with stored users, appended;
-* ``fact_rating``: the batch's first row per key anti-joined with stored
-  keys, appended; a stored fact always wins over a later delivery;
+* ``fact_rating``: the batch's first row per key, appended if the key is new
+  or its stored fact stands on a later line, which it then replaces;
 * quarantine tables: rows lacking a key, appended per delivery once.
 
 The steps of one load stage their segments and then become visible in a
@@ -30,7 +30,7 @@ from reelhouse.functions.numeric import INT_MAX, INT_MIN
 from reelhouse.operators.aggregates import daily_metrics as daily_from_facts
 from reelhouse.operators.conflicts import all_not_null, any_null
 from reelhouse.operators.conform import build_catalog, build_facts, build_users
-from reelhouse.operators.joins import BROADCAST_KEYS_LIMIT, anti_join_new_keys, merge_by_key
+from reelhouse.operators.joins import BROADCAST_KEYS_LIMIT, merge_by_key
 from reelhouse.operators.quality import require_columns
 from reelhouse.schemas import (
     DAILY_METRICS_SCHEMA,
@@ -41,9 +41,14 @@ from reelhouse.schemas import (
     MOVIES_REQUIRED,
     MOVIES_SCHEMA,
     ORDER_COLUMNS,
+    RATING_COUNTS_SCHEMA,
     RATING_KEY,
     RATINGS_REQUIRED,
     RATINGS_SCHEMA,
+    REPLACED_FACT_SCHEMA,
+    STORED_DAILY_SCHEMA,
+    STORED_FACT_SCHEMA,
+    STORED_MOVIE_SCHEMA,
 )
 from reelhouse.plans.sql_views import CATALOG_VIEW_SQL, DAILY_SQL, FACTS_SQL, FACTS_VIEW_SQL, _views
 from reelhouse.sources.table_store import Commit, Staged, TableStore
@@ -58,6 +63,9 @@ SCHEMAS = {
     "daily_metrics": DAILY_METRICS_SCHEMA,
 }
 
+# Touched days beyond this count are joined by shuffle instead of broadcast.
+BROADCAST_DAYS_LIMIT = 100_000
+
 STAR_TABLES = ("dim_movie", "dim_user", "fact_rating")
 
 
@@ -80,8 +88,32 @@ class Warehouse:
         return self.store.spark
 
     def read(self, table: str) -> DataFrame:
+        """The current rows of ``table`` in its public columns."""
+        if table == "fact_rating":
+            return self.stored_facts().select(*FACT_RATING_SCHEMA.fieldNames())
+        if table == "daily_metrics":
+            return self._daily()
         return self.store.read(table, SCHEMAS[table])
 
+    def stored_facts(self) -> DataFrame:
+        """Current facts with the delivered line and the write they come from."""
+        facts = self.store.read("fact_rating", STORED_FACT_SCHEMA)
+        if not self.store.segments("replaced_facts"):
+            return facts
+        replaced = self.store.read("replaced_facts", REPLACED_FACT_SCHEMA)
+        return facts.join(replaced, REPLACED_FACT_SCHEMA.fieldNames(), "left_anti")
+
+    def _daily(self) -> DataFrame:
+        rows = self.store.read("daily_metrics", STORED_DAILY_SCHEMA)
+        values = DAILY_METRICS_SCHEMA.fieldNames()[1:]
+        if len(self.store.segments("daily_metrics")) > 1:
+            rows = rows.groupBy("rating_date").agg(F.max_by(F.struct(*values), "version").alias("v"))
+            rows = rows.select("rating_date", "v.*")
+        return rows.where("ratings_cnt > 0").select("rating_date", *values)
+
+    def next_version(self, table: str) -> int:
+        return len(self.store.commits(table)) + 1
+
     def init(self, extra: tuple[str, ...] = ()) -> None:
         """Create the three star tables (and ``extra`` ones) if absent,
         keeping existing data."""
@@ -139,12 +171,12 @@ def require_loadable(ratings: DataFrame, movies: DataFrame) -> None:
 
 
 def stage_movies(wh: Warehouse, movies: DataFrame, tag: str | None = None) -> Staged | None:
-    """Type 1 upsert: the batch's last row per movie replaces the stored row.
+    """Type 1 upsert: each movie takes its last delivered row, stored or incoming.
 
-    Stages the whole new dimension version (stored rows of movies absent
-    from the batch, plus the batch's rows); values are never mixed.
+    Stages the whole new dimension version; values are never mixed.
     """
-    merged = merge_by_key(wh.read("dim_movie"), build_catalog(movies), ("movie_id",))
+    stored = wh.store.read("dim_movie", STORED_MOVIE_SCHEMA)
+    merged = merge_by_key(stored, build_catalog(movies, keep=ORDER_COLUMNS), ("movie_id",))
     return wh.store.stage("dim_movie", merged, "overwrite", tag)
 
 
@@ -162,28 +194,84 @@ def new_facts(wh: Warehouse, ratings: DataFrame) -> DataFrame:
 
 def stage_facts(
     wh: Warehouse, ratings: DataFrame, tag: str | None = None, broadcast_limit: int = BROADCAST_KEYS_LIMIT
-) -> Staged | None:
-    """Stage the batch's facts whose keys are not stored yet.
-
-    The incoming facts are computed once and kept while they are used. With
-    nothing stored there is no join; otherwise ``anti_join_new_keys`` finds
-    the stored keys (broadcasting a small batch's keys, so history is
-    scanned but not shuffled).
+) -> list[Staged]:
+    """Stage the batch's facts that are new or stand on an earlier line than
+    the stored fact of their key, and what follows from them.
+
+    With nothing stored there is no join. Otherwise only stored facts of the
+    batch's time span are read (files are sorted by time, so the scan skips
+    the rest), and up to ``broadcast_limit`` incoming keys are broadcast, so
+    that history is not shuffled. The first entry is the fact table's.
     """
     if tag is not None and wh.store.has_tag("fact_rating", tag):
-        return None
-    incoming = build_facts(ratings)
+        return []
+    incoming = build_facts(ratings, keep=ORDER_COLUMNS)
     if not wh.store.segments("fact_rating"):
-        return wh.store.stage("fact_rating", incoming, "append", tag)
+        return _stage_fact_rows(wh, incoming, tag)
     incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stored_keys = wh.read("fact_rating").select(*FACT_KEY)
-        fresh = anti_join_new_keys(incoming, stored_keys, FACT_KEY, broadcast_limit=broadcast_limit)
-        return wh.store.stage("fact_rating", fresh, "append", tag)
+        span = incoming.agg(F.count(F.lit(1)).alias("n"), F.min("rating_ts").alias("lo"), F.max("rating_ts").alias("hi"))
+        span = span.first()
+        stored = wh.stored_facts().where(F.col("rating_ts").between(F.lit(span["lo"]), F.lit(span["hi"])))
+        old = stored.select(*FACT_KEY, *[F.col(c).alias(f"old_{c}") for c in (*ORDER_COLUMNS, "version", "rating")])
+        if span["n"] <= broadcast_limit:
+            old = old.join(F.broadcast(incoming.select(*FACT_KEY)), list(FACT_KEY), "left_semi")
+        earlier = F.struct(*ORDER_COLUMNS) < F.struct(*[F.col(f"old_{c}").alias(c) for c in ORDER_COLUMNS])
+        fresh = incoming.join(old, list(FACT_KEY), "left").where(F.col("old_version").isNull() | earlier)
+        return _stage_fact_rows(wh, fresh.drop(*[f"old_{c}" for c in ORDER_COLUMNS]), tag)
     finally:
         incoming.unpersist()
 
 
+def _stage_fact_rows(wh: Warehouse, rows: DataFrame, tag: str | None) -> list[Staged]:
+    """Stage facts, the stored facts that they replace, and the changed counts per movie.
+
+    A replacing fact carries the replaced one's version and rating, so the
+    small tables are derived from the written facts without a second join.
+    """
+    version = wh.next_version("fact_rating")
+    rows = rows.withColumn("version", F.lit(version)).sortWithinPartitions("rating_ts")
+    facts = wh.store.stage("fact_rating", rows, "append", tag)
+    if not facts.rows:
+        return [facts]
+    old = [T.StructField("old_version", T.IntegerType()), T.StructField("old_rating", T.FloatType())]
+    written = wh.spark.read.schema(T.StructType([*STORED_FACT_SCHEMA.fields, *old])).parquet(facts.segment)
+    replaced = written.where(F.col("old_version").isNotNull()).select(
+        *FACT_KEY, F.col("old_version").alias("version"), F.col("old_rating").alias("rating")
+    )
+    return [facts, *_stage_removed(wh, replaced, written, tag)]
+
+
+def stage_exchange(wh: Warehouse, removed: DataFrame, added: DataFrame) -> list[Staged]:
+    """Stage the removal of stored facts and the addition of others."""
+    rows = added.withColumn("version", F.lit(wh.next_version("fact_rating"))).sortWithinPartitions("rating_ts")
+    facts = wh.store.stage("fact_rating", rows, "append")
+    written = wh.spark.read.schema(STORED_FACT_SCHEMA).parquet(facts.segment)
+    return [facts, *_stage_removed(wh, removed, written)]
+
+
+def _stage_removed(wh: Warehouse, removed: DataFrame, added: DataFrame, tag: str | None = None) -> list[Staged]:
+    """Stage the removal of stored facts, and the counts that change with it and with ``added``."""
+    changes = added.select("movie_id", "rating", F.lit(1).alias("n")).unionAll(
+        removed.select("movie_id", "rating", F.lit(-1).alias("n"))
+    )
+    counts = changes.groupBy("movie_id", "rating").agg(F.sum("n").alias("facts"))
+    return [
+        wh.store.stage("replaced_facts", removed.select(*REPLACED_FACT_SCHEMA.fieldNames()), "append", tag),
+        wh.store.stage("rating_counts", counts, "append", tag),
+    ]
+
+
+def current_movie_stats(wh: Warehouse) -> DataFrame:
+    """Per movie: facts, facts with a rating and the sum of ratings, kept by every load."""
+    counts = wh.store.read("rating_counts", RATING_COUNTS_SCHEMA).groupBy("movie_id", "rating").agg(F.sum("facts").alias("n"))
+    return counts.where("n > 0").groupBy("movie_id").agg(
+        F.sum("n").alias("votes"),
+        F.sum(F.when(F.col("rating").isNotNull(), F.col("n")).otherwise(0)).alias("rated"),
+        F.sum(F.col("n") * F.col("rating").cast("double")).alias("rating_sum"),
+    )
+
+
 def stage_quarantine(wh: Warehouse, ratings: DataFrame, movies: DataFrame, tag: str | None = None) -> list[Staged | None]:
     """Rows lacking a key, repeats included.
 
@@ -216,7 +304,8 @@ def insert_users(wh: Warehouse, ratings: DataFrame, tag: str | None = None) -> i
 
 def append_facts(wh: Warehouse, ratings: DataFrame, tag: str | None = None):
     """Append and commit new facts; returns the commit (None if the tag was loaded)."""
-    return wh.store.commit([stage_facts(wh, ratings, tag)])[0]
+    commits = wh.store.commit(stage_facts(wh, ratings, tag))
+    return commits[0] if commits else None
 
 
 def quarantine_missing_keys(wh: Warehouse, ratings: DataFrame, movies: DataFrame, tag: str | None = None) -> None:
@@ -240,7 +329,7 @@ def load_rows(
     staged += [
         stage_movies(wh, movies.where(F.col("movieId").isNotNull()), tag),
         stage_users(wh, clean, tag),
-        stage_facts(wh, clean, tag),
+        *stage_facts(wh, clean, tag),
     ]
     commits = wh.store.commit(staged)
     return {s.table: c for s, c in zip(staged, commits) if s is not None}
@@ -366,10 +455,36 @@ def materialize_daily(wh: Warehouse, refresh: bool = True) -> DataFrame:
     """Store daily metrics of the stored facts; keep an existing table when
     ``refresh`` is off."""
     if refresh or not wh.store.exists("daily_metrics"):
-        wh.store.overwrite("daily_metrics", daily_from_facts(wh.read("fact_rating")))
+        version = F.lit(wh.next_version("daily_metrics"))
+        wh.store.overwrite("daily_metrics", daily_from_facts(wh.read("fact_rating")).withColumn("version", version))
     return wh.read("daily_metrics")
 
 
+def refresh_days(wh: Warehouse, days: DataFrame) -> None:
+    """Bring the stored daily rows of ``days`` in line with the stored facts."""
+    wh.store.commit([stage_days(wh, days, wh.read("fact_rating"))])
+
+
+def stage_days(wh: Warehouse, days: DataFrame, facts: DataFrame) -> Staged | None:
+    """Recompute from ``facts`` the daily rows of ``days`` (a rating_date column, repeats allowed).
+
+    Only facts of those days are read, and only their daily rows are written;
+    other days' rows stay where they are. Distinct users are recounted per
+    day from the facts, never summed across deliveries.
+    """
+    days = days.select("rating_date").distinct()
+    span = days.agg(F.count(F.lit(1)).alias("n"), F.min("rating_date").alias("lo"), F.max("rating_date").alias("hi")).first()
+    if not span["n"]:
+        return None
+    if span["n"] <= BROADCAST_DAYS_LIMIT:
+        days = F.broadcast(days)
+    facts = facts.where(F.col("rating_date").between(F.lit(span["lo"]), F.lit(span["hi"])))
+    recomputed = daily_from_facts(facts.join(days, "rating_date", "left_semi"))
+    rows = days.join(recomputed, "rating_date", "left").fillna(0, ["ratings_cnt", "users_active"])
+    rows = rows.withColumn("version", F.lit(wh.next_version("daily_metrics")))
+    return wh.store.stage("daily_metrics", rows, "append")
+
+
 def materialize_daily_metrics(
     spark: SparkSession, source_dir: str, refresh: bool = True, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -383,19 +498,22 @@ def materialize_daily_metrics(
 
 def layout_facts(wh: Warehouse) -> DataFrame:
     """Rewrite fact_rating as one folder per rating year, rows sorted by
-    rating_date then movie_id within each file.
+    rating_date then movie_id within each file; returns it with its years.
 
+    This also merges the small files of many loads and drops replaced facts.
     Range partitioning on (rating_date, movie_id) gives balanced tasks that
     each cover a contiguous slice of days, so a year is spread over many
-    tasks instead of one, and each file comes out sorted.
+    tasks instead of one, each file comes out sorted, and reads of a time
+    span skip the files of other days.
     """
-    facts = wh.read("fact_rating").withColumn("rating_year", rating_year("rating_date"))
+    facts = wh.stored_facts().withColumn("rating_year", rating_year("rating_date"))
     laid_out = facts.repartitionByRange("rating_date", "movie_id").sortWithinPartitions(
         "rating_year", "rating_date", "movie_id"
     )
-    wh.store.overwrite("fact_rating_by_year", laid_out, partition_by=["rating_year"])
+    staged = wh.store.stage("fact_rating", laid_out, "overwrite", partition_by=["rating_year"])
+    wh.store.commit([staged, Staged("replaced_facts", "overwrite", "", None, 0)])
     schema = T.StructType([*FACT_RATING_SCHEMA.fields, T.StructField("rating_year", T.IntegerType())])
-    return wh.store.read("fact_rating_by_year", schema)
+    return wh.spark.read.schema(schema).parquet(staged.segment)
 
 
 def layout_fact_rating(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

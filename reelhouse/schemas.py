@@ -59,6 +59,34 @@ FACT_RATING_SCHEMA = T.StructType(
     ]
 )
 
+# As stored, facts and movies also name the delivered line they come from, so
+# that delivery order and not arrival order settles repeated keys. ``version``
+# numbers the write that brought a fact.
+_LINE_FIELDS = [T.StructField("batch_no", T.IntegerType()), T.StructField("line_no", T.LongType())]
+STORED_MOVIE_SCHEMA = T.StructType([*DIM_MOVIE_SCHEMA.fields, *_LINE_FIELDS])
+STORED_FACT_SCHEMA = T.StructType(
+    [*FACT_RATING_SCHEMA.fields, *_LINE_FIELDS, T.StructField("version", T.IntegerType())]
+)
+
+# Stored facts that no longer count, by key and version.
+REPLACED_FACT_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.IntegerType()),
+        T.StructField("movie_id", T.IntegerType()),
+        T.StructField("rating_ts", T.LongType()),
+        T.StructField("version", T.IntegerType()),
+    ]
+)
+
+# Facts per movie and rating value, as changes that add up.
+RATING_COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField("movie_id", T.IntegerType()),
+        T.StructField("rating", T.FloatType()),
+        T.StructField("facts", T.LongType()),
+    ]
+)
+
 DAILY_METRICS_SCHEMA = T.StructType(
     [
         T.StructField("rating_date", T.DateType()),
@@ -68,6 +96,9 @@ DAILY_METRICS_SCHEMA = T.StructType(
     ]
 )
 
+# As stored, a day's latest version holds; zero ratings mean the day has none left.
+STORED_DAILY_SCHEMA = T.StructType([*DAILY_METRICS_SCHEMA.fields, T.StructField("version", T.IntegerType())])
+
 CHECK_REPORT_SCHEMA = T.StructType(
     [
         T.StructField("check", T.StringType()),

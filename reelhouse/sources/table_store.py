@@ -134,7 +134,8 @@ class TableStore:
             return self.spark.range(0).select(
                 *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
             )
-        return self.spark.read.schema(schema).parquet(*paths)
+        # segments may differ in their folder layout; ``schema`` alone decides the columns
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
 
     def ensure(self, table: str, schema: T.StructType) -> None:
         """Create ``table`` empty if it has never been written."""

@@ -3,9 +3,9 @@
 Ratings and movies deliveries arrive as files in landing folders and are
 read with ``readStream`` in arrival order. Each micro-batch is applied to
 the warehouse with ``foreachBatch`` using the same set-based steps as the
-batch load (first row per key, anti-join with stored keys, type 1 movie
-upsert), so no keyed state grows inside the streaming engine and late rows
-are never dropped by a watermark.
+batch load (first row per key, type 1 movie upsert), so no keyed state grows
+inside the streaming engine and late rows are never dropped by a watermark.
+Delivery order settles repeated keys, in whatever order lines arrive.
 
 Exactly-once: every table write of a micro-batch carries the micro-batch id
 as its commit tag. After a stop, Spark replays the micro-batch whose
@@ -24,24 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelhouse.operators.aggregates import movie_stats
 from reelhouse.operators.conflicts import all_not_null, any_null
-from reelhouse.operators.conform import build_catalog
-from reelhouse.operators.joins import anti_join_new_keys, merge_by_key
+from reelhouse.operators.joins import anti_join_new_keys
 from reelhouse.operators.quality import rating_out_of_range
-from reelhouse.plans.deliveries import refresh_daily_for_new_facts
-from reelhouse.plans.warehouse import SCHEMAS, Warehouse, stage_facts, stage_users
+from reelhouse.plans.warehouse import SCHEMAS, Warehouse, refresh_days, stage_facts, stage_movies, stage_users
 from reelhouse.schemas import MOVIES_SCHEMA, RATING_KEY, RATINGS_SCHEMA
 
-MOVIE_STATS_SCHEMA = T.StructType(
-    [
-        T.StructField("movie_id", T.IntegerType()),
-        T.StructField("votes", T.LongType()),
-        T.StructField("rated", T.LongType()),
-        T.StructField("rating_sum", T.DoubleType()),
-    ]
-)
-
 SEEN_KEYS_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in RATING_KEY])
 
 CHECK_COUNTS_SCHEMA = T.StructType(
@@ -77,37 +65,31 @@ def _tag(batch_id: int) -> str:
 class RatingsBatchHandler:
     """Applies one ratings micro-batch to the warehouse.
 
-    Always: quarantine rows lacking a key, append first-seen facts, add new
-    users. Optionally: refresh the daily rows the new facts touch, and add
-    the new facts' per-movie counts and sums to ``movie_stats``.
+    Always: quarantine rows lacking a key, store each key's first line, add
+    new users. Optionally: refresh the daily rows the new facts touch.
     """
 
     warehouse_root: str
     daily: bool = False
-    stats: bool = False
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         wh = Warehouse.at(batch.sparkSession, self.warehouse_root)
         tag = _tag(batch_id)
         commit = wh.store.find_tag("fact_rating", tag)
         if commit is None:
-            # Quarantine, facts, users (and movie totals) of the micro-batch
-            # become visible in one commit.
+            # All tables of the micro-batch become visible in one commit.
             rows = batch.select(*RATINGS_SCHEMA.fieldNames())
             clean = rows.where(all_not_null(RATING_KEY))
             staged = [
                 wh.store.stage("quarantine_ratings", rows.where(any_null(RATING_KEY)), "append", tag),
-                stage_facts(wh, clean, tag),
+                *stage_facts(wh, clean, tag),
                 stage_users(wh, clean, tag),
             ]
-            if self.stats:
-                fresh = wh.store.spark.read.schema(SCHEMAS["fact_rating"]).parquet(staged[1].segment)
-                staged.append(wh.store.stage("movie_stats", movie_stats(fresh), "append", tag))
             commit = wh.store.commit(staged)[1]
         if self.daily and commit.rows > 0:
             # Recomputing the touched days is idempotent, so a replay after a
             # stop between the commit and this step repeats it safely.
-            refresh_daily_for_new_facts(wh, wh.store.read_commit(commit, SCHEMAS["fact_rating"]))
+            refresh_days(wh, wh.store.read_commit(commit, SCHEMAS["fact_rating"]))
 
 
 @dataclass
@@ -121,9 +103,12 @@ class MoviesBatchHandler:
         wh = Warehouse.at(batch.sparkSession, self.warehouse_root)
         tag = _tag(batch_id)
         rows = batch.select(*MOVIES_SCHEMA.fieldNames())
-        wh.store.append("quarantine_movies", rows.where(F.col("movieId").isNull()), tag)
-        merged = merge_by_key(wh.read("dim_movie"), build_catalog(rows.where(F.col("movieId").isNotNull())), ("movie_id",))
-        wh.store.overwrite("dim_movie", merged, tag)
+        wh.store.commit(
+            [
+                wh.store.stage("quarantine_movies", rows.where(F.col("movieId").isNull()), "append", tag),
+                stage_movies(wh, rows.where(F.col("movieId").isNotNull()), tag),
+            ]
+        )
 
 
 @dataclass
@@ -176,7 +161,7 @@ class ValidationBatchHandler:
 
 def prepare(wh: Warehouse) -> None:
     """Create the tables the streams write, if absent."""
-    wh.init(extra=("quarantine_ratings", "quarantine_movies", "daily_metrics", "movie_stats", "seen_keys"))
+    wh.init(extra=("quarantine_ratings", "quarantine_movies", "daily_metrics", "seen_keys"))
 
 
 def run_stream(stream: DataFrame, handler, checkpoint_dir: str, name: str):
@@ -199,13 +184,6 @@ def run_stream(stream: DataFrame, handler, checkpoint_dir: str, name: str):
     return query
 
 
-def current_movie_stats(wh: Warehouse) -> DataFrame:
-    """Per movie totals of the appended per-micro-batch counts and sums."""
-    return wh.store.read("movie_stats", MOVIE_STATS_SCHEMA).groupBy("movie_id").agg(
-        F.sum("votes").alias("votes"), F.sum("rated").alias("rated"), F.sum("rating_sum").alias("rating_sum")
-    )
-
-
 def validation_counts(wh: Warehouse) -> DataFrame:
     """The five check rows from the running totals."""
     parts = wh.store.read("check_counts_ratings", CHECK_COUNTS_SCHEMA).unionByName(

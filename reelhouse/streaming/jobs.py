@@ -6,13 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.plans.rankings import genres_ranking, movies_ranking
-from reelhouse.plans.warehouse import Warehouse
+from reelhouse.plans.warehouse import Warehouse, current_movie_stats
 from reelhouse.schemas import MOVIES_SCHEMA, RATINGS_SCHEMA
 from reelhouse.streaming.ingest import (
     MoviesBatchHandler,
     RatingsBatchHandler,
     ValidationBatchHandler,
-    current_movie_stats,
     delivery_stream,
     prepare,
     run_stream,
@@ -25,7 +24,6 @@ def stream_ratings(
     landing_dir: str,
     warehouse_root: str,
     daily: bool = False,
-    stats: bool = False,
     files_per_trigger: int = 4,
     handler=None,
 ):
@@ -37,7 +35,7 @@ def stream_ratings(
     wh = Warehouse.at(spark, warehouse_root)
     prepare(wh)
     stream = delivery_stream(spark, landing_dir, RATINGS_SCHEMA, files_per_trigger)
-    handler = handler or RatingsBatchHandler(warehouse_root, daily=daily, stats=stats)
+    handler = handler or RatingsBatchHandler(warehouse_root, daily=daily)
     return run_stream(stream, handler, f"{warehouse_root}/_checkpoints/ratings", "ratings_ingest")
 
 

@@ -79,12 +79,14 @@ def test_anti_join_new_keys_both_paths_and_null_safe(spark):
         assert plain == sorted([(1, 2), (None, 3), (4, None)], key=repr)
         safe = sorted(rows_of_pairs(anti_join_new_keys(incoming, stored, ["a", "b"], null_safe=True, broadcast_limit=limit)), key=repr)
         assert safe == sorted([(1, 2), (4, None)], key=repr)
+    columns = "k int, v string, batch_no int, line_no bigint"
     merged = merge_by_key(
-        spark.createDataFrame([(1, "old"), (2, "keep")], "k int, v string"),
-        spark.createDataFrame([(1, None)], "k int, v string"),
+        spark.createDataFrame([(1, "old", 1, 9), (2, "keep", 1, 1), (3, "later", 3, 1)], columns),
+        spark.createDataFrame([(1, None, 2, 1), (3, "earlier", 2, 2)], columns),
         ["k"],
     )
-    assert sorted(rows_of_pairs(merged), key=repr) == sorted([(1, None), (2, "keep")], key=repr)
+    expected = [(1, None, 2, 1), (2, "keep", 1, 1), (3, "later", 3, 1)]
+    assert sorted(rows_of_pairs(merged), key=repr) == sorted(expected, key=repr)
 
 
 def rows_of_pairs(df):

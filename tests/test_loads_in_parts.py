@@ -9,7 +9,7 @@ import glob
 
 import pytest
 
-from reelhouse.plans.warehouse import Warehouse, load_rows
+from reelhouse.plans.warehouse import Warehouse, current_movie_stats, load_rows
 from reelhouse.sources.delimited import write_csv
 
 RATINGS = "userId bigint, movieId bigint, rating double, timestamp bigint, batch_no int, line_no bigint"
@@ -56,6 +56,18 @@ def test_any_delivery_and_line_number_loads(spark, scratch):
     assert [r["rating"] for r in wh.read("fact_rating").collect()] == [5.0]
 
 
+def test_repeating_an_old_delivery_keeps_newer_titles_and_first_ratings(spark, scratch):
+    wh = Warehouse.at(spark, scratch)
+    old = frames(spark, [(1, 1, 2.0, 10, 1, 1)], [(1, "Old (1995)", "Drama", 1, 1)])
+    new = frames(spark, [(1, 1, 5.0, 10, 2, 1)], [(1, "New (1995)", None, 2, 1)])
+    for part in (new, old, new, old):
+        load_rows(wh, *part)
+    again = Warehouse.at(spark, scratch)
+    assert [tuple(r) for r in again.read("dim_movie").collect()] == [(1, "New (1995)", None)]
+    assert [r["rating"] for r in again.read("fact_rating").collect()] == [2.0]
+    assert [tuple(r) for r in current_movie_stats(again).collect()] == [(1, 1, 1, 2.0)]
+
+
 def test_a_foreign_folder_is_refused_every_time(spark, scratch):
     target, rows = f"{scratch}/out", spark.range(2)
     spark.range(1).write.parquet(target)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import functions as F
 
 from reelhouse.plans import checks, daily, rankings, warehouse
 from reelhouse.plans.pipeline import stop_inside_write
 from reelhouse.plans.warehouse import Warehouse
 from reelhouse.streaming import jobs
+from tests.fixtures import MOVIES_B1, MOVIES_B2, RATINGS_B1, RATINGS_B2, write_tables
 from tests.oracle import rows_of, same_rows
 
 
@@ -28,11 +31,11 @@ def test_streams_end_equal_to_batch_results(spark, sf001, scratch):
     rb, mb = _batches(ratings), _batches(movies)
     land(ratings, f"{scratch}/r", rb[:10])
     land(movies, f"{scratch}/m", mb[:10])
-    jobs.stream_ratings(spark, f"{scratch}/r", wh, daily=True, stats=True, files_per_trigger=3)
+    jobs.stream_ratings(spark, f"{scratch}/r", wh, daily=True, files_per_trigger=3)
     jobs.stream_movies(spark, f"{scratch}/m", wh, files_per_trigger=3)
     land(ratings, f"{scratch}/r", rb[10:])
     land(movies, f"{scratch}/m", mb[10:])
-    jobs.stream_ratings(spark, f"{scratch}/r", wh, daily=True, stats=True, files_per_trigger=3)
+    jobs.stream_ratings(spark, f"{scratch}/r", wh, daily=True, files_per_trigger=3)
     jobs.stream_movies(spark, f"{scratch}/m", wh, files_per_trigger=3)
 
     assert same_rows(rows_of(jobs.facts(spark, wh)), rows_of(warehouse.load_with_quarantine(spark, sf001)))
@@ -44,6 +47,22 @@ def test_streams_end_equal_to_batch_results(spark, sf001, scratch):
     assert quarantined.count() == ratings.where("userId IS NULL OR movieId IS NULL OR timestamp IS NULL").count()
 
 
+def test_lines_in_reverse_order_give_the_batch_result(spark, scratch):
+    # Made-up deliveries: keys and movies repeat within and across them.
+    src = write_tables(spark, f"{scratch}/src", [RATINGS_B1, RATINGS_B2], [MOVIES_B1, MOVIES_B2])
+    wh = f"{scratch}/wh"
+    for table, run in (("ratings", partial(jobs.stream_ratings, daily=True)), ("movies", jobs.stream_movies)):
+        rows = spark.read.parquet(f"{src}/{table}.parquet")
+        for low, high in ((9, 99), (4, 8), (0, 3)):  # the last lines land first
+            rows.where(F.col("line_no").between(low, high)).write.mode("append").parquet(f"{scratch}/{table}")
+            run(spark, f"{scratch}/{table}", wh)
+    assert same_rows(rows_of(jobs.facts(spark, wh)), rows_of(warehouse.load_with_quarantine(spark, src)))
+    assert same_rows(rows_of(jobs.movies(spark, wh)), rows_of(warehouse.upsert_dim_movie(spark, src)))
+    assert rows_of(jobs.daily(spark, wh)) == rows_of(daily.daily_metrics(spark, src))
+    assert rows_of(jobs.top_movies_now(spark, wh, min_votes=1)) == rows_of(rankings.top_movies(spark, src, min_votes=1))
+    assert rows_of(jobs.top_genres_now(spark, wh, min_votes=1)) == rows_of(rankings.top_genres_filtered(spark, src, min_votes=1))
+
+
 def test_validation_stream_counts(spark, odd_dir, scratch):
     ratings = spark.read.parquet(f"{odd_dir}/ratings.parquet")
     movies = spark.read.parquet(f"{odd_dir}/movies.parquet")

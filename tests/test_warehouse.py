@@ -166,8 +166,8 @@ def test_broadcast_and_shuffle_paths_agree(spark, sf001, scratch):
     for limit in (0, 10**9):
         wh = Warehouse.at(spark, f"{scratch}/wh{limit}")
         wh.init()
-        wh.store.commit([warehouse.stage_facts(wh, ratings.where("batch_no < 20"))])
-        staged = warehouse.stage_facts(wh, ratings.where("batch_no >= 20"), broadcast_limit=limit)
+        wh.store.commit(warehouse.stage_facts(wh, ratings.where("batch_no < 20")))
+        staged = warehouse.stage_facts(wh, ratings.where("batch_no >= 20"), broadcast_limit=limit)[0]
         results.append(rows_of(spark.read.parquet(staged.segment)))
     assert same_rows(results[0], results[1]) and results[0]
 
@@ -179,7 +179,7 @@ def test_layout_files_are_sorted_by_date_then_movie(spark, sf01, scratch):
 
     root = f"{scratch}/wh"
     warehouse.layout_fact_rating(spark, sf01, warehouse_dir=root)
-    segment = Warehouse.at(spark, root).store.segments("fact_rating_by_year")[0]
+    segment = Warehouse.at(spark, root).store.segments("fact_rating")[0]
     files = glob.glob(f"{segment.replace('file:', '')}/rating_year=*/*.parquet")
     assert files
     for path in files:
