@@ -3,7 +3,8 @@
     python -m reelhouse --source DIR --warehouse DIR [--only STAGE] [--skip-validate]
     spark-submit --py-files reelhouse.zip reelhouse/__main__.py --source ... --warehouse ...
 
-The source folder holds the delivery tables as ``<name>.parquet``; the
+The source folder holds the delivery tables as ``<name>.parquet``, or with
+``--csv`` one delivery as ``ratings.csv`` and ``movies.csv``; the
 warehouse folder holds the raw zone, the star schema and the daily table.
 The last stage's output is printed (at most ``--show`` rows).
 """
@@ -24,7 +25,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--warehouse", required=True, help="folder for the raw zone and the warehouse")
     parser.add_argument("--only", choices=STAGES, help="run just this stage (overrides --skip-validate)")
     parser.add_argument("--skip-validate", action="store_true", help="do not run the quality gate")
-    parser.add_argument("--batch", type=int, default=24, help="load deliveries 1 to this number")
+    parser.add_argument("--batch", type=int, default=24, help="load deliveries 1 to this number; with --csv, the files' own number")
+    parser.add_argument("--csv", action="store_true", help="read ratings.csv and movies.csv")
     parser.add_argument("--show", type=int, default=20, help="rows of the result to print")
     args = parser.parse_args(argv)
 
@@ -36,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
         only=args.only,
         skip_validate=args.skip_validate,
         batch=args.batch,
+        csv=args.csv,
     )
     result.show(args.show, truncate=False)
     return 0

@@ -12,12 +12,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.operators.aggregates import movie_summary
 from reelhouse.operators.conflicts import all_not_null
 from reelhouse.operators.conform import build_catalog, build_users
 from reelhouse.plans.checks import validate_frames
 from reelhouse.plans.warehouse import (
     Warehouse,
     append_facts,
+    current_movie_stats,
     insert_users,
     layout_facts,
     load_rows,
@@ -30,6 +32,7 @@ from reelhouse.plans.warehouse import (
     upsert_movies,
 )
 from reelhouse.schemas import RATING_KEY
+from reelhouse.sources.delimited import read_movies_csv, read_ratings_csv
 from reelhouse.sources.table_store import TableStore
 from reelhouse.sources.tables import fresh_folder, read_movies, read_ratings, require_inputs
 
@@ -63,6 +66,29 @@ def ingest_raw_zone(spark: SparkSession, source_dir: str, raw_dir: str | None =
     return ingest_into(spark, store, read_ratings(spark, source_dir), read_movies(spark, source_dir))
 
 
+def read_csv_delivery(spark: SparkSession, source_dir: str, batch_no: int) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``ratings.csv`` and ``movies.csv`` (files or folders) as one delivery."""
+    return (
+        read_ratings_csv(spark, f"{source_dir}/ratings.csv", batch_no),
+        read_movies_csv(spark, f"{source_dir}/movies.csv", batch_no),
+    )
+
+
+def load_csv_files(spark: SparkSession, source_dir: str, root: str, batch_no: int = 1) -> DataFrame:
+    """Load ``ratings.csv`` and ``movies.csv`` into the warehouse under ``root``.
+
+    Both files land in the raw zone first. The first line per rating key and
+    the last line per movie count; lines lacking a key are set aside. Later
+    files should carry a higher ``batch_no``. Returns every stored movie with
+    its number of ratings and their average.
+    """
+    ratings, movies = read_csv_delivery(spark, source_dir, batch_no)
+    raw, wh = TableStore(spark, f"{root}/raw"), Warehouse.at(spark, f"{root}/warehouse")
+    ingest_into(spark, raw, ratings, movies)
+    load_with_quarantine_into(wh, read_raw(raw, "ratings"), read_raw(raw, "movies"))
+    return movie_summary(current_movie_stats(wh), wh.read("dim_movie"), unrated=True)
+
+
 def run_pipeline(
     spark: SparkSession,
     source_dir: str,
@@ -70,9 +96,13 @@ def run_pipeline(
     only: str | None = None,
     skip_validate: bool = False,
     batch: int = 24,
+    csv: bool = False,
 ) -> DataFrame:
     """Run the stages in order, or just ``only`` (which overrides skipping).
 
+    The source holds Parquet tables, of which deliveries 1 to ``batch`` are
+    taken, or with ``csv`` the files of delivery ``batch``.
+
     Returns the output of the last stage run: rows landed (ingest), the
     check report (validate), fact_rating (load) or the daily table (admin,
     and a full run). A failing stage raises and later stages do not run.
@@ -86,9 +116,12 @@ def run_pipeline(
     result: DataFrame | None = None
     for stage in wanted:
         if stage == "ingest":
-            require_inputs(spark, source_dir, ("ratings", "movies"))
-            ratings = read_ratings(spark, source_dir).where(F.col("batch_no") <= batch)
-            movies = read_movies(spark, source_dir).where(F.col("batch_no") <= batch)
+            if csv:
+                ratings, movies = read_csv_delivery(spark, source_dir, batch)
+            else:
+                require_inputs(spark, source_dir, ("ratings", "movies"))
+                ratings = read_ratings(spark, source_dir).where(F.col("batch_no") <= batch)
+                movies = read_movies(spark, source_dir).where(F.col("batch_no") <= batch)
             result = ingest_into(spark, raw, ratings, movies)
         elif stage == "validate":
             rows = validate_frames(read_raw(raw, "ratings"), read_raw(raw, "movies"))
