@@ -136,33 +136,37 @@ def triage_ratings(ratings: DataFrame) -> DataFrame:
     ``duplicate_key`` (another row of the same key comes earlier in delivery
     order; of identical copies of the first line, one passes).
 
-    The first position per key is a hash aggregate joined back on the key;
-    a hot key is split by adaptive skew-join handling rather than sorted in
-    one task as a window would be. Rows with a missing key never enter the
-    shuffle, so null keys cannot pile up in one partition.
+    A hash aggregate finds the repeated keys and their first position; only
+    those, usually few, are joined back to the rows, so most rows are judged
+    where they are read. Rows that lack a key match nothing in the join.
     """
     columns = ratings.columns
     pos = delivery_position()
-    complete = all_not_null(RATING_KEY)
-    in_range = ~rating_out_of_range("rating")
-
-    missing = ratings.where(~complete).withColumn("reason", F.lit("missing_key"))
-    bad = ratings.where(complete & ~in_range).withColumn("reason", F.lit("bad_rating"))
-
-    firsts = ratings.where(complete).groupBy(*RATING_KEY).agg(F.min(pos).alias("_first"))
-    good = ratings.where(complete & in_range).join(firsts, list(RATING_KEY), "inner")
-    later = good.where(pos != F.col("_first")).select(*columns).withColumn("reason", F.lit("duplicate_key"))
-
-    # Identical copies of a key's first line: the first passes, the rest are
-    # duplicates. The join output is already partitioned by the key, so this
-    # grouping adds no shuffle.
-    copies = good.where(pos == F.col("_first")).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
-    first_lines = copies.select(
-        *columns, F.posexplode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))).alias("_copy", "_x")
-    ).select(
-        *columns, F.when(F.col("_copy") > 0, F.lit("duplicate_key")).otherwise(F.lit(None).cast("string")).alias("reason")
+    repeated = (
+        ratings.where(all_not_null(RATING_KEY))
+        .groupBy(*RATING_KEY)
+        .agg(F.min(pos).alias("_first"), F.count(F.lit(1)).alias("_rows"))
+        .where("_rows > 1")
+        .drop("_rows")
     )
-    return missing.unionByName(bad).unionByName(later).unionByName(first_lines)
+    judged = ratings.join(repeated, list(RATING_KEY), "left").withColumn(
+        "reason",
+        F.when(any_null(RATING_KEY), "missing_key")
+        .when(rating_out_of_range("rating"), "bad_rating")
+        .when(pos != F.col("_first"), "duplicate_key"),
+    )
+    on_first_line = F.col("reason").isNull() & F.col("_first").isNotNull()
+
+    # A repeated key's first line may itself have identical copies: one passes.
+    # Copies are counted, then written out again in blocks of bounded size.
+    block = 2**20
+    copies = judged.where(on_first_line).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    blocks = copies.select("*", F.explode(F.expr(f"sequence(0, (_n - 1) div {block})")).alias("_block"))
+    numbered = blocks.repartition(*columns, "_block").select(
+        *columns, F.explode(F.expr(f"sequence(_block * {block}, least(_n, (_block + 1) * {block}) - 1)")).alias("_copy")
+    )
+    first_lines = numbered.select(*columns, F.when(F.col("_copy") > 0, "duplicate_key").alias("reason"))
+    return judged.where(~on_first_line).select(*columns, "reason").unionByName(first_lines)
 
 
 def quarantine_ratings(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:

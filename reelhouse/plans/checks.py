@@ -108,17 +108,19 @@ def duplicate_rating_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every complete rating key on two or more rows.
 
     copies, distinct non-null ratings, the rating a load keeps (first row in
-    delivery order), and the first and last delivery carrying the key.
+    delivery order), and the first and last delivery carrying the key. The
+    details are worked out for repeated keys alone, usually few.
     """
     rows = complete_ratings(read_ratings(spark, source_dir))
-    per_key = rows.groupBy(*RATING_KEY).agg(
+    repeated = rows.groupBy(*RATING_KEY).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(*RATING_KEY)
+    per_key = rows.join(repeated, list(RATING_KEY), "left_semi").groupBy(*RATING_KEY).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("rating").alias("distinct_ratings"),
         F.min(F.struct("batch_no", "line_no", "rating")).alias("_first"),
         F.min("batch_no").alias("first_batch"),
         F.max("batch_no").alias("last_batch"),
     )
-    return per_key.where(F.col("copies") >= 2).select(
+    return per_key.select(
         *RATING_KEY,
         "copies",
         "distinct_ratings",

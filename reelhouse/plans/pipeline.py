@@ -1,4 +1,4 @@
-"""The batch pipeline: ingest → validate → load → admin, and load recovery.
+"""The batch pipeline: ingest → validate → load → admin.
 
 Stages run in order and stop at the first failure; tables written by
 earlier stages stay. Every stage is a Spark job over whole tables; only
@@ -7,31 +7,20 @@ small reports (row counts, check counts) reach the driver.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.aggregates import movie_summary
-from reelhouse.operators.conflicts import all_not_null
-from reelhouse.operators.conform import build_catalog, build_users
 from reelhouse.plans.checks import validate_frames
 from reelhouse.plans.warehouse import (
     Warehouse,
-    append_facts,
     current_movie_stats,
-    insert_users,
     layout_facts,
     load_rows,
     load_with_quarantine_into,
     materialize_daily,
-    new_facts,
-    quarantine_missing_keys,
     require_loadable,
-    require_no_overflow,
-    upsert_movies,
 )
-from reelhouse.schemas import RATING_KEY
 from reelhouse.sources.delimited import read_movies_csv, read_ratings_csv
 from reelhouse.sources.table_store import TableStore
 from reelhouse.sources.tables import fresh_folder, read_movies, read_ratings, require_inputs
@@ -153,68 +142,6 @@ def run_one_stage(
     return run_pipeline(spark, source_dir, warehouse_dir=warehouse_dir, only=stage)
 
 
-# ------------------------------------------------------------ recovery
-
-
-def load_steps(wh: Warehouse, ratings: DataFrame, movies: DataFrame):
-    """The load as named steps, each a complete, idempotent table write."""
-    clean = ratings.where(all_not_null(RATING_KEY))
-
-    def prepare():
-        require_no_overflow(ratings, movies)
-        wh.init(extra=("quarantine_ratings", "quarantine_movies"))
-
-    with_id = movies.where(F.col("movieId").isNotNull())
-    return [
-        ("prepare", prepare, None),
-        ("quarantine_ratings", lambda: quarantine_missing_keys(wh, ratings, movies), lambda: ratings),
-        ("dim_movie", lambda: upsert_movies(wh, with_id), lambda: build_catalog(with_id)),
-        ("dim_user", lambda: insert_users(wh, clean), lambda: build_users(clean)),
-        ("fact_rating", lambda: append_facts(wh, clean), lambda: new_facts(wh, clean)),
-    ]
-
-
-def stop_inside_write(wh: Warehouse, table: str, rows: DataFrame) -> None:
-    """Start writing ``rows`` to ``table`` and fail the job partway.
-
-    Some tasks finish their files before another fails, as when a driver or
-    executors are lost; nothing is committed, so readers never see it.
-    """
-    doomed = rows.repartition(4).withColumn(
-        "_stop", F.when(F.spark_partition_id() == 3, F.raise_error(F.lit("load stopped")))
-    )
-    folder = f"{wh.store.root}/{table}/seg-stopped-{uuid.uuid4().hex[:8]}"
-    try:
-        doomed.write.mode("errorifexists").parquet(folder)
-    except Exception:
-        pass
-
-
-def resume_interrupted_load(
-    spark: SparkSession, source_dir: str, completed_steps: int = 3, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Stop a load after ``completed_steps`` steps and inside the next write,
-    then run the whole load again; returns fact_rating afterwards.
-
-    The rerun reaches exactly the tables of an uninterrupted load: every
-    step only adds rows that are not stored yet, and the half-written
-    segment of the stopped step was never committed.
-    """
-    ratings, movies = read_ratings(spark, source_dir), read_movies(spark, source_dir)
-    wh = Warehouse.at(spark, warehouse_dir) if warehouse_dir else Warehouse.at(spark, fresh_folder(spark, "resume"))
-    steps = load_steps(wh, ratings, movies)
-    for _, run, _ in steps[:completed_steps]:
-        run()
-    if completed_steps < len(steps):
-        name, _, rows_of_step = steps[completed_steps]
-        if rows_of_step is not None:
-            stop_inside_write(wh, name, rows_of_step())
-    # The rerun starts from what is on storage, as a new process would.
-    rerun = Warehouse.at(spark, wh.store.root)
-    load_with_quarantine_into(rerun, ratings, movies)
-    return rerun.read("fact_rating")
-
-
 # Rows landed per input.
 INGEST_RAW_ZONE_SQL = """
 SELECT 'ratings' AS source, count(*) AS rows FROM ratings

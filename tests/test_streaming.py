@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import partial
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from reelhouse.plans import checks, daily, rankings, warehouse
-from reelhouse.plans.pipeline import stop_inside_write
 from reelhouse.plans.warehouse import Warehouse
 from reelhouse.streaming import jobs
 from tests.fixtures import MOVIES_B1, MOVIES_B2, RATINGS_B1, RATINGS_B2, write_tables
@@ -78,7 +79,7 @@ class StopInside:
         self.wh = wh
 
     def __call__(self, batch, batch_id):
-        stop_inside_write(Warehouse.at(batch.sparkSession, self.wh), "fact_rating", batch)
+        batch.write.parquet(f"{self.wh}/fact_rating/seg-never-committed")
         raise RuntimeError("stopped")
 
 
@@ -89,10 +90,8 @@ def test_restart_after_stop_inside_micro_batch(spark, sf001, scratch):
     land(ratings, landing, rb[:12])
     jobs.stream_ratings(spark, landing, wh)
     land(ratings, landing, rb[12:])
-    try:
+    with pytest.raises(StreamingQueryException, match="stopped"):
         jobs.stream_ratings(spark, landing, wh, handler=StopInside(wh))
-    except Exception:
-        pass
     jobs.stream_ratings(spark, landing, wh)
     assert same_rows(rows_of(jobs.facts(spark, wh)), rows_of(warehouse.load_with_quarantine(spark, sf001)))
     quarantined = rows_of(Warehouse.at(spark, wh).read("quarantine_ratings"))

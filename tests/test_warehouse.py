@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.plans import deliveries, pipeline, warehouse
-from reelhouse.plans.sql_views import FACTS_VIEW_SQL
+from reelhouse.plans.sql_views import DAILY_SQL, FACTS_VIEW_SQL
 from reelhouse.plans.warehouse import LoadRejected, Warehouse
 from tests.fixtures import MOVIES_B1, MOVIES_B2, RATINGS_B1, RATINGS_B2, write_tables
 from tests.oracle import rows_of, same_rows, sql_rows
@@ -90,14 +90,13 @@ def test_rerun_changes_nothing(spark, sf001, scratch):
     assert counts == {t: wh2.read(t).count() for t in counts}
 
 
-@pytest.mark.parametrize("completed", [1, 2, 3, 4])
-def test_resume_after_stop_equals_uninterrupted(spark, sf001, scratch, completed):
-    clean_root, resumed_root = f"{scratch}/clean", f"{scratch}/resumed"
-    warehouse.load_with_quarantine(spark, sf001, warehouse_dir=clean_root)
-    pipeline.resume_interrupted_load(spark, sf001, completed_steps=completed, warehouse_dir=resumed_root)
-    clean, resumed = Warehouse.at(spark, clean_root), Warehouse.at(spark, resumed_root)
-    for table in ("dim_movie", "dim_user", "fact_rating", "quarantine_ratings", "quarantine_movies"):
-        assert same_rows(rows_of(resumed.read(table)), rows_of(clean.read(table))), table
+def test_strict_load_and_all_stages_of_clean_deliveries(spark, sf001, scratch):
+    facts = rows_of(warehouse.load_star_schema(spark, sf001, batch=6))
+    part = "(SELECT * FROM ratings WHERE batch_no <= 6) r"
+    facts_sql = FACTS_VIEW_SQL.replace("FROM ratings", f"FROM {part}")
+    assert facts and same_rows(facts, sql_rows(sf001, f"WITH {facts_sql} SELECT * FROM facts"))
+    stored = rows_of(pipeline.run_all_stages(spark, sf001, batch=6, skip_validate=True))
+    assert stored == sql_rows(sf001, DAILY_SQL.replace("FROM ratings", f"FROM {part}"))
 
 
 def test_next_delivery_equals_full_load(spark, sf001):
