@@ -70,6 +70,13 @@ def test_validation_reports_all_then_raises_first(spark, scratch):
 
 def test_required_columns_and_inputs(spark, sf001, scratch):
     assert rows_of(checks.check_required_columns(spark, sf001)) == [("ratings", (), True), ("movies", (), True)]
+    # An incomplete delivery, made up for the test: no genres, and a misspelt userId.
+    spark.createDataFrame([(1, "One")], "movieId bigint, title string").write.parquet(f"{scratch}/part/movies.parquet")
+    spark.createDataFrame([(1, 1, 4.0, 9)], "userid bigint, movieId bigint, rating double, timestamp bigint").write.parquet(
+        f"{scratch}/part/ratings.parquet"
+    )
+    incomplete = rows_of(checks.check_required_columns(spark, f"{scratch}/part"))
+    assert incomplete == [("ratings", ("userId",), False), ("movies", ("genres",), False)]
     present = dict((s, p) for s, _, p in rows_of(checks.check_inputs_exist(spark, sf001)))
     assert all(present.values())
     missing = dict((s, p) for s, _, p in rows_of(checks.check_inputs_exist(spark, scratch)))
