@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelhouse.functions import to_int_checked
 from reelhouse.operators.conflicts import first_per_key
-from reelhouse.operators.conform import complete_ratings, to_fact_columns
+from reelhouse.operators.conform import build_facts, complete_ratings, to_fact_columns
 from reelhouse.schemas import RATING_KEY
-from reelhouse.sources.tables import read_ratings
+from reelhouse.sources.tables import read_movies, read_ratings
 
 # Ratings that an offset must outweigh: a movie or user with as many ratings
 # keeps half of its average offset, one with few hardly any.
@@ -55,3 +56,45 @@ def predict_ratings(spark: SparkSession, source_dir: str, batch: int = 24) -> Da
     facts = facts.where(F.col("rating").between(0, 5))
     new = facts.where(F.col("batch_no") == batch).select("user_id", "movie_id", "rating_ts", "rating")
     return predict(facts.where(F.col("batch_no") < batch), new)
+
+
+def best_first(known: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Catalog movies with their ``position`` by predicted rating, from 1.
+
+    Movies are ranked within narrow bands of the score, and the few bands
+    are then counted up, so no task sorts the whole catalog.
+    """
+    anyone = catalog.select("movie_id", F.lit(None).cast("int").alias("user_id"))
+    scored = predict(known, anyone).withColumn("band", F.floor(F.col("predicted_rating") * 200))
+    sizes = scored.groupBy("band").agg(F.count(F.lit(1)).alias("n"))
+    higher = F.sum("n").over(Window.orderBy(F.desc("band"))) - F.col("n")
+    within = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("predicted_rating"), "movie_id"))
+    return scored.join(sizes.select("band", higher.alias("higher")), "band").select(
+        "movie_id", (F.col("higher") + within).alias("position")
+    )
+
+
+def recommend(facts: DataFrame, catalog: DataFrame, limit: int = 10) -> DataFrame:
+    """For every user with a rating, the ``limit`` best movies new to them.
+
+    A user's own offset moves all movies alike, so everybody shares one
+    order. Of its first k + ``limit`` movies, a user who has seen k must find
+    ``limit`` new ones: candidates number about as many as the facts.
+    """
+    known = facts.where(F.col("rating").between(0, 5))
+    seen = facts.select("user_id", "movie_id").distinct()
+    depth = seen.groupBy("user_id").agg((F.count(F.lit(1)) + F.lit(limit)).alias("depth"))
+    places = depth.join(known.select("user_id").distinct(), "user_id", "left_semi").select(
+        "user_id", F.explode(F.expr("sequence(1L, depth)")).alias("position")
+    )
+    new = places.join(best_first(known, catalog), "position").join(seen, ["user_id", "movie_id"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy("position"))
+    best = new.select("user_id", rank.alias("rank"), "movie_id").where(F.col("rank") <= limit)
+    return predict(known, best)
+
+
+def recommend_movies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten catalog movies for every user, best first, none of which they have rated."""
+    movie_ids = read_movies(spark, source_dir).where(F.col("movieId").isNotNull()).select("movieId").distinct()
+    catalog = movie_ids.select(to_int_checked("movieId", "movieId").alias("movie_id"))
+    return recommend(build_facts(read_ratings(spark, source_dir)), catalog)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from reelhouse.plans.predictions import predict, predict_ratings
+from reelhouse.plans.predictions import predict, predict_ratings, recommend, recommend_movies
 from tests.oracle import rows_of
 
 FACTS = "user_id int, movie_id int, rating float"
@@ -28,3 +28,20 @@ def test_error_is_below_that_of_movie_means(spark, sf01):
     overall = earlier.agg(F.avg("rating")).first()[0]
     plain = got.movie_id.map(means).fillna(overall)
     assert ((got.predicted_rating - got.rating) ** 2).mean() < ((plain - got.rating) ** 2).mean()
+
+
+def test_recommendations_are_new_and_complete(spark):
+    # Made-up ratings: movie 9 is not in the catalog, movie 4 has no ratings.
+    facts = spark.createDataFrame([(1, 1, 5.0), (1, 9, 4.0), (2, 2, 1.0), (2, 3, None), (3, 1, None)], FACTS)
+    catalog = spark.createDataFrame([(1,), (2,), (3,), (4,)], "movie_id int")
+    got = sorted((u, r, m) for u, r, m, _ in rows_of(recommend(facts, catalog).select("user_id", "rank", "movie_id", "predicted_rating")))
+    assert got == [(1, 1, 3), (1, 2, 4), (1, 3, 2), (2, 1, 1), (2, 2, 4)]
+
+
+def test_every_user_gets_the_highest_predictions(spark, sf001):
+    got = recommend_movies(spark, sf001).toPandas().sort_values(["user_id", "rank"])
+    assert not got.duplicated(["user_id", "movie_id"]).any() and got.predicted_rating.between(0, 5).all()
+    assert (got.groupby("user_id")["predicted_rating"].diff().dropna() <= 1e-12).all()
+    ratings = spark.read.parquet(f"{sf001}/ratings.parquet").dropna(subset=["userId", "movieId", "timestamp"])
+    seen = set(map(tuple, ratings.select("userId", "movieId").distinct().collect()))
+    assert not seen & set(zip(got.user_id, got.movie_id))
