@@ -15,7 +15,7 @@ from reelhouse.operators.conflicts import all_not_null, any_null, first_per_key
 from reelhouse.operators.conform import to_fact_columns
 from reelhouse.operators.quality import triage_ratings
 from reelhouse.plans.params import parse_since
-from reelhouse.plans.sql_views import DAILY_SQL, FACTS_VIEW_SQL, _views, round_sql
+from reelhouse.plans.sql_views import DAILY_SQL, round_sql
 from reelhouse.plans.warehouse import (
     SCHEMAS,
     Warehouse,
