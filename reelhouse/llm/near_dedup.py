@@ -36,6 +36,8 @@ SKETCH, INDEXED = 32, 16
 LIST, BLOCK = 128, 1024
 #: Common values from which on a sketch also meets others by these, and by how
 #: many. Below a third, the other values of linked documents still agree enough.
+#: Short texts do so from PERCENT of their values on, if that is less: only then
+#: can all they share with a linked text be common.
 COMMON, COMMON_INDEXED = 11, 8
 #: Share of a sketch that must agree for the full sets to be compared: for
 #: similarity 0.75 that is four standard deviations below what is expected.
@@ -139,7 +141,8 @@ def _lists(distinct: DataFrame) -> DataFrame:
         .select("members").distinct()  # a group of copies shares many values, but is compared once
     )
     short = short.select(F.xxhash64("members").alias("list"), F.explode("members").alias("doc_id"))
-    long = split.where(F.size("common") >= F.least(F.lit(COMMON), F.size("common") + F.size("rare"))).select(
+    values_needed = F.ceil((F.size("common") + F.size("rare")) * PERCENT / 100)
+    long = split.where(F.size("common") >= F.least(F.lit(COMMON), values_needed)).select(
         "doc_id", F.explode(F.slice("common", 1, COMMON_INDEXED)).alias("v")
     )
     blocks = F.ceil(F.col("v.n") / BLOCK).cast("int")

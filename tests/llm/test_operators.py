@@ -147,6 +147,14 @@ def test_groups_like_brute_force(spark, monkeypatch):
     assert [(got[i]["n_shingles"], got[i]["component_id"]) for i in range(len(texts))] == [(len(s), g) for s, g in zip(sets, group)]
 
 
+def test_short_texts_of_one_template_are_one_group(spark):
+    # five templates of 11 to 15 words, each with more texts than a list holds; only the last word differs
+    count = near_dedup.LIST + 12
+    texts = [" ".join([*words(n, n - 1), f"own{i}"]) for n in range(11, 16) for i in range(count)]
+    got = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(documents(spark, texts)).collect()}
+    assert got == {i: i - i % count for i in range(len(texts))}
+
+
 def test_fingerprints_tell_edited_from_other_texts(spark):
     texts = [" ".join(words(i % 50, 200, 900)) for i in range(100)]
     found = fingerprints.edited_fingerprints(documents(spark, texts))
