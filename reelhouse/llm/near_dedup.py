@@ -39,9 +39,9 @@ LIST, BLOCK = 128, 1024
 #: Short texts do so from PERCENT of their values on, if that is less: only then
 #: can all they share with a linked text be common.
 COMMON, COMMON_INDEXED = 11, 8
-#: Share of a sketch that must agree for the full sets to be compared: for
-#: similarity 0.75 that is four standard deviations below what is expected.
-AGREE = 0.44
+#: Share of a sketch that must agree for the full sets to be compared. Of pairs
+#: with similarity 0.75, fewer than one in ten million agree less.
+AGREE = 0.3
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:

@@ -155,6 +155,13 @@ def test_short_texts_of_one_template_are_one_group(spark):
     assert got == {i: i - i % count for i in range(len(texts))}
 
 
+def test_linked_texts_whose_sketches_agree_little(spark):
+    # the second is three quarters of the first; only 13 of 32 sketch values agree
+    text = [f"w17098.{k}" for k in range(404)]
+    got = near_dedup.near_duplicates(documents(spark, [" ".join(text), " ".join(text[:304])])).collect()
+    assert {r["component_id"] for r in got} == {0}
+
+
 def test_fingerprints_tell_edited_from_other_texts(spark):
     texts = [" ".join(words(i % 50, 200, 900)) for i in range(100)]
     found = fingerprints.edited_fingerprints(documents(spark, texts))
