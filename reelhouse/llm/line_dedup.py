@@ -1,10 +1,10 @@
 """Remove runs of lines that occurred earlier in the corpus.
 
-A gram is a line together with as many following lines as it takes to reach
-GRAM_WORDS words. Winnowing picks the grams with the smallest hash in every
-stretch of WINDOW_WORDS words as fingerprints: a repeated run that holds such
-a stretch always shares one. Each fingerprint is compared with its first
-occurrence only, and the match is extended line by line in both directions.
+A gram is a run of lines with just enough words to count: from each line on as
+many lines as it takes to reach the least number of words, and back from each
+line likewise. Every line of a longer run lies in one of the run's own grams,
+so the lines of all repeated runs are those of the repeated grams. Each gram is
+looked up by its hash, and all but its first occurrence go.
 """
 
 from __future__ import annotations
@@ -13,18 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.words import range_hashes, slices, word_table
 
-#: Words that a repeated run has at least.
-GRAM_WORDS = 20
-#: Words between fingerprints, at most, besides those of one gram.
-WINDOW_WORDS = 20
-
-_OCCURRENCES = "gram bigint, doc_id bigint, line int, lines int, before array<bigint>, after array<bigint>"
-_NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
+#: Words that a repeated run has at least, over all its lines.
+RUN_WORDS = 3
 
 
 def line_table(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -40,80 +35,53 @@ def line_table(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return range_hashes(data.astype(np.uint64) + np.uint64(1), starts[full], ends[full]), words[full], before
 
 
-def fingerprints(hashes: np.ndarray, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Chosen grams: their first line, the line after their last, and their hash."""
-    n = len(hashes)
+def grams(words: np.ndarray, first: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first line of each gram and the line after its last.
+
+    `words` counts those of each line; the lines of row i are first[i] to
+    first[i + 1]. No gram reaches into another row.
+    """
     total = np.concatenate([[0], np.cumsum(words)])
-    row_end = np.repeat(first[1:], np.diff(first))
-    gram_end = np.searchsorted(total, total[:-1] + GRAM_WORDS)
-    whole = gram_end <= row_end
-    grams = np.full(n, _NONE)
-    at = np.flatnonzero(whole)
-    grams[at] = range_hashes(hashes, at, gram_end[at])
-    window_end = np.minimum(np.searchsorted(total, total[:-1] + WINDOW_WORDS), row_end)
-    best, where = grams.copy(), np.arange(n)
-    open_windows, step = np.arange(n), 0
-    while len(open_windows):  # each line has a word, so WINDOW_WORDS steps at most
-        step += 1
-        open_windows = open_windows[open_windows + step < window_end[open_windows]]
-        smaller = open_windows[grams[open_windows + step] < best[open_windows]]
-        best[smaller], where[smaller] = grams[smaller + step], smaller + step
-    chosen = np.unique(where[best != _NONE])
-    return chosen, gram_end[chosen], grams[chosen]
-
-
-def _lists(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, backwards: bool) -> pa.Array:
-    """values[start:end] of each range as a list, the nearest line first."""
-    sizes = ends - starts
-    offsets = np.concatenate([[0], np.cumsum(sizes)])
-    inner = np.arange(offsets[-1]) - np.repeat(offsets[:-1], sizes)
-    at = np.repeat(ends - 1, sizes) - inner if backwards else np.repeat(starts, sizes) + inner
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values[at].view(np.int64)))
-
-
-def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-        for at, to, data, offsets in slices(batch.column("text")):
-            hashes, words, first = line_table(data, offsets)
-            lines, ends, grams = fingerprints(hashes, words, first)
-            rows = np.repeat(np.arange(to - at), np.diff(first))[lines]
-            total = np.concatenate([[0], np.cumsum(words)])
-            # beyond so many words another fingerprint takes over
-            low = np.maximum(np.searchsorted(total, total[lines] - GRAM_WORDS - WINDOW_WORDS, "right") - 1, first[rows])
-            high = np.minimum(np.searchsorted(total, total[ends] + GRAM_WORDS + WINDOW_WORDS), first[rows + 1])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(grams.view(np.int64)), pa.array(ids[at:to][rows].astype(np.int64)),
-                    pa.array((lines - first[rows]).astype(np.int32)), pa.array((ends - lines).astype(np.int32)),
-                    _lists(hashes, low, lines, True), _lists(hashes, ends, high, False),
-                ],
-                ["gram", "doc_id", "line", "lines", "before", "after"],
-            )
-
-
-def _common(a: Column, b: Column) -> Column:
-    """How many leading elements of two arrays are equal."""
-    differs = F.array_position(F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False))), False)
-    return F.when(differs == 0, F.size(a)).otherwise(differs - 1)
-
-
-def repeated_runs(documents: DataFrame) -> DataFrame:
+    lines, per_row = np.arange(len(words)), np.diff(first)
+    onward = np.searchsorted(total, total[:-1] + least)
+    back = np.searchsorted(total, total[1:] - least, "right") - 1
+    ahead, behind = onward <= np.repeat(first[1:], per_row), back >= np.repeat(first[:-1], per_row)
+    found = np.stack([np.concatenate([lines[ahead], back[behind]]), np.concatenate([onward[ahead], lines[behind] + 1])])
+    return tuple(np.unique(found, axis=1))
+
+
+def _occurrences(least: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            for at, to, data, offsets in slices(batch.column("text")):
+                hashes, words, first = line_table(data, offsets)
+                lines, ends = grams(words, first, least)
+                rows = np.repeat(np.arange(to - at), np.diff(first))[lines]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(range_hashes(hashes, lines, ends).view(np.int64)), pa.array(ids[at:to][rows].astype(np.int64)),
+                        pa.array((lines - first[rows]).astype(np.int32)), pa.array((ends - lines).astype(np.int32)),
+                    ],
+                    ["gram", "doc_id", "line", "lines"],
+                )
+
+    return run
+
+
+def repeated_runs(documents: DataFrame, least: int = RUN_WORDS) -> DataFrame:
     """Runs of lines that occurred earlier: (doc_id, runs).
 
     Each run is (low, high): lines counted from 0 among those with words, high
-    exclusive. "Earlier" is by doc_id, then by line.
+    exclusive. "Earlier" is by doc_id, then by line. Where a run overlaps its
+    first occurrence, only the lines after that count.
     """
-    found = documents.where("doc_id is not null and text is not null").select("doc_id", "text").mapInArrow(_occurrences, _OCCURRENCES)
-    place = F.struct("doc_id", "line")
-    firsts = (
-        found.groupBy("gram").agg(F.min(F.struct("doc_id", "line", "before", "after")).alias("first"), F.count("*").alias("n"))
-        .where("n > 1").drop("n")
-    )
-    later = found.join(firsts, "gram").where(place > F.struct("first.doc_id", "first.line"))
-    low = F.col("line") - _common(F.col("before"), F.col("first.before"))
-    high = F.col("line") + F.col("lines") + _common(F.col("after"), F.col("first.after"))
-    return later.groupBy("doc_id").agg(F.collect_set(F.struct(low.cast("int").alias("low"), high.cast("int").alias("high"))).alias("runs"))
+    texts = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
+    found = texts.mapInArrow(_occurrences(least), "gram bigint, doc_id bigint, line int, lines int")
+    firsts = found.groupBy("gram").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    later = found.join(firsts, "gram").where(F.struct("doc_id", "line") > F.col("first"))
+    low = F.when(F.col("doc_id") == F.col("first.doc_id"), F.greatest("line", F.col("first.line") + F.col("lines"))).otherwise(F.col("line"))
+    return later.groupBy("doc_id").agg(F.collect_set(F.struct(low.alias("low"), (F.col("line") + F.col("lines")).alias("high"))).alias("runs"))
 
 
 def without_runs(text: str, runs: list[dict]) -> tuple[str, int]:
@@ -130,15 +98,16 @@ def without_runs(text: str, runs: list[dict]) -> tuple[str, int]:
     return "\n".join(kept), len(lines) - len(kept)
 
 
-def dedup_lines(documents: DataFrame) -> DataFrame:
+def dedup_lines(documents: DataFrame, least: int = RUN_WORDS) -> DataFrame:
     """Remove lines that repeat an earlier run; adds `lines_removed`.
 
-    Of equal runs with at least GRAM_WORDS words the first by doc_id and line
-    stays, whole. All rows and other columns stay; a text can become empty.
+    Of equal runs with at least `least` words the first by doc_id and line
+    stays. A run can be a single line. Corpora of code or dialogue, where short
+    lines return by nature, need a higher number. All rows and other columns stay; a text can become empty.
     Null texts stay null, and rows without a doc_id stay as they are. Rows that
     share a doc_id and a text are alike, so none of them counts as later.
     """
-    runs = repeated_runs(documents).select(F.col("doc_id").alias("_doc"), F.col("runs").alias("_runs"))
+    runs = repeated_runs(documents, least).select(F.col("doc_id").alias("_doc"), F.col("runs").alias("_runs"))
     joined = documents.join(runs, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
     names = documents.columns
 

@@ -104,6 +104,34 @@ def test_lines_that_return_are_removed_once_seen(spark):
     assert [r["text"] for r in got] == [f"{a}\n{b}", f"{c}\n{d}", "", "short line\nshort line"]
 
 
+def test_short_lines_and_runs_among_differing_neighbours(spark):
+    footer, menu = "All rights reserved.", "Home\nAbout us"
+    runs = ["\n".join(" ".join(words(n * 10 + k, 6)) for k in range(4)) for n in range(12)]  # 24 words each
+    first = [f"{' '.join(words(900 + i, 9))}\n{run}\n{footer}\nfirst {i}\n{menu}" for i, run in enumerate(runs)]
+    later = [f"{' '.join(words(950 + i, 9))}\n{run}\nlater {i}" for i, run in enumerate(runs)]
+    got = [r["text"] for r in line_dedup.dedup_lines(documents(spark, first + later)).orderBy("doc_id").collect()]
+    assert got[0] == first[0]
+    assert got[1:12] == [t.replace(f"\n{footer}", "").replace(f"\n{menu}", "") for t in first[1:]]
+    assert got[12:] == [t.replace(f"\n{run}", "") for t, run in zip(later, runs)]
+
+
+def test_lines_like_brute_force(spark):
+    luck, least = random.Random(4), 5
+    texts = ["\n".join(" ".join([luck.choice("abc")] * luck.randrange(1, 4)) for _ in range(luck.randrange(12))) for _ in range(40)]
+    split, seen, expected = [t.split("\n") for t in texts], {}, []
+    for i, lines in enumerate(split):
+        gone = set()
+        for low in range(len(lines)):
+            for high in range(low + 1, len(lines) + 1):
+                run = tuple(lines[low:high])
+                if len(" ".join(run).split()) >= least:
+                    doc, end = seen.setdefault(run, (i, high))
+                    gone.update(range(max(low, end) if doc == i else low, high))
+        expected.append("\n".join(t for k, t in enumerate(lines) if k not in gone))
+    got = line_dedup.dedup_lines(documents(spark, texts), least).orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == expected
+
+
 def test_passages_like_brute_force(spark):
     shared, texts = words(0, 80), []
     for i in range(40):
