@@ -115,6 +115,14 @@ def test_short_lines_and_runs_among_differing_neighbours(spark):
     assert got[12:] == [t.replace(f"\n{run}", "") for t, run in zip(later, runs)]
 
 
+def test_passages_of_lines_go_whole_though_a_line_was_seen_alone(spark):
+    parts = [[" ".join(words(n * 10 + k, size)) for k, size in enumerate((18, 20, 18))] for n in range(60)]
+    alone = [f"start {n}\n{middle}" for n, (_, middle, _) in enumerate(parts)]
+    whole = ["\n".join([f"{side} {n}", *lines, f"end of {side} {n}"]) for side in ("one", "two") for n, lines in enumerate(parts)]
+    got = [r["text"] for r in line_dedup.dedup_lines(documents(spark, alone + whole)).orderBy("doc_id").collect()]
+    assert got[120:] == [f"two {n}\nend of two {n}" for n in range(60)]
+
+
 def test_lines_like_brute_force(spark):
     luck, least = random.Random(4), 5
     texts = ["\n".join(" ".join([luck.choice("abc")] * luck.randrange(1, 4)) for _ in range(luck.randrange(12))) for _ in range(40)]
