@@ -1,14 +1,12 @@
 """Remove passages of many words that occur more than once in the corpus.
 
-The texts are factored against an index of reference blocks, in the manner of
-relative Lempel-Ziv parsing. Blocks are short runs of words at places that the
-words themselves determine, so equal passages hold equal blocks, and every
-window of WINDOW words holds one. A block found elsewhere begins a factor:
-
-* if all its occurrences have the same surroundings, the factor reaches over
-  all windows around the block;
-* if not, a factor ends nearby, and every window around the block is compared
-  with all windows around the block's other occurrences.
+Reference blocks are short runs of words at places that the words themselves
+determine, so equal passages hold equal blocks, and every window of WINDOW
+words holds one. For a block that is found elsewhere:
+
+* if all its occurrences have the same surroundings, all windows around the
+  block are repeated;
+* if not, every window around the block is looked up by its hash.
 
 Every step is an aggregation or a join on hashes; no task holds all
 occurrences of a passage.
