@@ -79,31 +79,27 @@ def check_inputs_exist(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def validate_frames(ratings: DataFrame, movies: DataFrame) -> list[tuple[str, int, bool]]:
-    """Run the five checks, log every count, then raise on the first failure."""
+def validate_frames(ratings: DataFrame, movies: DataFrame, stop: bool = True) -> list[tuple[str, int, bool]]:
+    """Run the five checks and log every count; with ``stop``, then raise on the first failure."""
     rows = [(r["check"], r["violations"], r["passed"]) for r in quality_report(ratings, movies).collect()]
     for check, violations, passed in rows:
         log.info("check %s: %d violations (%s)", check, violations, "passed" if passed else "FAILED")
-    enforce_quality(rows)
+    if stop:
+        enforce_quality(rows)
     return rows
 
 
-def validate_raw_zone(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The five quality checks; raises naming the first failed check.
+def validate_raw_zone(spark: SparkSession, source_dir: str, stop: bool = False) -> DataFrame:
+    """The five quality checks, one row each, whether or not they pass.
 
-    All five counts are computed and logged before raising, and the error
-    carries them (``DataQualityError.report``). Changes no table.
+    With ``stop`` a failed check raises ``DataQualityError``, after all five
+    counts are logged; the error names the first failed check and carries the
+    counts. Changes no table.
     """
-    ratings, movies = read_ratings(spark, source_dir), read_movies(spark, source_dir)
-    rows = validate_frames(ratings, movies)
+    rows = validate_frames(read_ratings(spark, source_dir), read_movies(spark, source_dir), stop)
     return spark.createDataFrame(rows, "check string, violations bigint, passed boolean")
 
 
-def quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The five quality-check rows without raising, for dashboards."""
-    return quality_report(read_ratings(spark, source_dir), read_movies(spark, source_dir))
-
-
 def duplicate_rating_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every complete rating key on two or more rows.
 
@@ -151,6 +147,12 @@ CHECK_RATING_DUPLICATES_SQL = _report_sql(
 CHECK_MOVIE_ID_NOT_NULL_SQL = _report_sql("movie_id_not_null", "count_if(movieId IS NULL)", "movies")
 CHECK_MOVIE_TITLE_NOT_NULL_SQL = _report_sql("movie_title_not_null", "count_if(title IS NULL)", "movies")
 
+# All five checks on the raw tables.
+VALIDATE_RAW_ZONE_SQL = " UNION ALL ".join(
+    [CHECK_RATING_RANGE_SQL, CHECK_RATING_KEYS_NOT_NULL_SQL, CHECK_RATING_DUPLICATES_SQL,
+     CHECK_MOVIE_ID_NOT_NULL_SQL, CHECK_MOVIE_TITLE_NOT_NULL_SQL]
+)
+
 # Keys delivered more than once.
 DUPLICATE_RATING_KEYS_SQL = """
 SELECT userId, movieId, "timestamp", count(*) AS copies,

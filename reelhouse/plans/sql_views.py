@@ -45,9 +45,14 @@ def _views(*ctes: str) -> str:
 # Facts as stored by every load with quarantine.
 FACTS_SQL = _views(FACTS_VIEW_SQL) + "SELECT * FROM facts"
 
-# Daily metrics of the facts, in date order.
-DAILY_SQL = _views(FACTS_VIEW_SQL) + f"""
+def daily_sql(facts: str) -> str:
+    """Daily metrics of the facts that a query gives, in date order."""
+    return f"""
 SELECT rating_date, CAST(count(*) AS INT) AS ratings_cnt,
        CAST(count(DISTINCT user_id) AS INT) AS users_active,
        {round_sql('avg(rating)', 3)} AS avg_rating
-FROM facts GROUP BY rating_date ORDER BY rating_date"""
+FROM ({facts}) f GROUP BY rating_date ORDER BY rating_date"""
+
+
+# Daily metrics of the stored facts.
+DAILY_SQL = daily_sql(FACTS_SQL)

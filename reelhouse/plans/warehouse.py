@@ -7,7 +7,9 @@ Every step is a set-based Spark job that can be rerun:
 * ``dim_user``: batch users anti-joined with stored users, appended;
 * ``fact_rating``: the batch's first row per key, appended if the key is new
   or its stored fact stands on a later line, which it then replaces;
-* quarantine tables: rows lacking a key, appended per delivery once.
+* quarantine tables: rows lacking a key, appended per delivery once;
+* ``delivery_checks``: what a strict load found in each delivery, and so which
+  deliveries it left out whole.
 
 The steps of one load stage their segments and then become visible in a
 single commit, so readers see all tables of a load change together. Because
@@ -18,15 +20,19 @@ exactly the uninterrupted tables when it is run again.
 
 from __future__ import annotations
 
+import logging
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.functions import rating_year
-from reelhouse.functions.numeric import INT_MAX, INT_MIN
 from reelhouse.operators.aggregates import daily_metrics as daily_from_facts
 from reelhouse.operators.conflicts import all_not_null, any_null
 from reelhouse.operators.conform import build_catalog, build_facts, build_users
@@ -34,6 +40,7 @@ from reelhouse.operators.joins import BROADCAST_KEYS_LIMIT, merge_by_key
 from reelhouse.operators.quality import require_columns
 from reelhouse.schemas import (
     DAILY_METRICS_SCHEMA,
+    DELIVERY_CHECK_SCHEMA,
     DIM_MOVIE_SCHEMA,
     DIM_USER_SCHEMA,
     FACT_KEY,
@@ -61,16 +68,23 @@ SCHEMAS = {
     "quarantine_ratings": RATINGS_SCHEMA,
     "quarantine_movies": MOVIES_SCHEMA,
     "daily_metrics": DAILY_METRICS_SCHEMA,
+    "delivery_checks": DELIVERY_CHECK_SCHEMA,
 }
 
+log = logging.getLogger(__name__)
+
 # Touched days beyond this count are joined by shuffle instead of broadcast.
 BROADCAST_DAYS_LIMIT = 100_000
 
 STAR_TABLES = ("dim_movie", "dim_user", "fact_rating")
 
 
+# Found in the message of a checked narrowing cast that fails.
+_TOO_BIG = "does not fit in 32 bits"
+
+
 class LoadRejected(ValueError):
-    """A load refused before writing anything (missing key, id overflow)."""
+    """A load refused with no table changed (missing key, id overflow)."""
 
 
 @dataclass
@@ -128,40 +142,44 @@ def new_warehouse(spark: SparkSession, purpose: str = "warehouse") -> Warehouse:
 # ---------------------------------------------------------------- checks
 
 
-def key_problems(ratings: DataFrame, movies: DataFrame) -> dict[str, int]:
-    """Counts that make a strict load refuse: missing keys, ids over 32 bits."""
-    def too_big(c: str):
-        return F.col(c).isNotNull() & ~F.col(c).between(INT_MIN, INT_MAX)
-
-    r = ratings.agg(
-        F.count_if(any_null(RATING_KEY)).alias("missing"),
-        F.count_if(too_big("userId") | too_big("movieId")).alias("overflow"),
-    ).first()
-    m = movies.agg(
-        F.count_if(F.col("movieId").isNull()).alias("missing"),
-        F.count_if(too_big("movieId")).alias("overflow"),
-    ).first()
-    return {
-        "ratings_missing_key": int(r["missing"]),
-        "ratings_id_overflow": int(r["overflow"]),
-        "movies_missing_id": int(m["missing"]),
-        "movies_id_overflow": int(m["overflow"]),
-    }
-
-
 def require_load_columns(ratings: DataFrame, movies: DataFrame) -> None:
     """Raise ``ValueError`` naming any column that a load needs and does not find."""
     require_columns(ratings, [*RATINGS_REQUIRED, *ORDER_COLUMNS], "ratings")
     require_columns(movies, [*MOVIES_REQUIRED, *ORDER_COLUMNS], "movies")
 
 
-def require_loadable(ratings: DataFrame, movies: DataFrame) -> None:
-    """Raise ``LoadRejected`` if any row lacks a key or an id needs 64 bits."""
-    require_load_columns(ratings, movies)
-    problems = {k: v for k, v in key_problems(ratings, movies).items() if v}
-    if problems:
-        detail = ", ".join(f"{k}={v}" for k, v in problems.items())
-        raise LoadRejected(f"load refused, nothing written: {detail}")
+def check_deliveries(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per delivery with ratings or movies rows, how many of each lack a key."""
+    none = F.lit(0).cast("bigint")
+    found = ratings.groupBy("batch_no").agg(
+        F.count_if(any_null(RATING_KEY)).alias("ratings_missing_key"), none.alias("movies_missing_id")
+    ).unionByName(
+        movies.groupBy("batch_no").agg(
+            none.alias("ratings_missing_key"), F.count_if(F.col("movieId").isNull()).alias("movies_missing_id")
+        )
+    )
+    return found.groupBy("batch_no").agg(
+        F.sum("ratings_missing_key").alias("ratings_missing_key"), F.sum("movies_missing_id").alias("movies_missing_id")
+    )
+
+
+# Whether a row of ``delivery_checks`` rejects its delivery.
+IS_REJECTED = "ratings_missing_key > 0 OR movies_missing_id > 0"
+
+
+@contextmanager
+def _overflow_refuses() -> Iterator[None]:
+    """Report an id that needs more than 32 bits as a refused load.
+
+    The cast fails while segments are being written, so nothing is committed.
+    """
+    try:
+        yield
+    except PySparkException as err:
+        found = re.search(rf"\w+ {_TOO_BIG}: -?\d+", str(err))
+        if not found:
+            raise
+        raise LoadRejected(f"load refused, nothing written: {found[0]}") from err
 
 
 # ---------------------------------------------------------------- steps
@@ -320,13 +338,23 @@ def load_rows(
 
     Complete-key rows go to the three star tables; with ``quarantine``,
     rows lacking a key are set aside in the same commit. Every table of the
-    load becomes visible at once, or none does. Returns the commits by table.
+    load becomes visible at once, or none does: an id of a complete-key row
+    that needs more than 32 bits raises ``LoadRejected`` and changes nothing.
+    Returns the commits by table.
     """
     require_load_columns(ratings, movies)
-    wh.init(extra=("quarantine_ratings", "quarantine_movies") if quarantine else ())
-    staged = stage_quarantine(wh, ratings, movies, tag) if quarantine else []
+    with _overflow_refuses():
+        staged = stage_quarantine(wh, ratings, movies, tag) if quarantine else []
+        return _commit_rows(wh, ratings, movies, staged, tag)
+
+
+def _commit_rows(
+    wh: Warehouse, ratings: DataFrame, movies: DataFrame, staged: list[Staged | None], tag: str | None = None
+) -> dict[str, Commit | None]:
+    """Stage complete-key rows and commit them together with what is ``staged``."""
     clean = ratings.where(all_not_null(RATING_KEY))
-    staged += [
+    staged = [
+        *staged,
         stage_movies(wh, movies.where(F.col("movieId").isNotNull()), tag),
         stage_users(wh, clean, tag),
         *stage_facts(wh, clean, tag),
@@ -339,16 +367,44 @@ def load_with_quarantine_into(
     wh: Warehouse, ratings: DataFrame, movies: DataFrame, tag: str | None = None
 ) -> dict[str, Commit | None]:
     """Quarantine rows lacking keys and load the rest, in one commit."""
-    require_no_overflow(ratings, movies)
     return load_rows(wh, ratings, movies, quarantine=True, tag=tag)
 
 
-def require_no_overflow(ratings: DataFrame, movies: DataFrame) -> None:
+def load_whole_deliveries(wh: Warehouse, ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Load each delivery whole or not at all, in one commit.
+
+    A delivery with a ratings row that lacks a key, or a movies row without an
+    id, is left out with all of its rows. The check is written first, one row
+    per delivery, and then keeps those rows out of every table by a join, so
+    deliveries are never listed on the driver. It becomes visible with the
+    load; a delivery that is loaded again is judged anew. Returns the rejected
+    deliveries of this load.
+    """
     require_load_columns(ratings, movies)
-    problems = key_problems(ratings, movies)
-    bad = {k: v for k, v in problems.items() if "overflow" in k and v}
-    if bad:
-        raise LoadRejected("load refused, nothing written: " + ", ".join(f"{k}={v}" for k, v in bad.items()))
+    found = check_deliveries(ratings, movies)
+    stored = wh.store.read("delivery_checks", DELIVERY_CHECK_SCHEMA)
+    found = found.withColumn("version", F.lit(wh.next_version("delivery_checks")))
+    earlier = stored.join(found.select("batch_no"), "batch_no", "left_anti")
+    checks = wh.store.stage("delivery_checks", earlier.unionByName(found), "overwrite")
+    judged = wh.spark.read.schema(DELIVERY_CHECK_SCHEMA).parquet(checks.segment)
+    faulty = judged.where(IS_REJECTED)
+    with _overflow_refuses():
+        _commit_rows(
+            wh,
+            ratings.join(faulty.select("batch_no"), "batch_no", "left_anti"),
+            movies.join(faulty.select("batch_no"), "batch_no", "left_anti"),
+            [checks],
+        )
+    return faulty.where(F.col("version") == wh.next_version("delivery_checks") - 1)
+
+
+def report_rejected(rejected: DataFrame) -> None:
+    """Log each rejected delivery with what its rows lack."""
+    for row in rejected.orderBy("batch_no").toLocalIterator():
+        log.warning(
+            "delivery %d rejected: %d ratings rows lack a key, %d movies rows lack an id",
+            row["batch_no"], row["ratings_missing_key"], row["movies_missing_id"],
+        )
 
 
 # ---------------------------------------------------------------- jobs
@@ -365,15 +421,15 @@ def _deliveries(spark: SparkSession, source_dir: str, last_batch: int | None = N
 def load_star_schema(
     spark: SparkSession, source_dir: str, batch: int = 24, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load deliveries 1..``batch`` into a star schema; strict about keys.
+    """Load deliveries 1..``batch`` into a star schema, each whole or not at all.
 
-    Any missing key or 64-bit id among those rows fails the load before the
-    first write. Returns fact_rating as stored.
+    A missing key rejects its delivery, which is logged and stored in
+    ``delivery_checks``; a 64-bit id in an accepted one fails the load with
+    nothing written. Returns fact_rating as stored.
     """
     ratings, movies = _deliveries(spark, source_dir, batch)
-    require_loadable(ratings, movies)
     wh = Warehouse.at(spark, warehouse_dir) if warehouse_dir else new_warehouse(spark)
-    load_rows(wh, ratings, movies)
+    report_rejected(load_whole_deliveries(wh, ratings, movies))
     return wh.read("fact_rating")
 
 
@@ -410,8 +466,15 @@ def load_next_delivery(
 
 
 def load_delivery(wh: Warehouse, ratings: DataFrame, movies: DataFrame) -> None:
-    """One delivery on top of the stored tables, strict about keys."""
-    require_loadable(ratings, movies)
+    """One delivery on top of the stored tables; a missing key refuses it."""
+    require_load_columns(ratings, movies)
+    missing = check_deliveries(ratings, movies).where(IS_REJECTED).agg(
+        F.sum("ratings_missing_key").alias("ratings"), F.sum("movies_missing_id").alias("movies")
+    ).first()
+    if missing["ratings"] is not None:
+        raise LoadRejected(
+            f"load refused, nothing written: {missing['ratings']} ratings rows lack a key, {missing['movies']} movies rows an id"
+        )
     load_rows(wh, ratings, movies)
 
 
@@ -524,6 +587,15 @@ def layout_fact_rating(spark: SparkSession, source_dir: str, warehouse_dir: str
     return layout_facts(wh)
 
 
+# Facts of the deliveries in which no ratings row lacks a key and no movies row an id.
+LOAD_STAR_SCHEMA_SQL = _views(
+    """faulty AS (
+  SELECT batch_no FROM ratings WHERE userId IS NULL OR movieId IS NULL OR "timestamp" IS NULL
+  UNION SELECT batch_no FROM movies WHERE movieId IS NULL
+)""",
+    FACTS_VIEW_SQL.replace("FROM ratings", "FROM (SELECT * FROM ratings WHERE batch_no NOT IN (FROM faulty)) r"),
+) + "SELECT * FROM facts"
+
 # Fact table after loading every delivery (also after a delivery-by-delivery
 # or resumed load).
 LOAD_WITH_QUARANTINE_SQL = FACTS_SQL

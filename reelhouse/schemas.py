@@ -78,6 +78,17 @@ REPLACED_FACT_SCHEMA = T.StructType(
     ]
 )
 
+# Per delivery, the rows that lack a key; any such row rejects it in a strict load.
+# ``version`` numbers the load that judged it.
+DELIVERY_CHECK_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_no", T.IntegerType()),
+        T.StructField("ratings_missing_key", T.LongType()),
+        T.StructField("movies_missing_id", T.LongType()),
+        T.StructField("version", T.IntegerType()),
+    ]
+)
+
 # Facts per movie and rating value, as changes that add up.
 RATING_COUNTS_SCHEMA = T.StructType(
     [

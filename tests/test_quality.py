@@ -59,13 +59,12 @@ def test_validation_reports_all_then_raises_first(spark, scratch):
     src = write_tables(
         spark, scratch, [[(1, 1, 4.0, 10), (1, 1, 6.0, 10)]], [[(1, "A (1990)", "Drama"), (None, None, "x")]]
     )
+    counts = [("rating_range", 1), ("rating_keys_not_null", 0), ("rating_duplicates", 1), ("movie_id_not_null", 1), ("movie_title_not_null", 1)]
+    assert rows_of(checks.validate_raw_zone(spark, src)) == [(name, n, n == 0) for name, n in counts]
     with pytest.raises(DataQualityError) as err:
-        checks.validate_raw_zone(spark, src)
+        checks.validate_raw_zone(spark, src, stop=True)
     assert err.value.failed == "rating_range"
-    assert [c for c, _, _ in err.value.report] == [
-        "rating_range", "rating_keys_not_null", "rating_duplicates", "movie_id_not_null", "movie_title_not_null",
-    ]
-    assert [v for _, v, _ in err.value.report] == [1, 0, 1, 1, 1]
+    assert err.value.report == [(name, n, n == 0) for name, n in counts]
 
 
 def test_required_columns_and_inputs(spark, sf001, scratch):

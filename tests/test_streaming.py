@@ -70,7 +70,7 @@ def test_validation_stream_counts(spark, odd_dir, scratch):
     land(ratings, f"{scratch}/r", _batches(ratings))
     land(movies, f"{scratch}/m", _batches(movies))
     got = rows_of(jobs.stream_validation(spark, f"{scratch}/r", f"{scratch}/m", f"{scratch}/wh", files_per_trigger=5))
-    expected = rows_of(checks.quality_counts(spark, odd_dir))
+    expected = rows_of(checks.validate_raw_zone(spark, odd_dir))
     assert same_rows(got, expected)
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.plans import deliveries, pipeline, warehouse
-from reelhouse.plans.sql_views import DAILY_SQL, FACTS_VIEW_SQL
+from reelhouse.plans.sql_views import FACTS_VIEW_SQL
 from reelhouse.plans.warehouse import LoadRejected, Warehouse
 from tests.fixtures import MOVIES_B1, MOVIES_B2, RATINGS_B1, RATINGS_B2, write_tables
 from tests.oracle import rows_of, same_rows, sql_rows
@@ -57,19 +57,53 @@ def test_daily_refresh_off_keeps_first_table(spark, b12, scratch):
     assert refreshed[3] == (dt.date(1970, 1, 4), 1, 1, 4.0)
 
 
-def test_strict_load_writes_nothing_on_missing_key(spark, scratch):
-    # Made-up rows: the second lacks a user id.
-    src = write_tables(spark, f"{scratch}/src", [[(1, 1, 4.0, 10), (None, 1, 3.0, 11)]], [[(1, "A (1990)", "Drama")]])
+def test_strict_load_leaves_out_whole_deliveries(spark, scratch):
+    # Made-up deliveries: the second lacks a user id, the third a movie id, the fourth corrects both.
+    ratings = [[(1, 1, 4.0, 10)], [(None, 1, 3.0, 11), (2, 1, 3.0, 11)], [(3, 1, 2.0, 12)], [(1, 1, 1.0, 10), (4, 9, 5.0, 86400)]]
+    movies = [[(1, "A (1990)", "Drama")], [(2, "B (1990)", "Drama")], [(3, "C (1990)", "Drama"), (None, "D (1990)", "Drama")], []]
+    src = write_tables(spark, f"{scratch}/src", ratings, movies)
     root = f"{scratch}/wh"
+    for _ in range(2):  # a rerun changes nothing
+        facts = rows_of(warehouse.load_star_schema(spark, src, warehouse_dir=root))
+        assert sorted(facts) == [(1, 1, 4.0, 10, dt.date(1970, 1, 1)), (4, 9, 5.0, 86400, dt.date(1970, 1, 2))]
+        wh = Warehouse.at(spark, root)
+        assert sorted(rows_of(wh.read("dim_user"))) == [(1,), (4,)]
+        assert rows_of(wh.read("dim_movie")) == [(1, "A (1990)", "Drama")]
+        found = rows_of(wh.read("delivery_checks").drop("version"))
+        assert sorted(found) == [(1, 0, 0), (2, 1, 0), (3, 0, 1), (4, 0, 0)]
+    daily = pipeline.run_pipeline(spark, src, warehouse_dir=f"{scratch}/all", skip_validate=True)
+    assert rows_of(daily) == [(dt.date(1970, 1, 1), 1, 1, 4.0), (dt.date(1970, 1, 2), 1, 1, 5.0)]
+
+    # Delivery 2 arrives again, complete: it loads, and its check is replaced.
+    again = write_tables(spark, f"{scratch}/again", [[], [(2, 1, 3.0, 11)]], [[], [(2, "B (1990)", "Drama")]])
+    rejected = warehouse.load_whole_deliveries(wh, *[spark.read.parquet(f"{again}/{t}.parquet") for t in ("ratings", "movies")])
+    assert rows_of(rejected) == []
+    assert sorted(rows_of(wh.read("fact_rating").select("user_id"))) == [(1,), (2,), (4,)]
+    assert wh.read("delivery_checks").where(warehouse.IS_REJECTED).select("batch_no").collect() == [(3,)]
+
+
+def test_next_delivery_with_a_missing_key_changes_nothing(spark, b12, scratch):
+    wh = Warehouse.at(spark, f"{scratch}/wh")
+    ratings, movies = (spark.read.parquet(f"{b12}/{t}.parquet") for t in ("ratings", "movies"))
+    warehouse.load_delivery(wh, ratings.where("batch_no = 1"), movies.where("batch_no = 1"))
+    before = {t: wh.store.segments(t) for t in warehouse.SCHEMAS}
     with pytest.raises(LoadRejected):
-        warehouse.load_star_schema(spark, src, warehouse_dir=root)
-    assert not Warehouse.at(spark, root).store.exists("fact_rating")
+        warehouse.load_delivery(wh, ratings.where("batch_no = 2"), movies.withColumn("movieId", F.lit(None).cast("bigint")))
+    assert before == {t: Warehouse.at(spark, f"{scratch}/wh").store.segments(t) for t in warehouse.SCHEMAS}
 
 
 def test_id_overflow_fails_the_load(spark, scratch):
-    src = write_tables(spark, f"{scratch}/src", [[(3_000_000_000, 1, 4.0, 10)]], [[(1, "A (1990)", "Drama")]])
-    with pytest.raises(LoadRejected):
-        warehouse.load_with_quarantine(spark, src, warehouse_dir=f"{scratch}/wh")
+    # Made-up rows: one user id needs 64 bits; another such row lacks its time, so it is only set aside.
+    large = 3_000_000_000
+    src = write_tables(spark, f"{scratch}/src", [[(large, 1, 4.0, 10)], [(None, 1, 4.0, 10)]], [[(1, "A (1990)", "Drama")]])
+    for load in (warehouse.load_with_quarantine, warehouse.load_star_schema):
+        root = f"{scratch}/{load.__name__}"
+        with pytest.raises(LoadRejected, match="userId does not fit in 32 bits: 3000000000"):
+            load(spark, src, warehouse_dir=root)
+        assert not Warehouse.at(spark, root).store.exists("fact_rating")
+    src = write_tables(spark, f"{scratch}/aside", [[(large, 1, 4.0, None), (1, 1, 4.0, 10)]], [[(1, "A (1990)", "Drama")]])
+    assert warehouse.load_with_quarantine(spark, src, warehouse_dir=f"{scratch}/kept").count() == 1
+    assert Warehouse.at(spark, f"{scratch}/kept").read("quarantine_ratings").count() == 1
 
 
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])
@@ -90,13 +124,12 @@ def test_rerun_changes_nothing(spark, sf001, scratch):
     assert counts == {t: wh2.read(t).count() for t in counts}
 
 
-def test_strict_load_and_all_stages_of_clean_deliveries(spark, sf001, scratch):
-    facts = rows_of(warehouse.load_star_schema(spark, sf001, batch=6))
-    part = "(SELECT * FROM ratings WHERE batch_no <= 6) r"
-    facts_sql = FACTS_VIEW_SQL.replace("FROM ratings", f"FROM {part}")
-    assert facts and same_rows(facts, sql_rows(sf001, f"WITH {facts_sql} SELECT * FROM facts"))
-    stored = rows_of(pipeline.run_all_stages(spark, sf001, batch=6, skip_validate=True))
-    assert stored == sql_rows(sf001, DAILY_SQL.replace("FROM ratings", f"FROM {part}"))
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_strict_load_and_all_stages(spark, data_root, which):
+    source = f"{data_root}/{which}"
+    facts = rows_of(warehouse.load_star_schema(spark, source))
+    assert same_rows(facts, sql_rows(source, warehouse.LOAD_STAR_SCHEMA_SQL))
+    assert rows_of(pipeline.run_all_stages(spark, source)) == sql_rows(source, pipeline.RUN_ALL_STAGES_SQL)
 
 
 def test_next_delivery_equals_full_load(spark, sf001):
