@@ -122,6 +122,11 @@ def daily_metrics(facts: DataFrame) -> DataFrame:
         F.sum("rated").alias("rated"),
         F.sum("rating_sum").alias("rating_sum"),
     )
+    return day_totals_to_metrics(per_day)
+
+
+def day_totals_to_metrics(per_day: DataFrame) -> DataFrame:
+    """The daily table from each day's n, users, rated and rating_sum."""
     return per_day.select(
         "rating_date",
         count_to_int("n", "daily rating count").alias("ratings_cnt"),

@@ -18,10 +18,12 @@ from reelhouse.plans.warehouse import (
     materialize_daily,
     new_warehouse,
     refresh_days,
+    stage_day_parts,
     stage_days,
     stage_exchange,
     stage_facts,
     stage_users,
+    tracks_days,
 )
 from reelhouse.schemas import FACT_KEY, ORDER_COLUMNS, RATING_KEY, STORED_MOVIE_SCHEMA
 from reelhouse.sources.tables import read_movies, read_ratings
@@ -52,9 +54,11 @@ def withdraw(wh: Warehouse, ratings: DataFrame, movies: DataFrame, batch: int) -
     staged.append(wh.store.stage("dim_user", wh.read("dim_user").join(leavers, "user_id", "left_anti"), "overwrite"))
     for table in ("quarantine_ratings", "quarantine_movies"):
         staged.append(wh.store.stage(table, wh.read(table).where(F.col("batch_no") != batch), "overwrite"))
+    after = stored.where(F.col("batch_no") != batch).drop("version").unionByName(heirs)
     if wh.store.exists("daily_metrics"):
-        after = stored.where(F.col("batch_no") != batch).drop("version").unionByName(heirs)
         staged.append(stage_days(wh, gone, after))
+    if tracks_days(wh):  # users who leave a day cannot be taken out of its bitmaps
+        staged += stage_day_parts(wh, after, None, "overwrite")
     wh.store.commit(staged)
 
 

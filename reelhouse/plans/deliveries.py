@@ -25,6 +25,7 @@ from reelhouse.plans.warehouse import (
     materialize_daily,
     new_warehouse,
     refresh_days,
+    track_days,
 )
 from reelhouse.schemas import RATING_KEY
 from reelhouse.sources.table_store import Staged, TableStore
@@ -112,13 +113,15 @@ def refresh_daily_metrics_for_delivery(spark: SparkSession, source_dir: str, bat
     """Bring the stored daily table up to date after delivery ``batch``.
 
     Builds the warehouse and daily table of the earlier deliveries, appends
-    the delivery's new facts, and rewrites only the days they touch.
+    the delivery's new facts, and rewrites only the days they touch, from the
+    parts that each load keeps of the daily table and not from old facts.
     Returns the whole daily table afterwards, in date order.
     """
     ratings, movies = read_ratings(spark, source_dir), read_movies(spark, source_dir)
     wh = new_warehouse(spark)
     load_with_quarantine_into(wh, ratings.where(F.col("batch_no") < batch), movies.where(F.col("batch_no") < batch))
     materialize_daily(wh, refresh=True)
+    track_days(wh)
     delivery = ratings.where((F.col("batch_no") == batch) & all_not_null(RATING_KEY))
     commit = append_facts(wh, delivery)
     if commit is not None and commit.rows > 0:

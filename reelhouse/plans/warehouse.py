@@ -36,10 +36,13 @@ from reelhouse.functions import rating_year
 from reelhouse.operators.aggregates import daily_metrics as daily_from_facts
 from reelhouse.operators.conflicts import all_not_null, any_null
 from reelhouse.operators.conform import build_catalog, build_facts, build_users
+from reelhouse.operators.day_parts import daily_from_parts, ratings_by_day, users_by_day
 from reelhouse.operators.joins import BROADCAST_KEYS_LIMIT, merge_by_key
 from reelhouse.operators.quality import require_columns
 from reelhouse.schemas import (
     DAILY_METRICS_SCHEMA,
+    DAY_RATINGS_SCHEMA,
+    DAY_USERS_SCHEMA,
     DELIVERY_CHECK_SCHEMA,
     DIM_MOVIE_SCHEMA,
     DIM_USER_SCHEMA,
@@ -257,7 +260,9 @@ def _stage_fact_rows(wh: Warehouse, rows: DataFrame, tag: str | None) -> list[St
     replaced = written.where(F.col("old_version").isNotNull()).select(
         *FACT_KEY, F.col("old_version").alias("version"), F.col("old_rating").alias("rating")
     )
-    return [facts, *_stage_removed(wh, replaced, written, tag)]
+    staged = [facts, *_stage_removed(wh, replaced, written, tag)]
+    # a replaced fact's user stays active that day, since the new one has the same key
+    return staged + stage_day_parts(wh, written, replaced, "append", tag) if tracks_days(wh) else staged
 
 
 def stage_exchange(wh: Warehouse, removed: DataFrame, added: DataFrame) -> list[Staged]:
@@ -523,17 +528,47 @@ def materialize_daily(wh: Warehouse, refresh: bool = True) -> DataFrame:
     return wh.read("daily_metrics")
 
 
+def tracks_days(wh: Warehouse) -> bool:
+    """Whether loads keep the parts of the daily table."""
+    return wh.store.exists("day_users")
+
+
+def track_days(wh: Warehouse) -> None:
+    """Have every later load keep the parts of the daily table.
+
+    The parts of facts stored before are made once, here. From then on the
+    daily rows follow each load without the old facts being read again.
+    """
+    if tracks_days(wh):
+        return
+    if wh.store.segments("fact_rating"):
+        wh.store.commit(stage_day_parts(wh, wh.read("fact_rating"), None, "overwrite"))
+    else:
+        wh.store.ensure_all(["day_users", "day_ratings"])
+
+
+def stage_day_parts(
+    wh: Warehouse, added: DataFrame, replaced: DataFrame | None, kind: str, tag: str | None = None
+) -> list[Staged]:
+    """Stage what facts add to the parts of the daily table, less what they replace."""
+    return [
+        wh.store.stage("day_users", users_by_day(added), kind, tag),
+        wh.store.stage("day_ratings", ratings_by_day(added, replaced), kind, tag),
+    ]
+
+
 def refresh_days(wh: Warehouse, days: DataFrame) -> None:
     """Bring the stored daily rows of ``days`` in line with the stored facts."""
-    wh.store.commit([stage_days(wh, days, wh.read("fact_rating"))])
+    wh.store.commit([stage_days(wh, days, None if tracks_days(wh) else wh.read("fact_rating"))])
 
 
-def stage_days(wh: Warehouse, days: DataFrame, facts: DataFrame) -> Staged | None:
-    """Recompute from ``facts`` the daily rows of ``days`` (a rating_date column, repeats allowed).
+def stage_days(wh: Warehouse, days: DataFrame, facts: DataFrame | None) -> Staged | None:
+    """Recompute the daily rows of ``days`` (a rating_date column, repeats allowed).
 
-    Only facts of those days are read, and only their daily rows are written;
-    other days' rows stay where they are. Distinct users are recounted per
-    day from the facts, never summed across deliveries.
+    They come from ``facts``, or without these from the stored parts. Only rows
+    of those days are read, and only their daily rows are written; other days'
+    rows stay where they are. Distinct users are recounted per day, never summed
+    across deliveries.
     """
     days = days.select("rating_date").distinct()
     span = days.agg(F.count(F.lit(1)).alias("n"), F.min("rating_date").alias("lo"), F.max("rating_date").alias("hi")).first()
@@ -541,8 +576,15 @@ def stage_days(wh: Warehouse, days: DataFrame, facts: DataFrame) -> Staged | Non
         return None
     if span["n"] <= BROADCAST_DAYS_LIMIT:
         days = F.broadcast(days)
-    facts = facts.where(F.col("rating_date").between(F.lit(span["lo"]), F.lit(span["hi"])))
-    recomputed = daily_from_facts(facts.join(days, "rating_date", "left_semi"))
+
+    def touched(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("rating_date").between(F.lit(span["lo"]), F.lit(span["hi"]))).join(days, "rating_date", "left_semi")
+
+    if facts is None:
+        parts = [wh.store.read(t, schema) for t, schema in (("day_users", DAY_USERS_SCHEMA), ("day_ratings", DAY_RATINGS_SCHEMA))]
+        recomputed = daily_from_parts(*map(touched, parts))
+    else:
+        recomputed = daily_from_facts(touched(facts))
     rows = days.join(recomputed, "rating_date", "left").fillna(0, ["ratings_cnt", "users_active"])
     rows = rows.withColumn("version", F.lit(wh.next_version("daily_metrics")))
     return wh.store.stage("daily_metrics", rows, "append")

@@ -110,6 +110,22 @@ DAILY_METRICS_SCHEMA = T.StructType(
 # As stored, a day's latest version holds; zero ratings mean the day has none left.
 STORED_DAILY_SCHEMA = T.StructType([*DAILY_METRICS_SCHEMA.fields, T.StructField("version", T.IntegerType())])
 
+# Parts of the daily table that add up: users as bitmaps, ratings as counts.
+DAY_USERS_SCHEMA = T.StructType(
+    [
+        T.StructField("rating_date", T.DateType()),
+        T.StructField("bucket", T.LongType()),
+        T.StructField("users", T.BinaryType()),
+    ]
+)
+DAY_RATINGS_SCHEMA = T.StructType(
+    [
+        T.StructField("rating_date", T.DateType()),
+        T.StructField("rating", T.FloatType()),
+        T.StructField("facts", T.LongType()),
+    ]
+)
+
 CHECK_REPORT_SCHEMA = T.StructType(
     [
         T.StructField("check", T.StringType()),

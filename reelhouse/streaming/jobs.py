@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.plans.rankings import genres_ranking, movies_ranking
-from reelhouse.plans.warehouse import Warehouse, current_movie_stats
+from reelhouse.plans.warehouse import Warehouse, current_movie_stats, track_days
 from reelhouse.schemas import MOVIES_SCHEMA, RATINGS_SCHEMA
 from reelhouse.streaming.ingest import (
     MoviesBatchHandler,
@@ -34,6 +34,8 @@ def stream_ratings(
     """
     wh = Warehouse.at(spark, warehouse_root)
     prepare(wh)
+    if daily:
+        track_days(wh)
     stream = delivery_stream(spark, landing_dir, RATINGS_SCHEMA, files_per_trigger)
     handler = handler or RatingsBatchHandler(warehouse_root, daily=daily)
     return run_stream(stream, handler, f"{warehouse_root}/_checkpoints/ratings", "ratings_ingest")
