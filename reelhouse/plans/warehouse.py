@@ -20,9 +20,10 @@ exactly the uninterrupted tables when it is run again.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -33,12 +34,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.functions import rating_year
+from reelhouse.functions.numeric import INT_MAX, INT_MIN
 from reelhouse.operators.aggregates import daily_metrics as daily_from_facts
+from reelhouse.operators.aggregates import since_filter
 from reelhouse.operators.conflicts import all_not_null, any_null
 from reelhouse.operators.conform import build_catalog, build_facts, build_users
 from reelhouse.operators.day_parts import daily_from_parts, ratings_by_day, users_by_day
 from reelhouse.operators.joins import BROADCAST_KEYS_LIMIT, merge_by_key
+from reelhouse.operators.layout import interleave, part_number, split_points
 from reelhouse.operators.quality import require_columns
+from reelhouse.plans.params import parse_since
 from reelhouse.schemas import (
     DAILY_METRICS_SCHEMA,
     DAY_RATINGS_SCHEMA,
@@ -601,20 +606,31 @@ def materialize_daily_metrics(
     return materialize_daily(wh, refresh)
 
 
-def layout_facts(wh: Warehouse) -> DataFrame:
-    """Rewrite fact_rating as one folder per rating year, rows sorted by
-    rating_date then movie_id within each file; returns it with its years.
+# A year's facts are cut into 2**6 ranges of movies and 2**3 spans of days. Days
+# need fewer cuts, since the years are apart already.
+_MOVIE_BITS, _SPAN_BITS = 6, 3
+
+
+def layout_facts(wh: Warehouse, files: int | None = None) -> DataFrame:
+    """Rewrite fact_rating as one folder per rating year, laid out for access by
+    date and by movie; returns it with its years.
 
     This also merges the small files of many loads and drops replaced facts.
-    Range partitioning on (rating_date, movie_id) gives balanced tasks that
-    each cover a contiguous slice of days, so a year is spread over many
-    tasks instead of one, each file comes out sorted, and reads of a time
-    span skip the files of other days.
+    Within a year, files follow a curve over days and movies: each holds a span
+    of days for a range of movies, so reads of a period and reads of a few movies
+    both skip most files by their statistics. Movie ranges hold about as many
+    facts each, and a very popular movie is spread over files by day. Inside a
+    file, rows are sorted by rating_date, then movie_id. ``files`` sets their
+    number; by default it follows from the size of the data.
     """
     facts = wh.stored_facts().withColumn("rating_year", rating_year("rating_date"))
-    laid_out = facts.repartitionByRange("rating_date", "movie_id").sortWithinPartitions(
-        "rating_year", "rating_date", "movie_id"
-    )
+    span = F.floor((F.dayofyear("rating_date") - 1) * 2**_SPAN_BITS / 366).cast("int")
+    movies = part_number(F.col("movie_id"), split_points(facts, "movie_id", 2**_MOVIE_BITS))
+    order = ("rating_year", "_curve", "rating_date", "movie_id")
+    placed = facts.withColumns({"_span": span, "_movies": movies})
+    placed = placed.withColumn("_curve", interleave(F.col("_movies"), F.col("_span"), _MOVIE_BITS)).drop("_span", "_movies")
+    dealt = placed.repartitionByRange(files, *order) if files else placed.repartitionByRange(*order)
+    laid_out = dealt.drop("_curve").sortWithinPartitions("rating_year", "rating_date", "movie_id")
     staged = wh.store.stage("fact_rating", laid_out, "overwrite", partition_by=["rating_year"])
     wh.store.commit([staged, Staged("replaced_facts", "overwrite", "", None, 0)])
     schema = T.StructType([*FACT_RATING_SCHEMA.fields, T.StructField("rating_year", T.IntegerType())])
@@ -629,6 +645,39 @@ def layout_fact_rating(spark: SparkSession, source_dir: str, warehouse_dir: str
     return layout_facts(wh)
 
 
+# Up to so many movies are looked up by value; more are joined.
+_LISTED_MOVIES = 1000
+
+
+def read_facts_of(wh: Warehouse, movie_ids: Iterable[int | None], since: dt.date | None = None) -> DataFrame:
+    """Stored facts of the given movies from a date on. Repeated, null and unknown ids add nothing."""
+    wanted = sorted({m for m in movie_ids if m is not None and INT_MIN <= m <= INT_MAX})
+    facts = since_filter(wh.read("fact_rating"), since)
+    if len(wanted) <= _LISTED_MOVIES:
+        return facts.where(F.col("movie_id").isin(wanted))
+    listed = wh.spark.createDataFrame([(m,) for m in wanted], "movie_id int")
+    return facts.where(F.col("movie_id").between(wanted[0], wanted[-1])).join(listed, "movie_id", "left_semi").select(*facts.columns)
+
+
+def facts_of_movies(
+    spark: SparkSession,
+    source_dir: str,
+    movie_ids: Iterable[int | None] = (2, 3, 5),
+    since: dt.date | str | None = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """All stored ratings of some movies, optionally from a date on.
+
+    Without a warehouse, every delivery is loaded with quarantine and laid out first.
+    """
+    bound = parse_since(since)
+    wh = Warehouse.at(spark, warehouse_dir) if warehouse_dir else new_warehouse(spark)
+    if not wh.store.exists("fact_rating"):
+        load_with_quarantine_into(wh, *_deliveries(spark, source_dir))
+        layout_facts(wh)
+    return read_facts_of(wh, movie_ids, bound)
+
+
 # Facts of the deliveries in which no ratings row lacks a key and no movies row an id.
 LOAD_STAR_SCHEMA_SQL = _views(
     """faulty AS (
@@ -667,5 +716,8 @@ WHERE rn = 1 AND NOT EXISTS (
 # Stored daily table after a full load.
 MATERIALIZE_DAILY_METRICS_SQL = DAILY_SQL
 
+# Facts of the three movies that are looked up by default.
+FACTS_OF_MOVIES_SQL = FACTS_SQL + " WHERE movie_id IN (2, 3, 5)"
+
 # Fact table laid out by year.
 LAYOUT_FACT_RATING_SQL = _views(FACTS_VIEW_SQL) + "SELECT *, CAST(year(rating_date) AS INT) AS rating_year FROM facts"

@@ -54,6 +54,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def text_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a text file or a folder of its parts exists."""
+    try:
+        spark.read.text(path)
+        return True
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err).lower():
+            return False
+        raise
+
+
 def table_exists(spark: SparkSession, source_dir: str, name: str) -> bool:
     """Whether table ``name`` exists in ``source_dir``."""
     return path_exists(spark, table_path(source_dir, name))
