@@ -52,6 +52,14 @@ def parse_long(text: Column | str) -> Column:
     ).otherwise(t.try_cast("decimal(38,10)").try_cast("bigint"))
 
 
+_NUMBER = r"(?i)^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?$|^[+-]?inf(inity)?$|^nan$"
+
+
 def parse_double(text: Column | str) -> Column:
-    """Text to a double; unparsable text gives null."""
-    return F.trim(_col(text)).try_cast("double")
+    """Text to a double; unparsable text gives null.
+
+    A cast alone would also take the type suffixes and hexadecimal digits of
+    program code ('4d', '0x1p2').
+    """
+    t = F.trim(_col(text))
+    return F.when(t.rlike(_NUMBER), t.try_cast("double"))

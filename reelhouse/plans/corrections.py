@@ -14,10 +14,10 @@ from reelhouse.operators.conform import build_catalog, build_facts, build_users
 from reelhouse.plans.sql_views import FACTS_VIEW_SQL, _views
 from reelhouse.plans.warehouse import (
     Warehouse,
+    facts_after,
     load_with_quarantine_into,
     materialize_daily,
     new_warehouse,
-    refresh_days,
     stage_day_parts,
     stage_days,
     stage_exchange,
@@ -74,11 +74,13 @@ def withdraw_delivery(spark: SparkSession, source_dir: str, batch: int = 7) -> D
 
 def backfill(wh: Warehouse, ratings: DataFrame, first_day: dt.date, last_day: dt.date) -> None:
     """Bring the facts, users and daily rows of a period (both days included)
-    in line with ``ratings``, the rows of all deliveries; other days stay."""
+    in line with ``ratings``, the rows of all deliveries, in one commit; other days stay."""
     end = (last_day - dt.date(1970, 1, 1)).days * 86400 + 86400
     rows = ratings_since(ratings, first_day).where((F.col("timestamp") < end) & all_not_null(RATING_KEY))
-    wh.store.commit([*stage_facts(wh, rows), stage_users(wh, rows)])
-    refresh_days(wh, wh.read("fact_rating").where(F.col("rating_date").between(F.lit(first_day), F.lit(last_day))))
+    staged = stage_facts(wh, rows)
+    period = F.col("rating_date").between(F.lit(first_day), F.lit(last_day))
+    after = facts_after(wh, staged).where(period)
+    wh.store.commit([*staged, stage_users(wh, rows), stage_days(wh, after, after)])
 
 
 def backfill_period(

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelhouse.functions import rating_year
+from reelhouse.functions import rating_date, rating_year
 from reelhouse.functions.numeric import INT_MAX, INT_MIN
 from reelhouse.operators.aggregates import daily_metrics as daily_from_facts
 from reelhouse.operators.aggregates import since_filter
@@ -42,6 +42,7 @@ from reelhouse.operators.conform import build_catalog, build_facts, build_users
 from reelhouse.operators.day_parts import daily_from_parts, ratings_by_day, users_by_day
 from reelhouse.operators.joins import BROADCAST_KEYS_LIMIT, merge_by_key
 from reelhouse.operators.layout import interleave, part_number, split_points
+from reelhouse.operators.periods import in_periods_since, period_counts
 from reelhouse.operators.quality import require_columns
 from reelhouse.plans.params import parse_since
 from reelhouse.schemas import (
@@ -53,6 +54,7 @@ from reelhouse.schemas import (
     DIM_USER_SCHEMA,
     FACT_KEY,
     FACT_RATING_SCHEMA,
+    MOVIE_PERIODS_SCHEMA,
     MOVIES_REQUIRED,
     MOVIES_SCHEMA,
     ORDER_COLUMNS,
@@ -270,6 +272,17 @@ def _stage_fact_rows(wh: Warehouse, rows: DataFrame, tag: str | None) -> list[St
     return staged + stage_day_parts(wh, written, replaced, "append", tag) if tracks_days(wh) else staged
 
 
+def facts_after(wh: Warehouse, staged: list[Staged]) -> DataFrame:
+    """The facts as they will be once what ``stage_facts`` staged is committed."""
+    added = wh.spark.read.schema(STORED_FACT_SCHEMA).parquet(staged[0].segment)
+    before = wh.stored_facts()
+    for part in staged:
+        if part.table == "replaced_facts" and part.rows:
+            gone = wh.spark.read.schema(REPLACED_FACT_SCHEMA).parquet(part.segment)
+            before = before.join(gone, REPLACED_FACT_SCHEMA.fieldNames(), "left_anti")
+    return before.unionByName(added)
+
+
 def stage_exchange(wh: Warehouse, removed: DataFrame, added: DataFrame) -> list[Staged]:
     """Stage the removal of stored facts and the addition of others."""
     rows = added.withColumn("version", F.lit(wh.next_version("fact_rating"))).sortWithinPartitions("rating_ts")
@@ -284,15 +297,41 @@ def _stage_removed(wh: Warehouse, removed: DataFrame, added: DataFrame, tag: str
         removed.select("movie_id", "rating", F.lit(-1).alias("n"))
     )
     counts = changes.groupBy("movie_id", "rating").agg(F.sum("n").alias("facts"))
-    return [
+    staged = [
         wh.store.stage("replaced_facts", removed.select(*REPLACED_FACT_SCHEMA.fieldNames()), "append", tag),
         wh.store.stage("rating_counts", counts, "append", tag),
     ]
+    return [*staged, stage_periods(wh, added, removed, "append", tag)] if wh.store.exists("movie_periods") else staged
+
+
+def stage_periods(wh: Warehouse, added: DataFrame, removed: DataFrame | None, kind: str, tag: str | None = None) -> Staged | None:
+    """Stage how facts change the ratings per movie and period."""
+    changes = added.select("rating_date", "movie_id", "rating", F.lit(1).alias("n"))
+    if removed is not None:
+        changes = changes.unionAll(removed.select(rating_date("rating_ts"), "movie_id", "rating", F.lit(-1)))
+    counts = period_counts(changes).repartitionByRange("level", "period", "movie_id")
+    return wh.store.stage("movie_periods", counts.sortWithinPartitions("level", "period", "movie_id"), kind, tag)
+
+
+def track_periods(wh: Warehouse) -> None:
+    """Have the ratings per movie and period stored, now and with every later load."""
+    if not wh.store.exists("movie_periods"):
+        wh.store.commit([stage_periods(wh, wh.read("fact_rating"), None, "overwrite")])
 
 
 def current_movie_stats(wh: Warehouse) -> DataFrame:
     """Per movie: facts, facts with a rating and the sum of ratings, kept by every load."""
-    counts = wh.store.read("rating_counts", RATING_COUNTS_SCHEMA).groupBy("movie_id", "rating").agg(F.sum("facts").alias("n"))
+    return _stats_from_counts(wh.store.read("rating_counts", RATING_COUNTS_SCHEMA))
+
+
+def movie_stats_since(wh: Warehouse, since: dt.date) -> DataFrame:
+    """``current_movie_stats`` over the facts from a date on, from at most one period
+    of each length (see ``track_periods``)."""
+    return _stats_from_counts(wh.store.read("movie_periods", MOVIE_PERIODS_SCHEMA).where(in_periods_since(since)))
+
+
+def _stats_from_counts(counts: DataFrame) -> DataFrame:
+    counts = counts.groupBy("movie_id", "rating").agg(F.sum("facts").alias("n"))
     return counts.where("n > 0").groupBy("movie_id").agg(
         F.sum("n").alias("votes"),
         F.sum(F.when(F.col("rating").isNotNull(), F.col("n")).otherwise(0)).alias("rated"),

@@ -110,6 +110,17 @@ DAILY_METRICS_SCHEMA = T.StructType(
 # As stored, a day's latest version holds; zero ratings mean the day has none left.
 STORED_DAILY_SCHEMA = T.StructType([*DAILY_METRICS_SCHEMA.fields, T.StructField("version", T.IntegerType())])
 
+# Facts per movie and rating value in periods of 1, 2, 4, ... days, as changes that add up.
+MOVIE_PERIODS_SCHEMA = T.StructType(
+    [
+        T.StructField("level", T.IntegerType()),
+        T.StructField("period", T.IntegerType()),
+        T.StructField("movie_id", T.IntegerType()),
+        T.StructField("rating", T.FloatType()),
+        T.StructField("facts", T.LongType()),
+    ]
+)
+
 # Parts of the daily table that add up: users as bitmaps, ratings as counts.
 DAY_USERS_SCHEMA = T.StructType(
     [

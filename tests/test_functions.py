@@ -15,6 +15,7 @@ from reelhouse.functions import (
     split_genres,
     to_int_checked,
 )
+from reelhouse.functions.numeric import parse_double
 from reelhouse.operators.conflicts import delivery_position
 
 
@@ -91,3 +92,9 @@ def test_anti_join_new_keys_both_paths_and_null_safe(spark):
 
 def rows_of_pairs(df):
     return [tuple(r) for r in df.collect()]
+
+
+def test_numbers_are_told_from_program_text(spark):
+    texts = ["4", " 4.5 ", "-.5", "4.", "1e3", "4d", "4f", "0x1p2", "four", "", "."]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_double("t")).collect()
+    assert [r[0] for r in got] == [4.0, 4.5, -0.5, 4.0, 1000.0, None, None, None, None, None, None]
