@@ -4,9 +4,11 @@ A term counts if its inverse document frequency lies in a band: neither too
 common to tell texts apart nor too rare to recur. The lexicon is cut at random
 into subsets, and a fingerprint has one hash for each subset that the text has
 terms of: the hash of those terms, distinct and sorted. A change spoils only
-the hashes of the subsets it touches. Subsets come in levels, each half as
-large as the one before; a long text uses the higher levels only, so that all
-fingerprints are short and all hashes cover a few terms.
+the hashes of the subsets it touches. Subsets come in levels, each with half as
+many terms as the one before. A long text has many terms of the first levels,
+so it hashes each of these levels as one subset. All fingerprints are thus
+short, most of their hashes cover a few terms, and every term in the band is
+part of one.
 
 Everything is a DataFrame expression.
 """
@@ -18,14 +20,23 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.storage import saved
 
-#: The band: inverse document frequency as a share of that of a term in one document.
-RARITY = (0.2, 0.95)
-#: Terms that a text's fingerprint is made of, at most.
-TERMS = 32
+#: The band, as shares of all documents that have a term. The lower end bounds
+#: the lexicon: it holds at most 1 / BAND[0] times the terms of an average text.
+BAND = (0.0001, 0.3)
+#: Terms from which on a text's first level is hashed as one subset; twice as
+#: many for the second level, and so on.
+FINE_TERMS = 32
 #: Subsets of each level, as bits of a term's number.
 CELL_BITS = 4
+#: Terms of a lexicon that is sent to every task, at most; documents are
+#: shuffled to a larger one.
+SENT_TERMS = 4_000_000
 
-_WHOLE = 1023  # stands for the subset of a text without any term in the band
+# A subset's name takes the last 11 bits of its hash: its level, then its
+# number in the level or, for a whole level, the number after the last.
+_NAME_BITS = (1 << 11) - 1
+_LEVEL = 1 << (CELL_BITS + 1)
+_OUTSIDE = _NAME_BITS  # stands for the subset of a text without any term in the band
 
 
 def terms(text: Column) -> Column:
@@ -36,38 +47,34 @@ def terms(text: Column) -> Column:
 
 def _level(term: Column) -> Column:
     """0 for half of all terms, 1 for a quarter, and so on: the hash's leading zeros."""
-    return (F.lit(62) - F.floor(F.log2(term.cast("double") + 1))).cast("int")
+    return F.greatest(F.lit(62) - F.floor(F.log2(term.cast("double") + 1)), F.lit(0)).cast("int")
 
 
-def _chosen(found: Column) -> Column:
-    """The smallest hashes, down to a whole level: (level, terms)."""
-    ordered = F.sort_array(found)
-    level = F.when(F.size(found) <= TERMS, 0).otherwise(F.greatest(_level(F.get(ordered, F.lit(TERMS))) + 1, F.lit(0)))
-    return F.struct(level.alias("level"), F.slice(ordered, 1, TERMS).alias("terms"), F.xxhash64(ordered).alias("whole"))
+def _fingerprint(found: Column, whole: Column) -> Column:
+    """The first finely cut level, and one number per subset: its terms' hash and its name.
 
-
-def _hashes(found: Column, whole: Column) -> Column:
-    """One number per subset: its name in the last 10 bits, its terms' hash before."""
-    name = lambda t: _level(t) * (1 << CELL_BITS) + t.bitwiseAND(F.lit((1 << CELL_BITS) - 1))
-    subsets = F.array_distinct(F.transform(found, name))
-    hashed = lambda value, subset: value.bitwiseAND(F.lit(~1023)) + subset
-    ordered = F.sort_array(found)
-    return F.when(F.size(found) == 0, F.array(hashed(whole, F.lit(_WHOLE)))).otherwise(
-        F.transform(subsets, lambda s: hashed(F.xxhash64(F.filter(ordered, lambda t: name(t) == s)), s))
-    )
+    `found` are the text's terms in the band. If there are none, `whole`, the
+    hash of all its terms, stands for them.
+    """
+    fine = F.greatest(F.ceil(F.log2(F.greatest(F.size(found), F.lit(1)) / FINE_TERMS)), F.lit(0)).cast("int")
+    cell = lambda t: F.when(_level(t) < fine, 1 << CELL_BITS).otherwise(t.bitwiseAND(F.lit((1 << CELL_BITS) - 1)))
+    named = F.transform(F.sort_array(found), lambda t: F.struct((_level(t) * _LEVEL + cell(t)).alias("name"), t.alias("term")))
+    hashed = lambda value, name: value.bitwiseAND(F.lit(~_NAME_BITS)) + name
+    subset = lambda name: F.transform(F.filter(named, lambda t: t["name"] == name), lambda t: t["term"])
+    hashes = F.transform(F.array_distinct(F.transform(named, lambda t: t["name"])), lambda n: hashed(F.xxhash64(subset(n)), n))
+    return F.struct(fine.alias("level"), F.when(F.size(found) == 0, F.array(hashed(whole, F.lit(_OUTSIDE)))).otherwise(hashes).alias("hashes"))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of equal hashes among the subsets that both fingerprints cover, 0 to 1.
+    """Share of equal hashes among the subsets that either fingerprint covers, 0 to 1.
 
-    Fingerprints are structs of a level and hashes; only levels that both have
-    are compared.
+    Levels that only one of them cuts finely count as one subset that differs.
     """
-    level = F.greatest(a["level"], b["level"])
-    subset = lambda h: h.bitwiseAND(F.lit(1023))
-    shared = lambda f: F.filter(f["hashes"], lambda h: subset(h) >= level * (1 << CELL_BITS))
-    every = F.size(F.array_union(F.transform(shared(a), subset), F.transform(shared(b), subset)))
-    return F.when(every == 0, 0.0).otherwise(F.size(F.array_intersect(shared(a), shared(b))) / every)
+    low, high = F.least(a["level"], b["level"]), F.greatest(a["level"], b["level"])
+    name = lambda h: h.bitwiseAND(F.lit(_NAME_BITS))
+    compared = lambda f: F.filter(f["hashes"], lambda h: (name(h) < low * _LEVEL) | (name(h) >= high * _LEVEL))
+    every = F.size(F.array_union(F.transform(compared(a), name), F.transform(compared(b), name))) + (low != high).cast("int")
+    return F.when(every == 0, 0.0).otherwise(F.size(F.array_intersect(compared(a), compared(b))) / every)
 
 
 def as_text(fingerprint: Column) -> Column:
@@ -76,17 +83,17 @@ def as_text(fingerprint: Column) -> Column:
 
 
 def lexicon(documents: DataFrame) -> DataFrame:
-    """Terms in the band of RARITY, counted over all documents: (term)."""
+    """Terms in the BAND that at least two documents have, counted over all documents: (term)."""
     counts = documents.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
-    size = max(2, documents.count())
-    return counts.where(F.col("n").between(size ** (1 - RARITY[1]), size ** (1 - RARITY[0]))).select("term")
+    size = documents.count()
+    return counts.where(F.col("n").between(max(2, BAND[0] * size), max(2, BAND[1] * size))).select("term")
 
 
 def with_next_text(documents: DataFrame) -> DataFrame:
     """Add the text and doc_id of the next document by doc_id; the first follows the last.
 
     Documents are ordered within ranges of doc_id. Each range also gets the
-    first document of the next one.
+    first document of the next one. `range` and `place` in it name a row.
     """
     ranges = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = documents.agg(F.percentile_approx("doc_id", [i / ranges for i in range(ranges)], 20 * ranges), F.min("doc_id")).first()
@@ -98,12 +105,12 @@ def with_next_text(documents: DataFrame) -> DataFrame:
         F.array(F.struct(own.alias("range"), F.lit(0).alias("extra")), F.struct(F.when(own == 1, len(begins)).otherwise(own - 1).alias("range"), F.lit(1).alias("extra"))),
     ).otherwise(F.array(F.struct(own.alias("range"), F.lit(0).alias("extra"))))
     placed = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.explode(places).alias("place"))
-    order = Window.partitionBy("place.range").orderBy("place.extra", "doc_id", F.xxhash64("text"))
+    placed = placed.select("doc_id", "text", "place.range", "place.extra")
+    order = Window.partitionBy("range").orderBy("extra", "doc_id", F.xxhash64("text"))
     return placed.select(
-        "doc_id", "text", "place",
+        "doc_id", "text", "range", "extra", F.row_number().over(order).alias("place"),
         F.lead("text").over(order).alias("next_text"), F.lead("doc_id").over(order).alias("next_id"),
-        (F.col("place.range").cast("long") * (1 << 40) + F.row_number().over(order)).alias("row_id"),
-    ).where("place.extra = 0").drop("place")
+    ).where("extra = 0").drop("extra")
 
 
 def edited_fingerprints(documents: DataFrame) -> DataFrame:
@@ -116,28 +123,34 @@ def edited_fingerprints(documents: DataFrame) -> DataFrame:
     quarter = F.floor(F.length("text") / 4).cast("int")
     changed = F.concat(F.substring(F.col("text"), F.lit(1), F.length("text") - quarter), F.substring(F.col("next_text"), F.lit(1), quarter))
     texts = with_next_text(documents).withColumn("edited", changed)
-    chosen = texts.select(
-        "row_id", "doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        _chosen(terms(F.col("text"))).alias("own"), _chosen(terms(F.col("edited"))).alias("edited"),
-    )
-    # one row for the document itself, and one for each of its terms
-    document = F.struct("doc_id", "next_id", "n_chars", "edited_sha256", F.col("own.level").alias("own_level"), F.col("own.whole").alias("own_whole"), F.col("edited.level").alias("edited_level"), F.col("edited.whole").alias("edited_whole"))
-    kept = lambda side: F.filter(F.col(f"{side}.terms"), lambda t: _level(t) >= F.col(f"{side}.level"))
-    rows = chosen.select("row_id", document.alias("document"), kept("own").alias("a"), kept("edited").alias("b"))
-    side = lambda t: F.array_contains("a", t).cast("int") + F.array_contains("b", t).cast("int") * 2
+    whole = lambda found: F.xxhash64(F.sort_array(found))
+    found = texts.select(
+        "range", "place", terms(F.col("text")).alias("a"), terms(F.col("edited")).alias("b"),
+        F.struct("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256")).alias("document"),
+    ).withColumn("document", F.col("document").withField("a", whole(F.col("a"))).withField("b", whole(F.col("b"))))
+    # One row for the document itself, and one for each of its terms. The former
+    # has a number that no term has, and that differs from row to row.
+    none = F.lit(None).cast(found.schema["document"].dataType)
+    part = lambda document, term, side: F.struct(document.alias("document"), term.alias("term"), F.lit(side).alias("side"))
+    on_side = lambda found, side: F.transform(found, lambda t: part(none, t, side))
     parts = F.concat(
-        F.array(F.struct(F.col("document"), F.lit(None).cast("long").alias("term"), F.lit(0).alias("side"))),
-        F.transform(F.array_union("a", "b"), lambda t: F.struct(F.lit(None).cast(rows.schema["document"].dataType).alias("document"), t.alias("term"), side(t).alias("side"))),
+        F.array(part(F.col("document"), -1 - F.xxhash64("range", "place").bitwiseAND(F.lit((1 << 62) - 1)), 0)),
+        on_side(F.array_except("a", "b"), 1), on_side(F.array_except("b", "a"), 2), on_side(F.array_intersect("a", "b"), 3),
     )
-    parted = rows.select("row_id", F.explode(parts).alias("part")).select("row_id", "part.*")
-    known = parted.join(lexicon(documents).withColumn("known", F.lit(True)), "term", "left").where("known or document is not null")
-    gathered = known.groupBy("row_id").agg(
+    parted = found.select("range", "place", F.explode(parts).alias("part")).select("range", "place", "part.*")
+    known = saved(lexicon(documents)).withColumn("known", F.lit(True))
+    if known.count() <= SENT_TERMS:
+        known = F.broadcast(known)
+    # rows of a range are in one place already, so this grouping moves nothing
+    gathered = parted.join(known, "term", "left").where("known or side = 0").groupBy("range", "place").agg(
         F.first("document", ignorenulls=True).alias("d"),
         F.collect_list(F.when(F.col("side").bitwiseAND(F.lit(1)) > 0, F.col("term"))).alias("a"),
         F.collect_list(F.when(F.col("side").bitwiseAND(F.lit(2)) > 0, F.col("term"))).alias("b"),
     )
-    fingerprint = lambda found, side: F.struct(F.col(f"d.{side}_level").alias("level"), _hashes(F.col(found), F.col(f"d.{side}_whole")).alias("hashes")).alias(side)
-    return gathered.select("d.doc_id", "d.next_id", "d.n_chars", "d.edited_sha256", fingerprint("a", "own"), fingerprint("b", "edited"))
+    return gathered.select(
+        "d.doc_id", "d.next_id", "d.n_chars", "d.edited_sha256",
+        _fingerprint(F.col("a"), F.col("d.a")).alias("own"), _fingerprint(F.col("b"), F.col("d.b")).alias("edited"),
+    )
 
 
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ All texts, labels and credentials here are invented for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -207,6 +208,28 @@ def test_fingerprints_tell_edited_from_other_texts(spark):
     assert np.mean([r["near"] for r in rows]) > 0.4
 
 
+def test_fingerprinted_texts_like_brute_force(spark, scratch):
+    texts = ["", None, "é日本 x", "abc", " ".join(words(1, 50_000, 900)), *[" ".join(words(i % 30, 40 + i, 300)) for i in range(60)], "abc"]
+    documents(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    got = {r["doc_id"]: r for r in fingerprints.document_fingerprints(spark, scratch).collect()}
+    plain = [t or "" for t in texts]
+    for i, (text, following) in enumerate(zip(plain, [*plain[1:], plain[0]])):
+        quarter = len(text) // 4
+        edited = text[: len(text) - quarter] + following[:quarter]
+        assert (got[i]["n_chars"], got[i]["edited_sha256"]) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert 0 <= got[i]["near_edited"] <= 1 and 0 <= got[i]["near_next"] <= 1
+        assert (edited != text) or (got[i]["fingerprint"] == got[i]["edited_fingerprint"] and got[i]["near_edited"] == 1)
+    assert got[0]["fingerprint"] == got[1]["fingerprint"] and got[3]["fingerprint"] == got[len(texts) - 1]["fingerprint"]
+
+
+def test_every_term_in_the_band_counts(spark):
+    # each text lacks another one of 600 terms, and others make all of these neither rare nor common
+    pool = [f"t{k}" for k in range(600)]
+    texts = [" ".join(pool[:k] + pool[k + 1 :]) for k in range(0, 600, 20)] + [f"other{k}" for k in range(600)]
+    found = fingerprints.edited_fingerprints(documents(spark, texts)).where("doc_id < 30")
+    assert found.select(fingerprints.as_text(F.col("own"))).distinct().count() == 30
+
+
 def test_search_like_brute_force(spark):
     luck = np.random.default_rng(1)
     vectors = np.round(luck.normal(size=(300, 24)), 1)
