@@ -103,25 +103,26 @@ def dedup_lines(documents: DataFrame, least: int = RUN_WORDS) -> DataFrame:
 
     Of equal runs with at least `least` words the first by doc_id and line
     stays. A run can be a single line. Corpora of code or dialogue, where short
-    lines return by nature, need a higher number. All rows and other columns stay; a text can become empty.
+    lines return by nature, need a higher number. All rows and other columns stay,
+    but for one named `lines_removed`, which is replaced; a text can become empty.
     Null texts stay null, and rows without a doc_id stay as they are. Rows that
     share a doc_id and a text are alike, so none of them counts as later.
     """
-    runs = repeated_runs(documents, least).select(F.col("doc_id").alias("_doc"), F.col("runs").alias("_runs"))
-    joined = documents.join(runs, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
-    names = documents.columns
+    names = [n for n in documents.columns if n.lower() != "lines_removed"]
+    nested = documents.select("doc_id", F.struct(*(documents[n] for n in names)).alias("document"))
+    joined = nested.join(repeated_runs(documents, least), "doc_id", "left").select("document", "runs")
 
     def run(batches):
         for batch in batches:
-            texts, removed = batch.column("text").to_pylist(), [0] * batch.num_rows
-            for i, found in enumerate(batch.column("_runs").to_pylist()):
+            columns = dict(zip(names, batch.column("document").flatten()))
+            texts, removed = columns["text"].to_pylist(), [0] * batch.num_rows
+            for i, found in enumerate(batch.column("runs").to_pylist()):
                 if found and texts[i] is not None:
                     texts[i], removed[i] = without_runs(texts[i], found)
-            columns = [pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in names]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.int32())], [*names, "lines_removed"])
+            columns |= {"text": pa.array(texts, pa.string()), "lines_removed": pa.array(removed, pa.int32())}
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
-    return joined.mapInArrow(run, f"{fields}, lines_removed int")
+    return joined.mapInArrow(run, documents.select(*names).schema.add("lines_removed", "integer"))
 
 
 def document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

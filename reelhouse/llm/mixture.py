@@ -55,16 +55,18 @@ def running_total(rows: DataFrame, group: str, order: Column, value: Column, cou
     )
 
 
-def document_sizes(documents: DataFrame) -> DataFrame:
-    """(doc_id, source, size) of every row, size being its words."""
+def document_sizes(documents: DataFrame, *others: str) -> DataFrame:
+    """(doc_id, source, *others, size) of every row, size being its words."""
+    texts = documents.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), *others, "text")
+    names, schema = texts.columns[:-1], texts.drop("text").schema.add("size", "long")
 
     def run(batches):
         for batch in batches:
             sizes = [np.diff(t.first) for _, _, t in word_tables(batch.column("text"))]
             size = pa.array(np.concatenate([np.empty(0, np.int64), *sizes]).astype(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("source"), size], ["doc_id", "source", "size"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), size], [*names, "size"])
 
-    return documents.select("doc_id", "source", "text").mapInArrow(run, "doc_id bigint, source string, size bigint")
+    return texts.mapInArrow(run, schema)
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -106,8 +108,11 @@ def mixture(documents: DataFrame, block: int = BLOCK) -> tuple[DataFrame, DataFr
     texts have no words and no pieces; null sources form a source of their
     own; repeated rows are mixed as separate rows. Reruns give the same mix.
     """
-    spark = documents.sparkSession
-    sizes = saved(document_sizes(documents).withColumn("row_id", F.monotonically_increasing_id()))
+    return _scheduled(saved(document_sizes(documents).withColumn("row_id", F.monotonically_increasing_id())), block)
+
+
+def _scheduled(sizes: DataFrame, block: int) -> tuple[DataFrame, DataFrame]:
+    """The mix of rows with a `row_id` and a size."""
     targets = saved(source_targets(sizes))
     same_source = sizes["source"].eqNullSafe(targets["source"])
     rows = sizes.join(targets, same_source).drop(targets["source"])
@@ -174,28 +179,28 @@ def document_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def mix_documents(documents: DataFrame) -> DataFrame:
-    """The documents of the mix, in the columns given.
+    """The documents of the mix, in the columns given, whatever their names.
 
     A document comes once for each turn that reads it, with the words that the
     turn takes; most are whole. Documents without words are not in the mix.
+    Rows with the same doc_id, or without one, are mixed as separate rows.
     """
-    rows, pieces = mixture(documents)
-    parts = (
-        pieces.groupBy("row_id", "turn").agg(F.min("from_word").alias("_from"), F.max("to_word").alias("_to"))
-        .join(rows.select("row_id", F.col("doc_id").alias("_doc"), F.col("size").alias("_size")), "row_id").drop("row_id", "turn")
-    )
-    joined = documents.join(parts, F.col("doc_id").eqNullSafe(F.col("_doc"))).drop("_doc")
+    numbered = saved(documents.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("document")))
+    texts = numbered.select("row_id", *(F.col("document")[n].alias(n) for n in ("doc_id", "source", "text")))
+    rows, pieces = _scheduled(saved(document_sizes(texts, "row_id")), BLOCK)
+    parts = pieces.groupBy("row_id", "turn").agg(F.min("from_word").alias("low"), F.max("to_word").alias("high")).join(rows.select("row_id", "size"), "row_id")
+    joined = numbered.join(parts, "row_id").select("document", "low", "high", "size")
     names = documents.columns
 
     def run(batches):
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for i, (low, high, size) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("_from", "_to", "_size")))):
+            columns = dict(zip(names, batch.column("document").flatten()))
+            texts = columns["text"].to_pylist()
+            for i, (low, high, size) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("low", "high", "size")))):
                 if high - low < size:
                     data = np.frombuffer(texts[i].encode(), np.uint8)
                     table = word_table(data, np.array([0, len(data)]))
                     texts[i] = bytes(data[table.starts[low] : table.ends[high - 1]]).decode()
-            columns = [pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in names]
-            yield pa.RecordBatch.from_arrays(columns, names)
+            yield pa.RecordBatch.from_arrays(list((columns | {"text": pa.array(texts, pa.string())}).values()), names)
 
     return joined.mapInArrow(run, documents.schema)

@@ -58,8 +58,14 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, per_class: int = SA
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that do not score as toxic, with their columns unchanged."""
-    received = lm.sent(documents.sparkSession, toxicity_model(documents, labels))
+    """The documents that do not score as toxic, with their columns unchanged.
+
+    Without labels of both kinds there is nothing to judge by, and all stay.
+    """
+    model = toxicity_model(documents, labels)
+    if not model.weights.any():
+        return documents
+    received = lm.sent(documents.sparkSession, model)
 
     def run(batches):
         seen, model = np.empty(1 << lm.FEATURE_BITS, np.int32), received()

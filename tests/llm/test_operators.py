@@ -99,6 +99,27 @@ def test_mixture_meets_its_targets(spark):
     assert (abs(half - order["source_no"].value_counts() / 2) <= 6).all()
 
 
+def test_mixed_documents_are_the_rows_of_the_mix(spark):
+    # one source, so each row is taken once and half of all words a second time
+    rows = [(7, "a b c d e f"), (7, "a b c d e f"), (7, "x y"), (None, "without an id"), (None, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").select("*", F.lit("s").alias("source"))
+    clashing = ("_doc", "_from", "_to", "_size", "row_id", "low", "high", "size", "turn", "document")
+    docs = docs.select("*", *[F.lit(1).alias(c) for c in clashing])
+    got = mixture.mix_documents(docs)
+    assert got.columns == docs.columns
+    texts = [(r["doc_id"], r["text"]) for r in got.collect()]
+    assert sum(len(t.split()) for _, t in texts) == 17 * 3 // 2
+    assert all(texts.count(row) >= rows.count(row) for row in rows if row[1])
+    assert mixture.mix_documents(docs.limit(0)).collect() == []
+
+
+def test_line_removal_keeps_columns_of_any_name(spark):
+    line = " ".join(words(1, 9))
+    docs = documents(spark, [line, f"{line}\nnew words here"]).select("*", *[F.lit(7).alias(c) for c in ("_doc", "_runs", "runs", "document", "lines_removed")])
+    got = line_dedup.dedup_lines(docs).orderBy("doc_id").collect()
+    assert [(r["text"], r["lines_removed"], r["_runs"], r["document"]) for r in got] == [(line, 0, 7, 7), ("new words here", 1, 7, 7)]
+
+
 def test_lines_that_return_are_removed_once_seen(spark):
     a, b, c, d = (" ".join(words(i, 30)) for i in range(4))
     got = line_dedup.dedup_lines(documents(spark, [f"{a}\n{b}", f"{c}\n{a}\n{b}\n{d}", f"{b}", "short line\nshort line"])).orderBy("doc_id").collect()
