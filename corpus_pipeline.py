@@ -16,6 +16,9 @@ from reelhouse.llm.pieces import default_model, encode_texts
 from reelhouse.llm.storage import saved
 from reelhouse.llm.toxicity import drop_toxic
 
+#: Share of a text that must be left after repeated lines are cut.
+LEAST_LEFT = 0.25
+
 
 def _counted(documents: DataFrame) -> DataFrame:
     """Bring n_chars in line with the text, if the documents have it."""
@@ -30,9 +33,14 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut runs of lines that an earlier document has; drop documents of which nothing is left."""
-    left = dedup_lines(docs).where(r"lines_removed = 0 or text rlike '[^\\x20\\x09-\\x0D]'")
-    return _counted(left.drop("lines_removed"))
+    """Cut runs of lines that an earlier document has; drop documents of which little is left.
+
+    The latter are copies with a few changes. What is left of them are fragments
+    that no longer resemble their originals, so no later stage would find them.
+    """
+    whole = docs.select(F.struct("*").alias("document"), "doc_id", "text", F.length("text").alias("length"))
+    left = dedup_lines(whole).where((F.col("lines_removed") == 0) | (F.length(F.trim("text")) >= LEAST_LEFT * F.col("length")))
+    return _counted(left.select(F.col("document").withField("text", F.col("text")).alias("document")).select("document.*"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
