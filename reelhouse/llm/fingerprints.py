@@ -15,6 +15,8 @@ Everything is a DataFrame expression.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,19 +52,29 @@ def _level(term: Column) -> Column:
     return F.greatest(F.lit(62) - F.floor(F.log2(term.cast("double") + 1)), F.lit(0)).cast("int")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is computed once, even if inner functions refer to it for each element."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _fingerprint(found: Column, whole: Column) -> Column:
     """The first finely cut level, and one number per subset: its terms' hash and its name.
 
     `found` are the text's terms in the band. If there are none, `whole`, the
     hash of all its terms, stands for them.
     """
-    fine = F.greatest(F.ceil(F.log2(F.greatest(F.size(found), F.lit(1)) / FINE_TERMS)), F.lit(0)).cast("int")
-    cell = lambda t: F.when(_level(t) < fine, 1 << CELL_BITS).otherwise(t.bitwiseAND(F.lit((1 << CELL_BITS) - 1)))
-    named = F.transform(F.sort_array(found), lambda t: F.struct((_level(t) * _LEVEL + cell(t)).alias("name"), t.alias("term")))
+    size = F.greatest(F.size(found), F.lit(1))
+    fine = F.greatest(F.ceil(F.log2(size / FINE_TERMS)), F.lit(0)).cast("int")
+    cell = lambda t, fine: F.when(_level(t) < fine, 1 << CELL_BITS).otherwise(t.bitwiseAND(F.lit((1 << CELL_BITS) - 1)))
+    named = lambda fine: F.transform(F.sort_array(found), lambda t: F.struct((_level(t) * _LEVEL + cell(t, fine)).alias("name"), t.alias("term")))
     hashed = lambda value, name: value.bitwiseAND(F.lit(~_NAME_BITS)) + name
-    subset = lambda name: F.transform(F.filter(named, lambda t: t["name"] == name), lambda t: t["term"])
-    hashes = F.transform(F.array_distinct(F.transform(named, lambda t: t["name"])), lambda n: hashed(F.xxhash64(subset(n)), n))
-    return F.struct(fine.alias("level"), F.when(F.size(found) == 0, F.array(hashed(whole, F.lit(_OUTSIDE)))).otherwise(hashes).alias("hashes"))
+    subset = lambda named, name: F.transform(F.filter(named, lambda t: t["name"] == name), lambda t: t["term"])
+    per_subset = lambda named: F.transform(F.array_distinct(named["name"]), lambda n: hashed(F.xxhash64(subset(named, n)), n))
+    # most terms are in the few whole levels, so the many small subsets are looked for among the others only
+    in_whole = lambda t: t["name"].bitwiseAND(F.lit(1 << CELL_BITS)) > 0
+    hashes = lambda named: F.concat(_once(F.filter(named, in_whole), per_subset), _once(F.filter(named, lambda t: ~in_whole(t)), per_subset))
+    outside = F.array(hashed(whole, F.lit(_OUTSIDE)))
+    return _once(fine, lambda fine: F.struct(fine.alias("level"), F.when(F.size(found) == 0, outside).otherwise(_once(named(fine), hashes)).alias("hashes")))
 
 
 def likeness(a: Column, b: Column) -> Column:
