@@ -90,16 +90,17 @@ def rating_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
     ``batch_no`` is the delivery that brought the facts, or null on the
     all-deliveries rows; ``share`` is the fraction of that scope's facts.
-    Null ratings form their own value. The totals over all deliveries are
-    summed from the per-delivery rows, and the shares are a window over both.
+    Null ratings form their own value. Each per-delivery row also counts toward
+    the totals over all deliveries, so the ratings are read and deduplicated
+    once; the shares are a window over both.
     """
     facts = facts_with_delivery(read_ratings(spark, source_dir))
     by_delivery = facts.groupBy("first_batch", "rating").agg(F.count(F.lit(1)).alias("facts"))
-    overall = by_delivery.groupBy("rating").agg(F.sum("facts").alias("facts"))
-    rows = by_delivery.unionByName(overall, allowMissingColumns=True)
-    scope = Window.partitionBy("first_batch")
+    scopes = F.explode(F.array("first_batch", F.lit(None))).alias("batch_no")
+    rows = by_delivery.select(scopes, "rating", "facts").groupBy("batch_no", "rating").agg(F.sum("facts").alias("facts"))
+    scope = Window.partitionBy("batch_no")
     return rows.select(
-        F.col("first_batch").alias("batch_no"),
+        "batch_no",
         "rating",
         "facts",
         (F.col("facts") / F.sum("facts").over(scope)).alias("share"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from reelhouse.operators.conflicts import first_per_key, last_per_key
+from reelhouse.plans.insights import rating_distribution
 
 
 def plan_of(df) -> str:
@@ -17,3 +18,7 @@ def test_rows_are_shuffled_once_and_never_gathered_before(spark):
     assert sorted(map(tuple, last.collect())) == [(1, 2, 1, 5.0), (2, 1, 10, 3.0)]
     plan = plan_of(first_per_key(df, ["k"], ["rating"]))
     assert "Aggregate" not in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_rating_distribution_reads_ratings_once(spark, sf001):
+    assert plan_of(rating_distribution(spark, sf001)).count("FileScan parquet") == 1
