@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from reelhouse.operators.aggregates import movie_stats
-from reelhouse.operators.periods import TOP_LEVEL, periods_since
+from reelhouse.operators.periods import TOP_LEVEL, period_counts, periods_since
 from reelhouse.plans import start_dates, warehouse
 from reelhouse.plans.corrections import withdraw
 from reelhouse.plans.warehouse import Warehouse
@@ -22,6 +22,12 @@ def test_periods_cover_every_later_day_once():
         assert covered == list(range(first, top << TOP_LEVEL)) and len(pairs) <= TOP_LEVEL
 
 
+def test_only_periods_that_a_start_date_can_need_are_made(spark):
+    day = spark.sql("SELECT DATE'1970-01-07' AS rating_date, 1 AS movie_id, 4.0F AS rating, 1 AS n")
+    made = {(r["level"], r["period"]) for r in period_counts(day).collect()}
+    assert made == {(1, 3), (2, 1), (TOP_LEVEL, 0)}
+
+
 def test_stored_periods_follow_loads_and_corrections(spark, sf001, scratch):
     ratings, movies = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("ratings", "movies"))
     wh = Warehouse.at(spark, f"{scratch}/wh")
