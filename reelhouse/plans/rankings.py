@@ -1,7 +1,7 @@
 """Best-rated movies, titles and genres, and their unthresholded summaries.
 
 Plan shape for every ranking: scan (pruned to the used columns) → first row
-per rating key (hash aggregate) → per-movie count and sum (hash aggregate,
+per rating key (one shuffle and sort) → per-movie count and sum (hash aggregate,
 map-side combined, so a movie holding a large share of facts costs no more
 than any other) → join with the movie catalog, both sides movie-sized →
 regroup by title or exploded genre → top-k without a global sort.
