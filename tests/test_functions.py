@@ -98,3 +98,16 @@ def test_numbers_are_told_from_program_text(spark):
     texts = ["4", " 4.5 ", "-.5", "4.", "1e3", "4d", "4f", "0x1p2", "four", "", "."]
     got = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_double("t")).collect()
     assert [r[0] for r in got] == [4.0, 4.5, -0.5, 4.0, 1000.0, None, None, None, None, None, None]
+
+
+def test_possible_matches_keeps_every_match_and_few_others(spark):
+    from reelhouse.operators.joins import possible_matches
+
+    # made up for the test: every hundredth key is wanted, and one with a null
+    rows = spark.range(100_000).selectExpr("id AS a", "IF(id = 7, NULL, id % 10) AS b", "id AS carried")
+    wanted = rows.where("a % 100 = 0 OR a = 7").select("a", "b")
+    kept = possible_matches(rows, wanted, ["a", "b"], wanted.count())
+    assert kept.columns == rows.columns
+    assert kept.where("a % 100 = 0 OR a = 7").count() == 1001
+    assert 1001 < kept.count() < 12_000
+    assert possible_matches(rows, wanted.limit(0), ["a", "b"], 0).count() == 0
