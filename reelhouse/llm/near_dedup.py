@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.storage import saved
 from reelhouse.llm.words import mix, range_hashes, run_hashes, word_tables
+from reelhouse.operators.joins import possible_matches
 
 #: Words in a shingle, and the least similarity of linked documents in percent.
 SHINGLE, PERCENT = 5, 75
@@ -97,13 +98,29 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def _first_reachable(linked: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """For each row the lowest number in ``order`` that links lead to, its own included."""
+    group = order.astype(np.int32)
+    while True:
+        least = np.minimum(np.where(linked, group, np.int32(len(group))).min(1), group)
+        if (least == group).all():
+            return group
+        group = least
+
+
 def _likely(rows: pd.DataFrame) -> pd.DataFrame:
-    """The members of a list whose sketch agrees well enough with another's."""
+    """The members of a list whose sketch agrees well enough with another's.
+
+    Those that agree, directly or through others, become a list of their own,
+    named by its members: documents that meet in many lists are then compared once.
+    """
     sketches = [np.asarray(s) for s in rows["sketch"]]
     sizes = np.minimum(rows["n_shingles"].to_numpy(), SKETCH)
     enough = shared_counts(sketches) >= AGREE * np.maximum.outer(sizes, sizes)
     np.fill_diagonal(enough, False)
-    return rows.loc[enough.any(1), ["list", "doc_id"]]
+    group, names = _first_reachable(enough, np.arange(len(rows))), np.zeros(len(rows), np.uint64)
+    np.add.at(names, group, mix(rows["doc_id"].to_numpy().view(np.uint64)))
+    return pd.DataFrame({"list": names[group].view(np.int64), "doc_id": rows["doc_id"].to_numpy()})[enough.any(1)]
 
 
 def _confirmed(rows: pd.DataFrame) -> pd.DataFrame:
@@ -113,14 +130,7 @@ def _confirmed(rows: pd.DataFrame) -> pd.DataFrame:
     sizes = np.array([len(s) for s in sets])
     both = shared_counts(sets)
     linked = 100 * both >= PERCENT * (np.add.outer(sizes, sizes) - both)
-    group = np.argsort(np.argsort(ids)).astype(np.int32)
-    while True:
-        least = np.where(linked, group, np.int32(len(ids))).min(1)
-        least = np.minimum(least, group)
-        if (least == group).all():
-            break
-        group = least
-    first = np.sort(ids)[group]
+    first = np.sort(ids)[_first_reachable(linked, np.argsort(np.argsort(ids)))]
     return pd.DataFrame({"doc_id": ids, "first": first})[first != ids]
 
 
@@ -203,8 +213,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
             packed = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"))], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("lists"), packed], ["doc_id", "lists", "shingles"])
 
-    wanted = likely.groupBy("doc_id").agg(F.collect_list("list").alias("lists"))
-    sets = texts.join(wanted, "doc_id").select("doc_id", "lists", "text").mapInArrow(shingles, "doc_id bigint, lists array<bigint>, shingles binary")
+    wanted = likely.groupBy("doc_id").agg(F.collect_set("list").alias("lists"))
+    compared = possible_matches(texts, likely, ["doc_id"], likely.count())  # most texts need no shuffle
+    sets = compared.join(wanted, "doc_id").select("doc_id", "lists", "text").mapInArrow(shingles, "doc_id bigint, lists array<bigint>, shingles binary")
     links = sets.select(F.explode("lists").alias("list"), "doc_id", "shingles").groupBy("list").applyInPandas(_confirmed, "doc_id bigint, first bigint")
 
     groups = connected(links).withColumnRenamed("doc_id", "own")

@@ -11,6 +11,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -220,6 +221,18 @@ def test_linked_texts_whose_sketches_agree_little(spark):
     assert {r["component_id"] for r in got} == {0}
 
 
+def test_texts_that_meet_in_many_lists_are_compared_once():
+    # invented sketches: 1 and 2 agree and meet twice, each time beside another text
+    alike, other = list(range(32)), list(range(100, 132))
+    names = []
+    for number, stranger in ((5, 3), (6, 4)):
+        rows = pd.DataFrame({"list": number, "doc_id": [1, 2, stranger], "n_shingles": 90, "sketch": [alike, alike, other]})
+        found = near_dedup._likely(rows)
+        assert found["doc_id"].tolist() == [1, 2]
+        names += found["list"].tolist()
+    assert len(set(names)) == 1
+
+
 def test_fingerprints_tell_edited_from_other_texts(spark):
     texts = [" ".join(words(i % 50, 200, 900)) for i in range(100)]
     found = fingerprints.edited_fingerprints(documents(spark, texts))
