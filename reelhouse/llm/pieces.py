@@ -24,12 +24,12 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.words import range_hashes, slices
+from reelhouse.llm.words import SLICE_BYTES, range_hashes, slices
 
 #: Characters of distinct words that share a suffix array.
-INDEX_CHARS = 1 << 20
+INDEX_CHARS = 1 << 18
 #: Text that is encoded at once; distinct words are looked up once in each.
-BATCH_BYTES = 12 << 20
+BATCH_BYTES = 4 << 20
 _SPACE = "▁"  # how pieces write a space
 _NEVER = np.int32(2**31 - 1)
 
@@ -283,7 +283,7 @@ def encode_column(v: Vocabulary, column: pa.Array) -> pa.Array:
     """The pieces of each text as a list of ids; null for null."""
     spaced = pa.array([None if t is None else " " + t if t else "" for t in column.to_pylist()], pa.large_string())
     hashes, samples, rows = [], [], []
-    for at, to, data, offsets in slices(spaced, 4 << 20):
+    for at, to, data, offsets in slices(spaced, SLICE_BYTES):
         begins = _units(v, data, offsets)
         own = range_hashes(data.astype(np.uint64) + np.uint64(1), begins[:-1], begins[1:])
         new, first = np.unique(own, return_index=True)
@@ -296,10 +296,13 @@ def encode_column(v: Vocabulary, column: pa.Array) -> pa.Array:
     distinct = pd.concat(samples)
     distinct = distinct[~distinct.index.duplicated()].sort_index()
     pieces, offsets = _encode_distinct(v, distinct.tolist())
-    which = np.searchsorted(distinct.index.to_numpy(), np.concatenate(hashes))
-    flat, ends = _gather(pieces, offsets, which)
-    row_ends = ends[np.concatenate([[0], np.cumsum(np.concatenate(rows))])]
-    return pa.ListArray.from_arrays(pa.array(row_ends, pa.int32()), pa.array(flat), mask=column.is_null())
+    known, flat, sizes = distinct.index.to_numpy(), [], []
+    for own, units in zip(hashes, rows):
+        found, ends = _gather(pieces, offsets, np.searchsorted(known, own))
+        flat.append(found)
+        sizes.append(np.diff(ends[np.concatenate([[0], np.cumsum(units)])]))
+    row_ends = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+    return pa.ListArray.from_arrays(pa.array(row_ends, pa.int32()), pa.array(np.concatenate(flat)), mask=column.is_null())
 
 
 def _encode_distinct(v: Vocabulary, units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

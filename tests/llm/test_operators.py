@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from reelhouse.llm import exact_search, fingerprints, line_dedup, mixture, near_dedup, passage_dedup, pieces, quality, secrets, toxicity
+from reelhouse.llm.words import slices
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -288,6 +290,20 @@ def test_pieces_equal_the_library_and_decode(spark):
     assert {r["doc_id"]: r["decoded"] for r in pieces.encode_texts(documents(spark, texts), model).collect()} == dict(enumerate(texts))
 
 
+def test_pieces_of_many_texts_take_little_memory():
+    vocabulary = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    chosen = random.Random(5)
+    known = ["".join(chosen.choices("etaoinshrdlu", k=chosen.randint(2, 9))) for _ in range(60_000)]  # made-up words
+    texts = pa.array([" ".join(chosen.choices(known, k=2000)) for _ in range(1000)])
+    at, to, _, _ = next(slices(texts, pieces.BATCH_BYTES))
+    tracemalloc.start()
+    try:
+        pieces.encode_column(vocabulary, texts.slice(at, to - at))
+        assert tracemalloc.get_traced_memory()[1] < 128 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_secrets_by_pattern_and_by_tagger(spark):
     luck = random.Random(5)
     key = lambda: "".join(luck.choice("ABCDEFGHJKabcdefghjk23456789") for _ in range(32))
