@@ -78,18 +78,23 @@ def recommend(facts: DataFrame, catalog: DataFrame, limit: int = 10) -> DataFram
     """For every user with a rating, the ``limit`` best movies new to them.
 
     A user's own offset moves all movies alike, so everybody shares one
-    order. Of its first k + ``limit`` movies, a user who has seen k must find
-    ``limit`` new ones: candidates number about as many as the facts.
+    order. Of the movies that a user has seen, only those with fewer than
+    ``limit`` new ones before them in that order change the result: these few
+    are left out of the first positions.
     """
     known = facts.where(F.col("rating").between(0, 5))
-    seen = facts.select("user_id", "movie_id").distinct()
-    depth = seen.groupBy("user_id").agg((F.count(F.lit(1)) + F.lit(limit)).alias("depth"))
-    places = depth.join(known.select("user_id").distinct(), "user_id", "left_semi").select(
-        "user_id", F.explode(F.expr("sequence(1L, depth)")).alias("position")
-    )
-    new = places.join(best_first(known, catalog), "position").join(seen, ["user_id", "movie_id"], "left_anti")
-    rank = F.row_number().over(Window.partitionBy("user_id").orderBy("position"))
-    best = new.select("user_id", rank.alias("rank"), "movie_id").where(F.col("rank") <= limit)
+    order = best_first(known, catalog)
+    seen = facts.select("user_id", "movie_id").distinct().join(order, "movie_id").select("user_id", "position")
+    new_before = F.col("position") - F.row_number().over(Window.partitionBy("user_id").orderBy("position"))
+    skipped = seen.withColumn("new_before", new_before).where(F.col("new_before") < limit)
+    skipped = skipped.groupBy("user_id").agg(F.collect_list("position").alias("skipped"))
+    users = known.select("user_id").distinct().join(skipped, "user_id", "left")
+    free = F.expr(f"array_except(sequence(1L, {limit}L + size(skipped)), skipped)")
+    free = F.when(F.col("skipped").isNull(), F.expr(f"sequence(1L, {limit}L)")).otherwise(F.slice(free, 1, limit))
+    places = users.select("user_id", F.posexplode(free).alias("before", "position"))
+    # Nearly all users want the same few positions, so a shuffle by position would be uneven.
+    wanted = order.join(places.select("position").distinct(), "position", "left_semi")
+    best = places.join(F.broadcast(wanted), "position").select("user_id", (F.col("before") + 1).alias("rank"), "movie_id")
     return predict(known, best)
 
 

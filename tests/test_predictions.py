@@ -45,3 +45,13 @@ def test_every_user_gets_the_highest_predictions(spark, sf001):
     ratings = spark.read.parquet(f"{sf001}/ratings.parquet").dropna(subset=["userId", "movieId", "timestamp"])
     seen = set(map(tuple, ratings.select("userId", "movieId").distinct().collect()))
     assert not seen & set(zip(got.user_id, got.movie_id))
+
+
+def test_users_who_saw_the_best_movies_get_the_next_ones(spark):
+    # Made-up ratings: movie 1 is rated best, 30 worst; user 1 has seen 1 to 12, 14 and 29.
+    seen = [*range(1, 13), 14, 29]
+    rows = [(100 + u, m, 5.0 - m / 10) for m in range(1, 31) for u in range(3)] + [(1, m, 3.0) for m in seen] + [(2, 30, 3.0)]
+    facts = spark.createDataFrame(rows, FACTS)
+    catalog = spark.range(1, 31).selectExpr("CAST(id AS int) AS movie_id")
+    got = recommend(facts, catalog, limit=5).where("user_id < 100").select("user_id", "rank", "movie_id")
+    assert sorted(rows_of(got)) == [*zip([1] * 5, range(1, 6), [13, 15, 16, 17, 18]), *zip([2] * 5, range(1, 6), range(1, 6))]
